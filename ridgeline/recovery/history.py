@@ -26,3 +26,18 @@ def change_counts(history: DataFrame) -> DataFrame:
     return (history.where(F.col("table_name").isNotNull())
                    .groupBy("table_name", kind.alias("kind"))
                    .agg(F.count(F.lit(1)).alias("statements"), F.max("start_time").alias("last_change")))
+
+
+CHANGE_HISTORY_LOOKUP_SQL = """
+SELECT query_id, start_time, query_text FROM (
+  SELECT * FROM statement_history WHERE user_name = 'LOADER_SVC'
+  ORDER BY start_time DESC, query_id DESC LIMIT 100)
+WHERE query_text LIKE 'delete%'
+ORDER BY start_time DESC, query_id ASC LIMIT 1
+"""
+
+TABLE_CHANGE_COUNTS_SQL = """
+SELECT table_name, lower(regexp_extract(query_text, '^\\s*(\\S+)', 1)) AS kind,
+       count(*) AS statements, max(start_time) AS last_change
+FROM statement_history WHERE table_name IS NOT NULL GROUP BY 1, 2
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -51,6 +52,8 @@ def duck(sf01):
 def normalise(rows, digits: int = 6):
     """Rows as sorted tuples, floats rounded, so result sets compare regardless of order."""
     def cell(x):
+        if isinstance(x, dt.datetime) and x.tzinfo is not None:
+            return x.astimezone(dt.timezone.utc).replace(tzinfo=None)
         if isinstance(x, float):
             return None if math.isnan(x) else round(x, digits)
         if isinstance(x, list):
