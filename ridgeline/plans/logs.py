@@ -99,7 +99,8 @@ def next_id(store: TableStore, table: str = STAGING_TABLE) -> int:
     return 1 if top is None else top + 1
 
 
-def land_into(store: TableStore, lines: DataFrame, table: str = STAGING_TABLE) -> str:
+def land_into(store: TableStore, lines: DataFrame, table: str = STAGING_TABLE,
+              query_text: str | None = None) -> str:
     """Append one load to the staging table and its skipped files to ``<table>_skipped``, in one commit."""
     landed, report = land(lines, next_id(store, table))
     skipped = report.where(F.col("errors") > 0).select("file_path", "errors")
@@ -108,7 +109,7 @@ def land_into(store: TableStore, lines: DataFrame, table: str = STAGING_TABLE) -
         part = store.write_part(name, df)
         schema = store.schema_of(name) if store.exists(name) else df.schema
         changes.append({"table": name, "parts": store.parts_of(name) + [part], "schema": schema})
-    return store.commit(f"copy into {table} from log files on_error = skip_file", changes)
+    return store.commit(query_text or f"copy into {table} from log files on_error = skip_file", changes)
 
 
 def log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
