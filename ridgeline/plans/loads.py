@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.recovery.store import TableStore
 from ridgeline.session import run_dir
-from ridgeline.sources.tables import read_table
+from ridgeline.sources.tables import read_lines_table, read_table
 from ridgeline.sources.trip_csv import WIDE_COLUMNS, WIDE_SCHEMA, parse_lines
 
 TRIPS_WIDE = "trips_wide"
@@ -36,7 +36,7 @@ def landings(lines: DataFrame, prefix: str | None = None) -> DataFrame:
 
 def stage_file_listing(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
     """The landed trip files with size, modification time and line count."""
-    listed = landings(read_table(spark, data_dir, "trip_lines"), prefix)
+    listed = landings(read_lines_table(spark, data_dir, "trip_lines"), prefix)
     return listed.select("file_path", F.col("file_modified").alias("last_modified"), "size", "lines")
 
 
@@ -101,21 +101,21 @@ def truncate_trips_wide(store: TableStore) -> str:
 def trips_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landing into a new wide trips table; failing lines go to ``trips_wide_rejects``."""
     store = TableStore(spark, run_dir(spark, "trips_csv_load"))
-    load_trip_lines(store, read_table(spark, data_dir, "trip_lines"))
+    load_trip_lines(store, read_lines_table(spark, data_dir, "trip_lines"))
     return store.read(TRIPS_WIDE)
 
 
 def trips_prefix_load(spark: SparkSession, data_dir: str, prefix: str = "trips/2019/") -> DataFrame:
     """Load only landings under ``prefix`` and record them in the load history."""
     store = TableStore(spark, run_dir(spark, "trips_prefix_load"))
-    load_trip_lines(store, read_table(spark, data_dir, "trip_lines"), prefix)
+    load_trip_lines(store, read_lines_table(spark, data_dir, "trip_lines"), prefix)
     return store.read(TRIPS_WIDE)
 
 
 def trips_incremental_load(spark: SparkSession, data_dir: str, first_prefix: str = "trips/2019/") -> DataFrame:
     """Load one year, then everything not loaded yet; each landing is loaded once."""
     store = TableStore(spark, run_dir(spark, "trips_incremental_load"))
-    lines = read_table(spark, data_dir, "trip_lines")
+    lines = read_lines_table(spark, data_dir, "trip_lines")
     load_trip_lines(store, lines, first_prefix)
     load_trip_lines(store, lines)
     return store.read(TRIPS_WIDE)
@@ -124,7 +124,7 @@ def trips_incremental_load(spark: SparkSession, data_dir: str, first_prefix: str
 def trips_truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load everything, truncate the table and its history, and load the same files again."""
     store = TableStore(spark, run_dir(spark, "trips_truncate_reload"))
-    lines = read_table(spark, data_dir, "trip_lines")
+    lines = read_lines_table(spark, data_dir, "trip_lines")
     load_trip_lines(store, lines)
     truncate_trips_wide(store)
     load_trip_lines(store, lines)

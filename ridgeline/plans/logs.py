@@ -19,13 +19,13 @@ from ridgeline.recovery.store import TableStore
 from ridgeline.session import run_dir
 from ridgeline.sources import logs as L
 from ridgeline.sources.files import write_json_lines
-from ridgeline.sources.tables import read_table
+from ridgeline.sources.tables import read_lines_table, read_table
 
 BATCH_SUMMARY = "qp-batch-summary"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "log_lines")
+    return read_lines_table(spark, data_dir, "log_lines")
 
 
 # -- reading straight from the files ------------------------------------------------
@@ -72,21 +72,22 @@ def log_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 STAGING_TABLE = "stg_logs"
 
 
-def land(lines: DataFrame, first_id: int = 1) -> tuple[DataFrame, DataFrame]:
+def land(lines: DataFrame, first_id: int = 1, bad_files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Staging rows and the per-file report for one load of ``lines``.
 
     Ids are ``first_id`` plus a monotonically increasing id taken right after
     the records are generated from the scan, before any shuffle, so a retried
     task reproduces the same ids.  They are distinct and positive but not
-    dense.  Files with errors are removed by an anti-join with the report,
-    which adaptive execution broadcasts while it is small.
+    dense.  Files with errors (``bad_files``, by default derived from the
+    report) are removed by an anti-join, which adaptive execution broadcasts
+    while the list is small.
     """
     report = L.file_validation(lines)
     recs = L.records(lines).select(
         "file_path", (F.monotonically_increasing_id() + F.lit(first_id)).alias("id_json"),
         F.col("rec").alias("log_json"))
-    bad = report.where(F.col("errors") > 0).select("file_path")
-    landed = recs.join(bad, "file_path", "left_anti").select(
+    bad = report.where(F.col("errors") > 0).select("file_path") if bad_files is None else bad_files
+    landed = recs.join(bad.select("file_path"), "file_path", "left_anti").select(
         "id_json", "log_json", F.current_timestamp().alias("dts_json"))
     return landed, report
 
@@ -101,13 +102,19 @@ def next_id(store: TableStore, table: str = STAGING_TABLE) -> int:
 
 def land_into(store: TableStore, lines: DataFrame, table: str = STAGING_TABLE,
               query_text: str | None = None) -> str:
-    """Append one load to the staging table and its skipped files to ``<table>_skipped``, in one commit."""
-    landed, report = land(lines, next_id(store, table))
-    skipped = report.where(F.col("errors") > 0).select("file_path", "errors")
+    """Append one load to the staging table and its skipped files to ``<table>_skipped``, in one commit.
+
+    The skipped-file list is written first and read back for the anti-join,
+    so the bodies are parsed once for the report and once for the records.
+    """
+    spark = lines.sparkSession
+    skipped = L.file_validation(lines).where(F.col("errors") > 0).select("file_path", "errors")
+    skipped_part = store.write_part(f"{table}_skipped", skipped)
+    landed, _ = land(lines, next_id(store, table), spark.read.schema(skipped.schema).parquet(skipped_part))
+    landed_part = store.write_part(table, landed)
     changes = []
-    for name, df in ((table, landed), (f"{table}_skipped", skipped)):
-        part = store.write_part(name, df)
-        schema = store.schema_of(name) if store.exists(name) else df.schema
+    for name, part, schema in ((table, landed_part, landed.schema), (f"{table}_skipped", skipped_part, skipped.schema)):
+        schema = store.schema_of(name) if store.exists(name) else schema
         changes.append({"table": name, "parts": store.parts_of(name) + [part], "schema": schema})
     return store.commit(query_text or f"copy into {table} from log files on_error = skip_file", changes)
 

@@ -19,7 +19,7 @@ from ridgeline.plans.weather import HOURLY_WEATHER_SUMMARY_SQL, hourly_summary,
 from ridgeline.recovery import statements as S
 from ridgeline.recovery.store import TableStore
 from ridgeline.session import run_dir
-from ridgeline.sources.tables import read_table, small_dimension
+from ridgeline.sources.tables import read_table, small_dimension, spread_facts
 
 PUBLISHER_RULE_NAME = "Publisher Account"
 DEFAULT_ACCOUNT = "HBH77812"
@@ -60,7 +60,7 @@ def apply_policies(trips_weather: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def trips_weather_for(spark: SparkSession, data_dir: str, trips: DataFrame | None = None) -> DataFrame:
-    trips = read_table(spark, data_dir, "trips") if trips is None else trips
+    trips = spread_facts(read_table(spark, data_dir, "trips") if trips is None else trips)
     return with_weather(enrich(spark, data_dir, trips), hourly_summary(weather_rows(spark, data_dir)))
 
 

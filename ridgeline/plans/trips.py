@@ -21,7 +21,10 @@ from ridgeline.sources.tables import TRIPS_COLUMNS, dimension, read_table
 
 def _stations(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
     """Stations renamed for one role (start or end) of a role-playing join."""
-    st = dimension(spark, data_dir, "stations")
+    return _station_role(dimension(spark, data_dir, "stations"), role)
+
+
+def _station_role(st: DataFrame, role: str) -> DataFrame:
     return st.select(
         F.col("station_id").alias(f"{role}_sid"),
         F.col("station_name").alias(f"{role}_station_name"),
@@ -31,8 +34,8 @@ def _stations(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
 
 def with_stations(spark: SparkSession, data_dir: str, trips: DataFrame, how: str) -> DataFrame:
     """Attach start and end station attributes by id (``inner`` or ``left``)."""
-    s = _stations(spark, data_dir, "start")
-    e = _stations(spark, data_dir, "end")
+    st = dimension(spark, data_dir, "stations")
+    s, e = (_station_role(st, role) for role in ("start", "end"))
     return (trips.join(s, trips.start_station_id == s.start_sid, how)
                  .join(e, trips.end_station_id == e.end_sid, how))
 
@@ -301,44 +304,43 @@ GROUP BY 1, 2
 """
 
 
-def _trip_order_key() -> F.Column:
-    """Sort key of a bike's trips as one struct; NULLs of the nullable parts sort last."""
-    parts = [F.col("starttime"), F.col("stoptime")]
-    for c in ("start_station_id", "end_station_id", "tripduration"):
-        parts += [F.col(c).isNull(), F.col(c)]
-    return F.struct(*parts)
-
-
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves of a bike between trips: its next trip starts where the previous one did not end.
 
     Exact repeated rows count once.  A bike with a huge share of all trips
-    must not land in one task, so the ordering window is partitioned by bike
-    and day; the link from a day's first trip to the bike's previous active
-    day comes from a per-(bike, day) summary, whose per-bike size is bounded
-    by the calendar rather than by the data.
+    must not land in one task, so rows are hash-partitioned once by bike and
+    day; the deduplication, the ordering window and the per-day first and
+    last trips all reuse that partitioning.  A day's first trip is linked to
+    the last trip of the bike's previous active day through a small summary
+    whose per-bike size is bounded by the calendar, not by the data.  The
+    ordered rows feed three branches, so they are checkpointed once to the
+    shared checkpoint folder rather than recomputed per branch.
     """
-    trips = read_table(spark, data_dir, "trips").select(*TRIPS_COLUMNS).dropDuplicates()
-    trips = trips.withColumn("day", F.to_date("starttime"))
+    trips = read_table(spark, data_dir, "trips").select(*TRIPS_COLUMNS)
+    trips = (trips.withColumn("day", F.to_date("starttime"))
+                  .repartition("bikeid", "day").dropDuplicates())
     order = [F.col("starttime"), F.col("stoptime"), F.col("start_station_id").asc_nulls_last(),
              F.col("end_station_id").asc_nulls_last(), F.col("tripduration").asc_nulls_last()]
     w = Window.partitionBy("bikeid", "day").orderBy(*order)
     seq = (trips.withColumn("pos", F.row_number().over(w))
                 .withColumn("prev_end", F.lag("end_station_id").over(w))
-                .withColumn("prev_stop", F.lag("stoptime").over(w)))
-    last_of_day = (seq.groupBy("bikeid", "day")
-                      .agg(F.max_by(F.struct("end_station_id", "stoptime"), _trip_order_key()).alias("last")))
+                .withColumn("prev_stop", F.lag("stoptime").over(w))
+                .withColumn("trips_that_day", F.count(F.lit(1)).over(Window.partitionBy("bikeid", "day")))
+                .select("bikeid", "day", "start_station_id", "end_station_id", "starttime", "stoptime",
+                        "pos", "prev_end", "prev_stop", "trips_that_day")
+                .checkpoint())
+    last_of_day = seq.where(F.col("pos") == F.col("trips_that_day"))
     wd = Window.partitionBy("bikeid").orderBy("day")
-    carried = last_of_day.select(
-        "bikeid", "day",
-        F.lag("last.end_station_id").over(wd).alias("carry_end"),
-        F.lag("last.stoptime").over(wd).alias("carry_stop"))
-    linked = seq.join(carried, ["bikeid", "day"], "left")
-    from_station = F.when(F.col("pos") == 1, F.col("carry_end")).otherwise(F.col("prev_end"))
-    left_at = F.when(F.col("pos") == 1, F.col("carry_stop")).otherwise(F.col("prev_stop"))
-    moved = linked.select(
-        "bikeid", from_station.alias("from_station_id"), F.col("start_station_id").alias("to_station_id"),
-        left_at.alias("left_at"), F.col("starttime").alias("taken_at"))
+    carried = last_of_day.select("bikeid", "day",
+                                 F.lag("end_station_id").over(wd).alias("prev_end"),
+                                 F.lag("stoptime").over(wd).alias("prev_stop"))
+    firsts = (seq.where(F.col("pos") == 1).select("bikeid", "day", "start_station_id", "starttime")
+                 .join(carried, ["bikeid", "day"]))
+    later = seq.where(F.col("pos") > 1).select("bikeid", "day", "start_station_id", "starttime",
+                                               "prev_end", "prev_stop")
+    moved = firsts.unionByName(later).select(
+        "bikeid", F.col("prev_end").alias("from_station_id"), F.col("start_station_id").alias("to_station_id"),
+        F.col("prev_stop").alias("left_at"), F.col("starttime").alias("taken_at"))
     return moved.where(F.col("from_station_id").isNotNull() & F.col("to_station_id").isNotNull()
                        & (F.col("from_station_id") != F.col("to_station_id")))
 

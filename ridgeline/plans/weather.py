@@ -16,7 +16,7 @@ from ridgeline.functions.temporal import hour_of, period_bounds, within
 from ridgeline.plans.trips import ENRICHED_COLUMNS, enrich
 from ridgeline.recovery.store import TableStore
 from ridgeline.session import run_dir
-from ridgeline.sources.tables import read_table
+from ridgeline.sources.tables import read_lines_table, read_table
 
 NEW_YORK_CITY_ID = 5128638
 LOCAL_ZONE = "America/New_York"
@@ -45,7 +45,7 @@ def weather_rejects(docs: DataFrame) -> DataFrame:
 
 def weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows a weather load stores, computed straight from the landed documents."""
-    return weather_loadable(read_table(spark, data_dir, "weather_docs"))
+    return weather_loadable(read_lines_table(spark, data_dir, "weather_docs"))
 
 
 def load_weather(store: TableStore, docs: DataFrame, table: str = "weather") -> str:
@@ -66,14 +66,14 @@ def weather_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Invalid documents go to ``weather_rejects`` with their file and line.
     """
     store = TableStore(spark, run_dir(spark, "weather_json_load"))
-    load_weather(store, read_table(spark, data_dir, "weather_docs"))
+    load_weather(store, read_lines_table(spark, data_dir, "weather_docs"))
     return store.read("weather")
 
 
 def weather_stage_query(spark: SparkSession, data_dir: str, prefix: str = "weather/2019/",
                         n: int = 20) -> DataFrame:
     """Preview up to ``n`` valid documents from files under ``prefix`` without loading them."""
-    docs = read_table(spark, data_dir, "weather_docs").where(F.col("file_path").startswith(prefix))
+    docs = read_lines_table(spark, data_dir, "weather_docs").where(F.col("file_path").startswith(prefix))
     return parse_weather(docs).where(F.col("v").isNotNull()).select("v").limit(n)
 
 
@@ -103,7 +103,7 @@ def observations(docs: DataFrame, city_id: int | None = NEW_YORK_CITY_ID) -> Dat
 
 def weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed New York observations, also published as the view ``weather_observations``."""
-    df = observations(read_table(spark, data_dir, "weather_docs"))
+    df = observations(read_lines_table(spark, data_dir, "weather_docs"))
     df.createOrReplaceTempView("weather_observations")
     return df
 
@@ -170,7 +170,7 @@ def trips_by_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     Both sides are first counted per hour (and condition), and the pair count
     is the sum of products, which is exact and shuffles only hourly counts.
     """
-    obs = (observations(read_table(spark, data_dir, "weather_docs"))
+    obs = (observations(read_lines_table(spark, data_dir, "weather_docs"))
            .where(F.col("weather").isNotNull())
            .groupBy(hour_of("observation_time").alias("hour"), F.col("weather"))
            .agg(F.count(F.lit(1)).alias("n_obs")))
@@ -226,7 +226,7 @@ def weather_doc_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     copy counts and flags together; map-side partial counts keep a heavily
     repeated document from concentrating in one task.
     """
-    docs = parse_weather(read_table(spark, data_dir, "weather_docs").select("doc"))
+    docs = parse_weather(read_lines_table(spark, data_dir, "weather_docs").select("doc"))
     v = F.col("v")
     valid = v.isNotNull()
     flags = {
@@ -255,7 +255,7 @@ def weather_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     Documents are grouped by text before parsing, so each distinct text is
     parsed once.
     """
-    docs = read_table(spark, data_dir, "weather_docs")
+    docs = read_lines_table(spark, data_dir, "weather_docs")
     grouped = (docs.groupBy("doc").agg(F.count(F.lit(1)).alias("copies"),
                                        F.min("file_path").alias("first_file")))
     parsed = parse_weather(grouped).where(F.col("v").isNotNull())
@@ -269,7 +269,7 @@ def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     The calendar of hours is generated by ``spark.range`` across tasks, and
     observed hours are removed by an anti-join.
     """
-    obs = parse_weather(read_table(spark, data_dir, "weather_docs").select("doc"))
+    obs = parse_weather(read_lines_table(spark, data_dir, "weather_docs").select("doc"))
     obs = obs.where(F.col("v").isNotNull() & (J.get("v", "$.city.id", "bigint") == NEW_YORK_CITY_ID))
     hours = (obs.select(hour_of(J.instant_utc("v")).alias("hour"))
                 .where(F.col("hour").isNotNull()).distinct())
@@ -297,7 +297,7 @@ def weather_dev_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in ["trips", "stations", "programs", "access_rules", "weather_docs"]:
         df = read_table(spark, data_dir, name)
         store.register(f"prod.{name}", f"{data_dir.rstrip('/')}/{name}.parquet", df.schema)
-    store.create_or_replace("prod.weather", weather_loadable(read_table(spark, data_dir, "weather_docs").limit(0)))
+    store.create_or_replace("prod.weather", weather_loadable(read_lines_table(spark, data_dir, "weather_docs").limit(0)))
     S.clone_database(store, "prod", "dev")
     docs = store.read("dev.weather_docs")
     store.create_or_replace("dev.weather", weather_loadable(docs), "copy into dev.weather")

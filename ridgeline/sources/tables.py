@@ -39,3 +39,38 @@ def dimension(spark: SparkSession, data_dir: str, name: str,
               max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """Read a dimension table, broadcast when its size is within bound."""
     return small_dimension(read_table(spark, data_dir, name), max_rows)
+
+
+def spread_facts(df: DataFrame) -> DataFrame:
+    """Spread an under-split fact table over the cores before heavy per-row work.
+
+    Like ``spread_lines`` this is a no-op when the scan already has at least
+    one split per core, which is always the case at scale.  Rows are hashed on
+    all their columns, which places them deterministically without the sort a
+    round-robin split needs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *df.columns)
+
+
+def spread_lines(df: DataFrame, key: str = "file_path", order: tuple[str, ...] = ("file_path", "line_number")) -> DataFrame:
+    """Spread raw lines over the cores when the scan yields fewer splits than cores.
+
+    Parsing text is CPU-bound, so a small input held in one Parquet row group
+    would otherwise be parsed by a single task.  Large inputs already arrive
+    in many splits and are returned unchanged, so this never adds a shuffle
+    at scale.  Rows are hash-partitioned by file (a file's lines stay
+    together) and sorted within each partition, so any id derived from row
+    position is the same when a task is retried.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key).sortWithinPartitions(*order)
+
+
+def read_lines_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw text lines (trip files, weather documents, log lines), spread for parsing."""
+    return spread_lines(read_table(spark, data_dir, name))

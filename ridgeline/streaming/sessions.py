@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridgeline.plans.logs import STAGING_TABLE, query_facts, summarise_sessions, with_duration
-from ridgeline.recovery.store import TableStore
+from ridgeline.recovery.store import TableStore, rows_frame
 
 SUMMARY_TABLE = "session_summary"
 COUNTED_TABLE = "session_summary_counted"
@@ -37,7 +38,7 @@ def refresh_sessions(store: TableStore, staging: str = STAGING_TABLE) -> str | N
     if not todo and not full:
         return None
     schema = store.schema_of(staging)
-    staged = spark.read.schema(schema).parquet(*todo) if todo else spark.createDataFrame([], schema)
+    staged = spark.read.schema(schema).parquet(*todo) if todo else rows_frame(spark, schema, [])
     new = summarise_sessions(query_facts(staged))
     if full or not store.exists(SUMMARY_TABLE):
         summary = new
@@ -46,7 +47,8 @@ def refresh_sessions(store: TableStore, staging: str = STAGING_TABLE) -> str | N
         summary = _merge(store.read(SUMMARY_TABLE), new)
         kind = "incremental"
     summary_part = store.write_part(SUMMARY_TABLE, summary)
-    counted_df = spark.createDataFrame([(p,) for p in current_parts], "part string")
+    counted_df = rows_frame(spark, T.StructType([T.StructField("part", T.StringType())]),
+                            [(p,) for p in current_parts])
     counted_part = store.write_part(COUNTED_TABLE, counted_df)
     return store.commit(f"refresh {SUMMARY_TABLE} ({kind})", [
         {"table": SUMMARY_TABLE, "parts": [summary_part], "schema": summary.schema},
