@@ -93,10 +93,15 @@ def land(lines: DataFrame, first_id: int = 1, bad_files: DataFrame | None = None
 
 
 def next_id(store: TableStore, table: str = STAGING_TABLE) -> int:
-    """First id for a new load: one above every id landed before."""
-    if not store.exists(table):
+    """First id for a new load: one above every id landed before.
+
+    Each load records its largest id in ``<table>_ids`` (one row per load),
+    so this reads a handful of rows rather than the staging table.
+    """
+    ids = f"{table}_ids"
+    if not store.exists(ids):
         return 1
-    top = store.read(table).agg(F.max("id_json")).first()[0]
+    top = store.read(ids).agg(F.max("max_id")).first()[0]
     return 1 if top is None else top + 1
 
 
@@ -106,14 +111,20 @@ def land_into(store: TableStore, lines: DataFrame, table: str = STAGING_TABLE,
 
     The skipped-file list is written first and read back for the anti-join,
     so the bodies are parsed once for the report and once for the records.
+    The load's largest id goes to ``<table>_ids`` in the same commit.
     """
     spark = lines.sparkSession
     skipped = L.file_validation(lines).where(F.col("errors") > 0).select("file_path", "errors")
     skipped_part = store.write_part(f"{table}_skipped", skipped)
-    landed, _ = land(lines, next_id(store, table), spark.read.schema(skipped.schema).parquet(skipped_part))
+    first = next_id(store, table)
+    landed, _ = land(lines, first, spark.read.schema(skipped.schema).parquet(skipped_part))
     landed_part = store.write_part(table, landed)
+    top = spark.read.schema(landed.schema).parquet(landed_part).agg(
+        F.coalesce(F.max("id_json"), F.lit(first - 1)).alias("max_id"))
+    ids_part = store.write_part(f"{table}_ids", top)
     changes = []
-    for name, part, schema in ((table, landed_part, landed.schema), (f"{table}_skipped", skipped_part, skipped.schema)):
+    for name, part, schema in ((table, landed_part, landed.schema), (f"{table}_skipped", skipped_part, skipped.schema),
+                               (f"{table}_ids", ids_part, top.schema)):
         schema = store.schema_of(name) if store.exists(name) else schema
         changes.append({"table": name, "parts": store.parts_of(name) + [part], "schema": schema})
     return store.commit(query_text or f"copy into {table} from log files on_error = skip_file", changes)

@@ -65,9 +65,15 @@ def trips_weather_for(spark: SparkSession, data_dir: str, trips: DataFrame | Non
 
 
 def secure_trips_weather(spark: SparkSession, data_dir: str, acct: str = DEFAULT_ACCOUNT) -> DataFrame:
-    """Trips with hourly weather as account ``acct`` may see them."""
+    """Trips with hourly weather as account ``acct`` may see them; also the view ``secure_trips_weather``.
+
+    The view stacks on ``trips_with_weather``, which stacks on
+    ``trips_enriched``: filtering and masking sit on top of the shared joins.
+    """
     rules = account_rules(read_table(spark, data_dir, "access_rules")).where(F.col("acct") == acct)
-    return apply_policies(trips_weather_for(spark, data_dir), rules)
+    df = apply_policies(trips_weather_for(spark, data_dir), rules)
+    df.createOrReplaceTempView("secure_trips_weather")
+    return df
 
 
 def consumer_audit(spark: SparkSession, data_dir: str) -> DataFrame:

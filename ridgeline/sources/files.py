@@ -29,3 +29,13 @@ def write_json_lines(df: DataFrame, path: str, files: int, column: str) -> None:
     """Write one JSON text per line into at most ``files`` gzip files, in parallel."""
     (df.select(F.col(column).alias("value")).repartition(files)
        .write.option("compression", "gzip").text(path))
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file under ``path`` as a row: path, size in bytes and modification time.
+
+    The binary-file source only opens a file when its content is selected,
+    so listing reads no data.
+    """
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+                 .select("path", "length", F.col("modificationTime").alias("modification_time")))

@@ -23,11 +23,16 @@ def exactly_once(spark: SparkSession, root: str, stream: str,
                  write: Callable[[TableStore, DataFrame, str], object]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that runs ``write(store, batch, label)`` once per batch id.
 
-    The store is reopened for each batch, so the function holds no state that
-    a restarted query would lack.
+    The store is opened on the first batch of each query run (reading the
+    change log once) and then kept, since the stream is its only writer; a
+    restarted query opens it afresh and so sees every committed batch.
     """
+    opened: list[TableStore] = []
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store = TableStore(spark, root, user_name=f"stream:{stream}")
+        if not opened:
+            opened.append(TableStore(spark, root, user_name=f"stream:{stream}"))
+        store = opened[0]
         if already_committed(store, stream, batch_id):
             return
         write(store, batch, batch_label(stream, batch_id))

@@ -91,3 +91,15 @@ def test_reads_plain_and_gzip_files_alike(spark):
     assert [g[1:] for g in got if g[0] == "plain.json"] == [(1, lines[0]), (2, lines[1]), (3, lines[2])]
     assert [g[1:] for g in got if g[0] == "packed.json.gz"] == [(1, lines[0]), (2, lines[1]), (3, lines[2])]
     assert weather.weather_rejects(df).count() == 2
+
+
+def test_listing_files_reads_sizes_without_content(spark):
+    from ridgeline.sources.files import list_files
+    root = tempfile.mkdtemp(prefix="ridgeline-list-")
+    os.makedirs(os.path.join(root, "2019"))
+    with open(os.path.join(root, "2019", "a.csv"), "w") as f:
+        f.write("1,2\n")
+    with gzip.open(os.path.join(root, "b.csv.gz"), "wt") as f:
+        f.write("3,4\n")
+    got = {os.path.basename(r.path): r.length for r in list_files(spark, root).collect()}
+    assert got["a.csv"] == 4 and set(got) == {"a.csv", "b.csv.gz"}
