@@ -39,3 +39,23 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     """
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
                  .select("path", "length", F.col("modificationTime").alias("modification_time")))
+
+
+def read_landed_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Landed text files as (file_path, file_modified, line_number, line) rows.
+
+    Plain and gzip files are read alike.  ``file_path`` is made relative to
+    ``root`` when given (so a path like ``trips/2019/...`` stays stable when
+    the landing folder moves) and ``file_modified`` is the file's
+    modification time as wall-clock UTC.
+    """
+    lines = read_lines(spark, path, "line")
+    meta = (spark.read.option("recursiveFileLookup", "true").text(path)
+                 .select(F.col("_metadata.file_path").alias("file_path"),
+                         F.col("_metadata.file_modification_time").alias("modified")).distinct())
+    out = lines.join(meta, "file_path")
+    if root:
+        prefix = root.rstrip("/") + "/"
+        out = out.withColumn("file_path", F.regexp_replace("file_path", "^.*?" + prefix.replace(".", "\\."), ""))
+    return out.select("file_path", F.col("modified").cast("timestamp_ntz").alias("file_modified"),
+                      "line_number", "line")

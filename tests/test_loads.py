@@ -101,3 +101,21 @@ def test_relanded_file_with_new_time_loads_again(spark):
     loads.load_trip_lines(store, lines.limit(1))
     loads.load_trip_lines(store, lines)
     assert store.read(loads.TRIPS_WIDE).count() == 2
+
+
+def test_loads_plain_and_gzip_files_alike(spark, tmp_path):
+    import gzip
+    from ridgeline.sources.files import read_landed_lines
+    root = tmp_path / "stage"
+    (root / "trips" / "2019").mkdir(parents=True)
+    (root / "trips" / "2019" / "201901-a.csv").write_text(ODD_LINES[0] + "\n" + ODD_LINES[1] + "\n")
+    with gzip.open(root / "trips" / "2019" / "201902-b.csv.gz", "wt") as f:
+        f.write(ODD_LINES[0] + "\n" + ODD_LINES[4] + "\n")
+    lines = read_landed_lines(spark, str(root), str(root))
+    assert sorted(r.file_path for r in lines.select("file_path").distinct().collect()) == [
+        "trips/2019/201901-a.csv", "trips/2019/201902-b.csv.gz"]
+    store = TableStore(spark, str(tmp_path / "store"))
+    loads.load_trip_lines(store, lines, "trips/2019/")
+    assert store.read(loads.TRIPS_WIDE).count() == 3
+    assert store.read(loads.REJECTS).count() == 1
+    assert loads.load_trip_lines(store, lines) is None
