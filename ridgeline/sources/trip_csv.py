@@ -8,8 +8,8 @@ surrounding white space.  Times are ``YYYY-MM-DD HH:MM:SS[.fraction]`` or
 and extra fields are dropped.  A line whose non-NULL field does not convert
 is rejected, with the names of the failing columns as the reason.
 
-Everything is regular expressions and casts, so parsing stays inside
-whole-stage code generation with no Python worker.
+Everything is regular expressions, datetime patterns and casts, so parsing
+runs on the JVM with no Python worker.
 """
 
 from __future__ import annotations
@@ -41,10 +41,10 @@ WIDE_COLUMNS = WIDE_SCHEMA.fieldNames()
 # A position is outside quotes when an even number of quotes follows it.
 _OUTSIDE_QUOTES = r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _ESCAPED_COMMA = "\u0001"
-_INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_ISO_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}(\.[0-9]+)?)$"
-_US_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+# The two landed time layouts, as Spark datetime patterns (fraction of up to six digits).
+ISO_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+US_PATTERN = "M/d/yyyy HH:mm:ss"
 
 
 def split_fields(line: Column) -> Column:
@@ -60,12 +60,12 @@ def split_fields(line: Column) -> Column:
 
 
 def _strip(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.trim(text)
 
 
 def _integer(text: Column) -> Column:
-    t = _strip(text)
-    return F.when(t.rlike(_INTEGER), t.try_cast("bigint"))
+    """Signed decimal digits only; ANSI casts reject fractions, exponents and overflow."""
+    return _strip(text).try_cast("bigint")
 
 
 def _decimal(text: Column) -> Column:
@@ -74,17 +74,14 @@ def _decimal(text: Column) -> Column:
 
 
 def _timestamp(text: Column) -> Column:
-    t = _strip(text)
+    """Wall-clock time in either landed format; NULL when it matches neither or is not a real date.
 
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(t, pattern, i)
-    iso = F.call_function("try_make_timestamp_ntz", part(_ISO_TIME, 1).cast("int"), part(_ISO_TIME, 2).cast("int"),
-                          part(_ISO_TIME, 3).cast("int"), part(_ISO_TIME, 4).cast("int"),
-                          part(_ISO_TIME, 5).cast("int"), part(_ISO_TIME, 6).cast("decimal(16,6)"))
-    us = F.call_function("try_make_timestamp_ntz", part(_US_TIME, 3).cast("int"), part(_US_TIME, 1).cast("int"),
-                         part(_US_TIME, 2).cast("int"), part(_US_TIME, 4).cast("int"),
-                         part(_US_TIME, 5).cast("int"), part(_US_TIME, 6).cast("decimal(16,6)"))
-    return F.when(t.rlike(_ISO_TIME), iso).when(t.rlike(_US_TIME), us)
+    Parsed with datetime patterns in the session zone, which is UTC, so the
+    cast to TIMESTAMP_NTZ keeps the wall-clock value.
+    """
+    t = _strip(text)
+    return F.coalesce(F.try_to_timestamp(t, F.lit(ISO_PATTERN)),
+                      F.try_to_timestamp(t, F.lit(US_PATTERN))).cast("timestamp_ntz")
 
 
 def _convert(text: Column, dtype: T.DataType) -> Column:

@@ -119,3 +119,20 @@ def test_loads_plain_and_gzip_files_alike(spark, tmp_path):
     assert store.read(loads.TRIPS_WIDE).count() == 3
     assert store.read(loads.REJECTS).count() == 1
     assert loads.load_trip_lines(store, lines) is None
+
+
+@pytest.mark.parametrize("duration,start", [
+    ("+7", "2019-12-31 23:59:59"), ("-3", "12/31/2019 23:59:59"), ("1.0", "2019-12-31 23:59:59"),
+    ("1e3", "2019-12-31 23:59:59"), ("9223372036854775808", "2019-12-31 23:59:59"),
+    ("5", "2019-1-05 00:00:00"), ("5", "2019-12-31 23:59:59.1234567"), ("5", " 2019-12-31 23:59:59 "),
+    ("5", "2019-02-29 00:00:00"), ("5", "2020-02-29 00:00:00.5"), ("5", "1/2/2019 3:04:05"),
+    ("5", "2019-12-31T23:59:59"), (" 12 ", "1/2/2019 03:04:05"), ("", ""), ("5", "2019-12-31 24:00:00"),
+])
+def test_number_and_time_fields_match_reference(spark, duration, start):
+    line = f'{duration},"{start}",,1,"a",1.5,2.5,2,"b",3,4,9,"m","u",1990,1'
+    df = spark.createDataFrame([(line,)], "line string")
+    row = parse_lines(df).select("accepted", *WIDE_COLUMNS).first()
+    ok, values = ref.parse(line)
+    assert row.accepted == ok
+    if ok:
+        assert normalise([tuple(row[c] for c in WIDE_COLUMNS)]) == normalise([values])
