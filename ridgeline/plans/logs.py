@@ -278,13 +278,15 @@ def slow_jobs_top(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 class ExternalLogTable:
     """Typed columns over log records left in their files, re-listed on ``refresh``.
 
-    The file list is fixed at each refresh and written to a folder of its own,
-    so reads between refreshes see the same files even if more arrive.
+    ``source`` returns the log lines as currently present (listing the files
+    anew each call).  The file list is fixed at each refresh and written to a
+    folder of its own, so reads between refreshes see the same files even if
+    more arrive.
     """
 
-    def __init__(self, spark: SparkSession, lines: DataFrame, root: str):
+    def __init__(self, spark: SparkSession, source, root: str):
         self.spark = spark
-        self.lines = lines
+        self.source = source
         self.root = root
         self.version = 0
         self.refresh()
@@ -292,6 +294,7 @@ class ExternalLogTable:
     def refresh(self) -> None:
         self.version += 1
         path = f"{self.root}/files-{self.version:06d}"
+        self.lines = self.source()
         (self.lines.where(F.col("file_path").endswith(".json")).select("file_path").distinct()
              .write.parquet(path))
         self.files = self.spark.read.parquet(path)
@@ -305,5 +308,5 @@ class ExternalLogTable:
 
 def log_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the ``*.json`` log files through an external table refreshed now."""
-    table = ExternalLogTable(spark, _lines(spark, data_dir), run_dir(spark, "log_external_table"))
+    table = ExternalLogTable(spark, lambda: _lines(spark, data_dir), run_dir(spark, "log_external_table"))
     return table.read()

@@ -25,20 +25,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+_ROW_COUNTS: dict[tuple, int] = {}
+
+
+def _row_count(df: DataFrame) -> int:
+    """Row count of a scan, remembered per exact set of input files (Parquet files are never rewritten in place)."""
+    files = tuple(sorted(df.inputFiles()))
+    if not files:
+        return df.count()
+    if files not in _ROW_COUNTS:
+        _ROW_COUNTS[files] = df.count()
+    return _ROW_COUNTS[files]
+
+
 def small_dimension(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when its row count is within ``max_rows``.
 
     The count of a Parquet dimension comes from file footers, so the check is
-    cheap.  Above the bound the join falls back to a shuffle join, where
-    adaptive execution still splits skewed keys.
+    cheap, and it is remembered per set of files.  Above the bound the join
+    falls back to a shuffle join, where adaptive execution still splits
+    skewed keys.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def dimension_scan(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+    """``small_dimension`` for a plain table scan, using the remembered count."""
+    return F.broadcast(df) if _row_count(df) <= max_rows else df
+
+
 def dimension(spark: SparkSession, data_dir: str, name: str,
               max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """Read a dimension table, broadcast when its size is within bound."""
-    return small_dimension(read_table(spark, data_dir, name), max_rows)
+    return dimension_scan(read_table(spark, data_dir, name), max_rows)
 
 
 def spread_facts(df: DataFrame) -> DataFrame:

@@ -100,3 +100,17 @@ def test_strict_parsing_rules(spark):
     report = L.file_validation(lines).first()
     assert (report.records, report.errors, report.status) == (3, 3, "skipped")
     assert L.records(lines).count() == 3
+
+
+def test_external_table_sees_new_files_only_after_refresh(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/log_lines.parquet")
+    files = sorted(r[0] for r in lines.select("file_path").distinct().collect())
+    folder = str(tmp_path / "landing")
+    lines.where(F.col("file_path") == files[0]).write.parquet(folder)
+    table = logs.ExternalLogTable(spark, lambda: spark.read.parquet(folder), str(tmp_path / "ext"))
+    before = table.read().count()
+    lines.where(F.col("file_path") == files[1]).write.mode("append").parquet(folder)
+    assert table.read().count() == before
+    table.refresh()
+    expected = L.records(lines.where(F.col("file_path").isin(files[0], files[1]))).count()
+    assert table.read().count() == expected > before

@@ -54,6 +54,12 @@ def test_load_keeps_every_valid_document_and_quarantines_the_rest(spark, sf01, d
 def test_dev_promote_equals_direct_load(spark, sf001):
     promoted = weather.weather_dev_promote(spark, sf001)
     assert _json_rows(promoted) == _json_rows(weather.weather_rows(spark, sf001))
+    root = promoted.inputFiles()[0].split("/data/")[0].replace("file:", "")
+    store = TableStore(spark, root)
+    assert not any(t.startswith("dev.") for t in store.tables())
+    assert sorted(store.tables()) == sorted(f"prod.{t}" for t in
+                                            ["trips", "stations", "programs", "access_rules", "weather_docs", "weather"])
+    assert store.read("prod.trips").count() == spark.read.parquet(f"{sf001}/trips.parquet").count()
 
 
 def test_snow_and_stage_preview(spark, sf01):
