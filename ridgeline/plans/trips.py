@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ridgeline.functions.geo import haversine_km
 from ridgeline.functions.temporal import (hour_of, month_abbr, period_bounds,
                                           weekday_abbr, within)
+from ridgeline.operators.joins import join_dimension
 from ridgeline.operators.ranking import top_k_ranked
-from ridgeline.sources.tables import TRIPS_COLUMNS, dimension, read_table
+from ridgeline.sources.tables import DIMENSION_BROADCAST_ROWS, TRIPS_COLUMNS, dimension, read_table
 
 
 def _stations(spark: SparkSession, data_dir: str, role: str) -> DataFrame:
@@ -32,12 +33,17 @@ def _station_role(st: DataFrame, role: str) -> DataFrame:
         F.col("station_longitude").alias(f"{role}_station_longitude"))
 
 
-def with_stations(spark: SparkSession, data_dir: str, trips: DataFrame, how: str) -> DataFrame:
-    """Attach start and end station attributes by id (``inner`` or ``left``)."""
-    st = dimension(spark, data_dir, "stations")
+def with_stations(spark: SparkSession, data_dir: str, trips: DataFrame, how: str,
+                  max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+    """Attach start and end station attributes by id (``inner`` or ``left``).
+
+    Stations are broadcast when small; otherwise the join splits off the hot
+    stations so that a station holding a large share of trips is not one task.
+    """
+    st = read_table(spark, data_dir, "stations")
     s, e = (_station_role(st, role) for role in ("start", "end"))
-    return (trips.join(s, trips.start_station_id == s.start_sid, how)
-                 .join(e, trips.end_station_id == e.end_sid, how))
+    with_start = join_dimension(trips, s, "start_station_id", "start_sid", how, max_rows)
+    return join_dimension(with_start, e, "end_station_id", "end_sid", how, max_rows)
 
 
 def _distance() -> F.Column:
@@ -167,11 +173,12 @@ ENRICHED_COLUMNS = ["tripduration", "starttime", "stoptime",
                     "bikeid", "usertype", "birth_year", "gender", "program_name"]
 
 
-def enrich(spark: SparkSession, data_dir: str, trips: DataFrame) -> DataFrame:
+def enrich(spark: SparkSession, data_dir: str, trips: DataFrame,
+           max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """Inner-join trips to both stations and to programs (the enriched layout)."""
-    programs = dimension(spark, data_dir, "programs").withColumnRenamed("program_id", "p_id")
-    joined = with_stations(spark, data_dir, trips, "inner")
-    joined = joined.join(programs, joined.program_id == programs.p_id, "inner")
+    programs = read_table(spark, data_dir, "programs").withColumnRenamed("program_id", "p_id")
+    joined = with_stations(spark, data_dir, trips, "inner", max_rows)
+    joined = join_dimension(joined, programs, "program_id", "p_id", "inner", max_rows)
     return joined.select(*ENRICHED_COLUMNS)
 
 

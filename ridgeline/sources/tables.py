@@ -28,8 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 _ROW_COUNTS: dict[tuple, int] = {}
 
 
-def _row_count(df: DataFrame) -> int:
-    """Row count of a scan, remembered per exact set of input files (Parquet files are never rewritten in place)."""
+def row_count(df: DataFrame) -> int:
+    """Row count of a scan, remembered per exact set of input files (Parquet files are never rewritten in place).
+
+    For a filtered scan the remembered count is that of the files, an upper
+    bound, which only makes the broadcast decision more cautious.
+    """
     files = tuple(sorted(df.inputFiles()))
     if not files:
         return df.count()
@@ -51,7 +55,7 @@ def small_dimension(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) ->
 
 def dimension_scan(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """``small_dimension`` for a plain table scan, using the remembered count."""
-    return F.broadcast(df) if _row_count(df) <= max_rows else df
+    return F.broadcast(df) if row_count(df) <= max_rows else df
 
 
 def dimension(spark: SparkSession, data_dir: str, name: str,
