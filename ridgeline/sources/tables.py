@@ -29,16 +29,18 @@ _ROW_COUNTS: dict[tuple, int] = {}
 
 
 def row_count(df: DataFrame) -> int:
-    """Row count of a scan, remembered per exact set of input files (Parquet files are never rewritten in place).
+    """Rows in the files under ``df``, remembered per exact set of files.
 
-    For a filtered scan the remembered count is that of the files, an upper
-    bound, which only makes the broadcast decision more cautious.
+    Parquet files are never rewritten in place, so the set of files names
+    the data.  For a filtered or projected scan this is the count of its
+    files, an upper bound, which only makes a broadcast decision more
+    cautious.  A frame not backed by files is counted directly.
     """
     files = tuple(sorted(df.inputFiles()))
     if not files:
         return df.count()
     if files not in _ROW_COUNTS:
-        _ROW_COUNTS[files] = df.count()
+        _ROW_COUNTS[files] = df.sparkSession.read.parquet(*files).count()
     return _ROW_COUNTS[files]
 
 
