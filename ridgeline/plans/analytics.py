@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.session import shared_dir
 from ridgeline.sources.tables import read_table
 
 # Relative standard deviation of the distinct-count sketch (about 1%).
@@ -72,6 +73,7 @@ def station_flow_rank(spark: SparkSession, data_dir: str, tolerance: float = 1e-
     joins it with the current scores, which is a few kilobytes per station,
     and the scores are checkpointed every iteration so the plan stays flat.
     """
+    shared_dir(spark)
     trips = read_table(spark, data_dir, "trips").where(
         F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
     edges = (trips.groupBy(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))

@@ -17,6 +17,7 @@ from ridgeline.functions.temporal import (hour_of, month_abbr, period_bounds,
                                           weekday_abbr, within)
 from ridgeline.operators.joins import join_dimension
 from ridgeline.operators.ranking import top_k_ranked
+from ridgeline.session import shared_dir
 from ridgeline.sources.tables import DIMENSION_BROADCAST_ROWS, TRIPS_COLUMNS, dimension, read_table
 
 
@@ -323,6 +324,7 @@ def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     ordered rows feed three branches, so they are checkpointed once to the
     shared checkpoint folder rather than recomputed per branch.
     """
+    shared_dir(spark)
     trips = read_table(spark, data_dir, "trips").select(*TRIPS_COLUMNS)
     trips = (trips.withColumn("day", F.to_date("starttime"))
                   .repartition("bikeid", "day").dropDuplicates())

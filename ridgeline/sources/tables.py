@@ -66,6 +66,19 @@ def dimension(spark: SparkSession, data_dir: str, name: str,
     return dimension_scan(read_table(spark, data_dir, name), max_rows)
 
 
+def _under_split(df: DataFrame) -> int:
+    """Cores to spread over when the scan has fewer splits than cores, else 0.
+
+    Sessions without access to partition counts (Spark Connect) are left as
+    they are.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        return cores if df.rdd.getNumPartitions() < cores else 0
+    except Exception:
+        return 0
+
+
 def spread_facts(df: DataFrame) -> DataFrame:
     """Spread an under-split fact table over the cores before heavy per-row work.
 
@@ -74,10 +87,8 @@ def spread_facts(df: DataFrame) -> DataFrame:
     all their columns, which places them deterministically without the sort a
     round-robin split needs.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *df.columns)
+    cores = _under_split(df)
+    return df.repartition(cores, *df.columns) if cores else df
 
 
 def spread_lines(df: DataFrame, key: str = "file_path", order: tuple[str, ...] = ("file_path", "line_number")) -> DataFrame:
@@ -90,10 +101,8 @@ def spread_lines(df: DataFrame, key: str = "file_path", order: tuple[str, ...] =
     together) and sorted within each partition, so any id derived from row
     position is the same when a task is retried.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key).sortWithinPartitions(*order)
+    cores = _under_split(df)
+    return df.repartition(cores, key).sortWithinPartitions(*order) if cores else df
 
 
 def read_lines_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
