@@ -57,3 +57,14 @@ def test_kelvin_helpers_and_sql_functions_agree(spark):
     cols = df.select(kelvin_to_celsius("k").alias("c"), kelvin_to_fahrenheit("k").alias("f")).collect()
     assert [tuple(r) for r in sql] == [tuple(r) for r in cols]
     assert cols[0].c == 0.0 and abs(cols[1].f - 80.33) < 1e-9 and cols[2].c is None
+
+
+def test_jobs_pin_utc_whatever_the_session_zone(spark, sf01, duck):
+    from ridgeline.plans import trips as trip_reports
+    from tests.conftest import assert_same
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = trip_reports.hourly_trip_stats_wide(spark, sf01).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same(rows, duck.sql(trip_reports.HOURLY_TRIP_STATS_WIDE_SQL).fetchall())
