@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.recovery.store import TableStore
 from ridgeline.session import run_dir
-from ridgeline.sources.tables import read_lines_table, read_table
+from ridgeline.sources.tables import read_lines_table
 from ridgeline.sources.trip_csv import WIDE_COLUMNS, WIDE_SCHEMA, parse_lines
 
 TRIPS_WIDE = "trips_wide"

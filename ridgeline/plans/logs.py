@@ -9,7 +9,7 @@ fact table is built without any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions import documents as J
@@ -19,7 +19,7 @@ from ridgeline.recovery.store import TableStore
 from ridgeline.session import run_dir
 from ridgeline.sources import logs as L
 from ridgeline.sources.files import write_json_lines
-from ridgeline.sources.tables import read_lines_table, read_table
+from ridgeline.sources.tables import read_lines_table
 
 BATCH_SUMMARY = "qp-batch-summary"
 
