@@ -1,4 +1,4 @@
-"""Trip file loads: the parser against a character-level reference, and the load laws."""
+"""Trip file loads: the parser against a character-level model, and the load laws."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridgeline.plans import loads
 from ridgeline.recovery.store import TableStore
 from ridgeline.sources.trip_csv import WIDE_COLUMNS, parse_lines
-from tests import csv_reference as ref
+from tests import csv_model as model
 from tests.conftest import assert_same, normalise
 
 # Made-up lines covering the dirty cases: quotes, doubled quotes, escaped commas,
@@ -26,14 +26,14 @@ ODD_LINES = [
 ]
 
 
-def test_parser_matches_character_reference(spark, sf01):
+def test_parser_matches_character_model(spark, sf01):
     table = [r.line for r in spark.read.parquet(f"{sf01}/trip_lines.parquet").select("line").collect()]
     lines = table + ODD_LINES
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "n long, line string")
     got = {r.n: (r.accepted, tuple(r[c] for c in WIDE_COLUMNS))
            for r in parse_lines(df).select("n", "accepted", *WIDE_COLUMNS).collect()}
     for i, line in enumerate(lines):
-        ok, values = ref.parse(line)
+        ok, values = model.parse(line)
         assert got[i][0] == ok, line
         if ok:
             assert normalise([got[i][1]]) == normalise([values]), line
@@ -55,7 +55,7 @@ def full_load(spark, sf01):
 
 def test_full_load_keeps_accepted_lines_of_every_landing(spark, sf01, full_load):
     raw = spark.read.parquet(f"{sf01}/trip_lines.parquet").collect()
-    expected = [v for ok, v in (ref.parse(r.line) for r in raw) if ok]
+    expected = [v for ok, v in (model.parse(r.line) for r in raw) if ok]
     assert full_load == normalise(expected)
 
 
@@ -128,11 +128,11 @@ def test_loads_plain_and_gzip_files_alike(spark, tmp_path):
     ("5", "2019-02-29 00:00:00"), ("5", "2020-02-29 00:00:00.5"), ("5", "1/2/2019 3:04:05"),
     ("5", "2019-12-31T23:59:59"), (" 12 ", "1/2/2019 03:04:05"), ("", ""), ("5", "2019-12-31 24:00:00"),
 ])
-def test_number_and_time_fields_match_reference(spark, duration, start):
+def test_number_and_time_fields_match_model(spark, duration, start):
     line = f'{duration},"{start}",,1,"a",1.5,2.5,2,"b",3,4,9,"m","u",1990,1'
     df = spark.createDataFrame([(line,)], "line string")
     row = parse_lines(df).select("accepted", *WIDE_COLUMNS).first()
-    ok, values = ref.parse(line)
+    ok, values = model.parse(line)
     assert row.accepted == ok
     if ok:
         assert normalise([tuple(row[c] for c in WIDE_COLUMNS)]) == normalise([values])

@@ -1,4 +1,4 @@
-"""Log jobs against a plain-Python statement of the same rules."""
+"""Log jobs against a plain-Python model of the same rules."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridgeline.plans import logs
 from ridgeline.recovery.store import TableStore
 from ridgeline.sources import logs as L
-from tests import logs_reference as ref
+from tests import logs_model as model
 from tests.conftest import normalise
 
 
@@ -19,9 +19,9 @@ def raw_lines(spark, sf01):
     return [tuple(r) for r in spark.read.parquet(f"{sf01}/log_lines.parquet").collect()]
 
 
-def test_file_validation_matches_reference(spark, sf01, raw_lines):
+def test_file_validation_matches_model(spark, sf01, raw_lines):
     expected = {}
-    for path, (errors, recs) in ref.records_by_file(raw_lines).items():
+    for path, (errors, recs) in model.records_by_file(raw_lines).items():
         expected[path] = (len(recs), errors, "loaded" if errors == 0 else "skipped")
     got = {r.file_path: (r.records, r.errors, r.status) for r in logs.log_file_validation(spark, sf01).collect()}
     assert got == expected
@@ -35,7 +35,7 @@ def test_landing_keeps_whole_valid_files_with_distinct_ids(spark, sf01, raw_line
     assert len(ids) == len(set(ids)) and min(ids) > 0
     def canonical(text):
         return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
-    expected = sorted(canonical(json.dumps(r)) for r in ref.landed_records(raw_lines))
+    expected = sorted(canonical(json.dumps(r)) for r in model.landed_records(raw_lines))
     assert sorted(canonical(r.j) for r in rows) == expected
 
 
@@ -50,19 +50,19 @@ def test_ids_continue_above_earlier_loads(spark, sf001, tmp_path):
     assert sorted(ids)[len(ids) // 2] > first_max
 
 
-def test_query_facts_match_reference(spark, sf01, raw_lines):
+def test_query_facts_match_model(spark, sf01, raw_lines):
     facts = logs.log_query_facts(spark, sf01)
     cols = ["ts", "pid", "user", "sess", "query_id", "query_subid", "elapsed_query", "view", "sheet",
             "qptype", "cache_hit", "protocol_id", "query_text"]
     got = facts.select(*cols).collect()
-    expected = ref.fact_rows(ref.landed_records(raw_lines))
+    expected = model.fact_rows(model.landed_records(raw_lines))
     assert normalise(got) == normalise(expected)
     uids = [r[0] for r in facts.select("query_uid").collect()]
     assert len(uids) == len(set(uids)) and min(uids) > 0
 
 
-def test_sessions_match_reference(spark, sf01, raw_lines):
-    expected = ref.session_rows(ref.fact_rows(ref.landed_records(raw_lines)))
+def test_sessions_match_model(spark, sf01, raw_lines):
+    expected = model.session_rows(model.fact_rows(model.landed_records(raw_lines)))
     got = logs.session_summary(spark, sf01).collect()
     assert normalise(got) == normalise(expected)
     counts = [r.queries for r in got]
@@ -70,7 +70,7 @@ def test_sessions_match_reference(spark, sf01, raw_lines):
 
 
 def test_batches_and_queries_read_all_files(spark, sf01, raw_lines):
-    recs = [r for _, (_, rs) in ref.records_by_file(raw_lines).items() for r in rs]
+    recs = [r for _, (_, rs) in model.records_by_file(raw_lines).items() for r in rs]
     batches = [r for r in recs if isinstance(r, dict) and r.get("k") == "qp-batch-summary"]
     assert logs.log_batches(spark, sf01).count() == len(batches)
     n_queries = sum(len(j.get("queries") or []) for b in batches for j in (b.get("v", {}).get("jobs") or [])
