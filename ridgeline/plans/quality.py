@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.temporal import whole_seconds_between
-from ridgeline.sources.tables import TRIPS_COLUMNS, dimension, read_table
+from ridgeline.sources.tables import TRIPS_COLUMNS, dimension, read_table, spread_facts
 
 STORED_TABLES = ["trips", "stations", "programs", "trip_lines", "weather_docs",
                  "log_lines", "statement_history"]
@@ -24,7 +24,7 @@ def table_row_counts(spark: SparkSession, data_dir: str, tables: list[str] | Non
 
 def duplicate_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip row stored more than once, with its number of copies (NULL equals NULL)."""
-    trips = read_table(spark, data_dir, "trips")
+    trips = spread_facts(read_table(spark, data_dir, "trips").select(*TRIPS_COLUMNS))
     return (trips.groupBy(*TRIPS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
                  .where(F.col("copies") > 1))
 
@@ -68,9 +68,10 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Rule flags depend only on a row's columns, so one aggregation by all
     columns yields both the copy counts (for ``repeated_row``) and per-row
     flags; a final global sum weights each flag by its copy count.  The data
-    is shuffled once.
+    is shuffled once.  An under-split scan is spread by a hash of all
+    columns, which is also the partitioning the aggregation needs.
     """
-    trips = read_table(spark, data_dir, "trips").select(*TRIPS_COLUMNS)
+    trips = spread_facts(read_table(spark, data_dir, "trips").select(*TRIPS_COLUMNS))
     st = dimension(spark, data_dir, "stations").select("station_id")
     pr = dimension(spark, data_dir, "programs").select("program_id")
     flagged = (trips
