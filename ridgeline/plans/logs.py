@@ -9,13 +9,14 @@ fact table is built without any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridgeline.functions import documents as J
 from ridgeline.functions.temporal import hour_of, whole_seconds_between
 from ridgeline.operators.ranking import top_k_ranked
-from ridgeline.recovery.store import TableStore
+from ridgeline.recovery.store import TableStore, rows_frame
 from ridgeline.session import run_dir
 from ridgeline.sources import logs as L
 from ridgeline.sources.files import write_json_lines
@@ -70,6 +71,7 @@ def log_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- landing ------------------------------------------------------------------------
 
 STAGING_TABLE = "stg_logs"
+IDS_SCHEMA = T.StructType([T.StructField("max_id", T.LongType())])
 
 
 def land(lines: DataFrame, first_id: int = 1, bad_files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -111,16 +113,18 @@ def land_into(store: TableStore, lines: DataFrame, table: str = STAGING_TABLE,
 
     The skipped-file list is written first and read back for the anti-join,
     so the bodies are parsed once for the report and once for the records.
-    The load's largest id goes to ``<table>_ids`` in the same commit.
+    The load's largest id is observed while the rows are written and goes to
+    ``<table>_ids`` in the same commit.
     """
     spark = lines.sparkSession
     skipped = L.file_validation(lines).where(F.col("errors") > 0).select("file_path", "errors")
     skipped_part = store.write_part(f"{table}_skipped", skipped)
     first = next_id(store, table)
     landed, _ = land(lines, first, spark.read.schema(skipped.schema).parquet(skipped_part))
-    landed_part = store.write_part(table, landed)
-    top = spark.read.schema(landed.schema).parquet(landed_part).agg(
-        F.coalesce(F.max("id_json"), F.lit(first - 1)).alias("max_id"))
+    seen = Observation("landed_ids")
+    landed_part = store.write_part(table, landed.observe(seen, F.max("id_json").alias("max_id")))
+    largest = seen.get.get("max_id")
+    top = rows_frame(spark, IDS_SCHEMA, [(first - 1 if largest is None else largest,)])
     ids_part = store.write_part(f"{table}_ids", top)
     changes = []
     for name, part, schema in ((table, landed_part, landed.schema), (f"{table}_skipped", skipped_part, skipped.schema),
