@@ -92,3 +92,13 @@ def test_history_finds_newest_and_oldest(spark, tmp_path):
     assert found.query_id == first
     S.restore_before(store, "t", found.query_id)
     assert [tuple(r) for r in store.read("t").collect()] == [(1, "a")]
+
+
+def test_commit_after_a_failed_commit_of_the_same_number(spark, tmp_path):
+    store = _store(spark, tmp_path, [(1, "a")])
+    import os
+    # A crashed commit leaves a folder with only temporary files behind.
+    os.makedirs(os.path.join(store.root, "_change_log", f"{store._next_seq():010d}", "_temporary"))
+    S.insert_rows(store, "t", spark.createDataFrame([(2, "b")], "k long, v string"))
+    reopened = TableStore(spark, store.root)
+    assert sorted(tuple(r) for r in reopened.read("t").collect()) == [(1, "a"), (2, "b")]
