@@ -102,3 +102,15 @@ def test_commit_after_a_failed_commit_of_the_same_number(spark, tmp_path):
     S.insert_rows(store, "t", spark.createDataFrame([(2, "b")], "k long, v string"))
     reopened = TableStore(spark, store.root)
     assert sorted(tuple(r) for r in reopened.read("t").collect()) == [(1, "a"), (2, "b")]
+
+
+def test_change_log_consolidates_and_reopens(spark, tmp_path, monkeypatch):
+    from ridgeline.recovery import store as store_module
+    monkeypatch.setattr(store_module, "CONSOLIDATE_EVERY", 3)
+    store = _store(spark, tmp_path, [(0, "z")])
+    for i in range(1, 8):
+        S.insert_rows(store, "t", spark.createDataFrame([(i, "x")], "k long, v string"))
+    reopened = TableStore(spark, store.root)
+    assert [r["seq"] for r in reopened.statements()] == list(range(1, 9))
+    assert sorted(r[0] for r in reopened.read("t").select("k").collect()) == list(range(8))
+    assert reopened.history().count() == 8
