@@ -14,9 +14,10 @@ from ridgeline.functions.temperature import (kelvin_to_celsius, kelvin_to_fahren
                                              register_sql_functions)
 from ridgeline.functions.temporal import hour_of, period_bounds, within
 from ridgeline.plans.trips import enrich
+from ridgeline.recovery import statements as S
 from ridgeline.recovery.store import TableStore
 from ridgeline.session import run_dir
-from ridgeline.sources.tables import read_lines_table, read_table
+from ridgeline.sources.tables import read_lines_table, read_table, spread_lines
 
 NEW_YORK_CITY_ID = 5128638
 LOCAL_ZONE = "America/New_York"
@@ -50,13 +51,10 @@ def weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_weather(store: TableStore, docs: DataFrame, table: str = "weather") -> str:
     """Append valid documents to ``table`` and invalid ones to ``<table>_rejects`` in one commit."""
-    good = store.write_part(table, weather_loadable(docs))
-    bad = store.write_part(f"{table}_rejects", weather_rejects(docs))
     changes = []
-    for name, part, schema in ((table, good, weather_loadable(docs).schema),
-                               (f"{table}_rejects", bad, weather_rejects(docs).schema)):
-        parts = store.parts_of(name) + [part]
-        changes.append({"table": name, "parts": parts, "schema": schema})
+    for name, rows in ((table, weather_loadable(docs)), (f"{table}_rejects", weather_rejects(docs))):
+        part = store.write_part(name, rows)
+        changes.append({"table": name, "parts": store.parts_of(name) + [part], "schema": rows.schema})
     return store.commit(f"copy into {table} from weather documents", changes)
 
 
@@ -291,15 +289,13 @@ def weather_dev_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     production weather is replaced by the development state and the
     development tables are dropped.
     """
-    from ridgeline.recovery import statements as S
-
     store = TableStore(spark, run_dir(spark, "weather_dev_promote"))
     for name in ["trips", "stations", "programs", "access_rules", "weather_docs"]:
         df = read_table(spark, data_dir, name)
         store.register(f"prod.{name}", f"{data_dir.rstrip('/')}/{name}.parquet", df.schema)
     store.create_or_replace("prod.weather", weather_loadable(read_lines_table(spark, data_dir, "weather_docs").limit(0)))
     S.clone_database(store, "prod", "dev")
-    docs = store.read("dev.weather_docs")
+    docs = spread_lines(store.read("dev.weather_docs"))
     store.create_or_replace("dev.weather", weather_loadable(docs), "copy into dev.weather")
     expected = parse_weather(docs).where(F.col("v").isNotNull()).count()
     loaded = store.read("dev.weather").count()
