@@ -46,3 +46,22 @@ def test_extracts_hold_each_account_and_mask_names(spark, sf01, duck_utc):
 def test_cleanup_matches_sql_and_republishes(spark, sf01, duck_utc):
     got = sharing.null_program_cleanup(spark, sf01).collect()
     assert normalise(got) == normalise(duck_utc.sql(sharing.NULL_PROGRAM_CLEANUP_SQL).fetchall())
+
+
+def test_republish_replaces_every_extract_whole(spark, sf001, tmp_path):
+    from ridgeline.recovery.store import TableStore
+    rules = spark.read.parquet(f"{sf001}/access_rules.parquet")
+    store = TableStore(spark, str(tmp_path / "store"))
+    trips_df = spark.read.parquet(f"{sf001}/trips.parquet")
+    sharing.publish(store, sharing.trips_weather_for(spark, sf001, trips_df), rules)
+    first = store.read(sharing.EXTRACT_TABLE).count()
+    folder = sharing.extract_folder(store, "HBH77812")
+    own = spark.read.parquet(folder)
+    assert own.count() == sharing.secure_trips_weather(spark, sf001, "HBH77812").count()
+    assert "acct" not in own.columns
+    fewer = trips_df.where(F.col("program_id") != 6)
+    sharing.publish(store, sharing.trips_weather_for(spark, sf001, fewer), rules)
+    after = store.read(sharing.EXTRACT_TABLE)
+    assert after.count() < first
+    assert after.where(F.col("program_name") == "Harbor Housing Co-op").count() == 0
+    assert sharing.extract_folder(store, "HBH77812") != folder
