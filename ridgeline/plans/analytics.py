@@ -72,6 +72,8 @@ def station_flow_rank(spark: SparkSession, data_dir: str, tolerance: float = 1e-
     The graph is aggregated once (one row per station pair); each iteration
     joins it with the current scores, which is a few kilobytes per station,
     and the scores are checkpointed every iteration so the plan stays flat.
+    One aggregate per iteration yields both the convergence step and the
+    mass of stations without outgoing trips, the only values the driver sees.
     """
     shared_dir(spark)
     trips = read_table(spark, data_dir, "trips").where(
@@ -91,8 +93,8 @@ def station_flow_rank(spark: SparkSession, data_dir: str, tolerance: float = 1e-
     if n == 0:
         return nodes.select("station_id", F.lit(0.0).alias("score"))
     ranks = nodes.select("station_id", "sink", F.lit(1.0 / n).alias("score")).checkpoint()
+    sink_mass = ranks.where("sink").agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_iterations):
-        sink_mass = ranks.where("sink").agg(F.sum("score")).first()[0] or 0.0
         base = (1 - DAMPING) / n + DAMPING * sink_mass / n
         contrib = (links.join(ranks.select(F.col("station_id").alias("src"), "score"), "src")
                         .groupBy(F.col("dst").alias("station_id"))
@@ -102,7 +104,9 @@ def station_flow_rank(spark: SparkSession, data_dir: str, tolerance: float = 1e-
                     .select("station_id", "sink", "old",
                             (F.lit(base) + DAMPING * F.coalesce("c", F.lit(0.0))).alias("score"))
                     .checkpoint())
-        delta = new.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
+        step = new.agg(F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
+                       F.sum(F.when(F.col("sink"), F.col("score")).otherwise(0.0)).alias("sink_mass")).first()
+        delta, sink_mass = step.delta, step.sink_mass or 0.0
         ranks = new.drop("old")
         if delta < tolerance:
             break
