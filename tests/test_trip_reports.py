@@ -77,3 +77,31 @@ def test_relocations_split_by_day_match_one_window(spark):
     df.write.parquet(f"{d}/trips.parquet")
     got = sorted((r.bikeid, r.from_station_id, r.to_station_id) for r in trips.bike_relocations(spark, d).collect())
     assert got == [(7, 2, 3), (8, 9, 8)]
+
+
+def test_relocations_with_one_bike_holding_a_third_of_rows(spark, tmp_path):
+    import datetime as dt
+    import random
+
+    import duckdb
+    # Made-up trips: bike 1 makes a third of all trips over 40 days; ids repeat, some are NULL.
+    rng = random.Random(5)
+    rows = []
+    start = dt.datetime(2021, 3, 1)
+    for i in range(1800):
+        bike = 1 if i % 3 == 0 else rng.randint(2, 60)
+        t0 = start + dt.timedelta(minutes=rng.randint(0, 40 * 24 * 60))
+        dur = rng.randint(60, 3000)
+        s = rng.choice([None, 1, 2, 3, 4, 5, 6])
+        e = rng.choice([None, 1, 2, 3, 4, 5, 6])
+        rows.append((dur, t0, t0 + dt.timedelta(seconds=dur), s, e, bike, "Subscriber", 1990, 1, 1))
+    rows += rows[:30]
+    schema = ("tripduration long, starttime timestamp_ntz, stoptime timestamp_ntz, start_station_id long, "
+              "end_station_id long, bikeid long, usertype string, birth_year long, gender long, program_id long")
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "trips.parquet"))
+    got = trips.bike_relocations(spark, str(tmp_path)).collect()
+    con = duckdb.connect()
+    con.sql(f"CREATE VIEW trips AS SELECT * FROM '{tmp_path}/trips.parquet'")
+    expected = con.sql(trips.BIKE_RELOCATIONS_SQL).fetchall()
+    assert_same(got, expected)
+    assert sum(1 for r in got if r.bikeid == 1) > 100
