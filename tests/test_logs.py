@@ -114,3 +114,15 @@ def test_external_table_sees_new_files_only_after_refresh(spark, sf001, tmp_path
     table.refresh()
     expected = L.records(lines.where(F.col("file_path").isin(files[0], files[1]))).count()
     assert table.read().count() == expected > before
+
+
+def test_export_writes_at_most_n_gzip_files_holding_every_record(spark, sf01):
+    exported = logs.log_export_gzip(spark, sf01, files=3)
+    files = exported.inputFiles()
+    assert 0 < len(files) <= 3 and all(f.endswith(".txt.gz") or f.endswith(".gz") for f in files)
+    import gzip
+    with gzip.open(files[0].replace("file:", ""), "rt") as f:
+        first = f.readline()
+    assert first.startswith("{") or first.startswith("[") or first == ""
+    landed = logs.log_landing(spark, sf01)
+    assert exported.count() == landed.count()

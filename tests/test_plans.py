@@ -74,3 +74,11 @@ def test_windows_over_facts_are_partitioned(spark, sf01):
     assert "SinglePartition" not in text
     text = optimized_text(trips.top_stations(spark, sf01))
     assert "GlobalLimit 20" in text
+
+
+def test_hourly_summary_is_broadcast_at_run_time(spark, sf01):
+    df = weather.trips_with_weather(spark, sf01)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final
+    assert "SortMergeJoin" not in final and "BroadcastHashJoin" in final
