@@ -109,3 +109,13 @@ def test_listing_files_reads_sizes_without_content(spark):
         f.write("3,4\n")
     got = {os.path.basename(r.path): r.length for r in list_files(spark, root).collect()}
     assert got["a.csv"] == 4 and set(got) == {"a.csv", "b.csv.gz"}
+
+
+def test_json_null_stays_distinct_from_a_missing_key(spark):
+    # Made-up documents: a null value, a missing key, and a null inside the condition list.
+    docs = spark.createDataFrame([('{"time": null, "wind": null}',), ('{"time": 1}',),
+                                  ('{"time": 1, "weather": [null]}',)], "doc string")
+    got = [r[0] for r in weather.weather_loadable(docs).select(F.to_json("v")).collect()]
+    assert got == ['{"time":null,"wind":null}', '{"time":1}', '{"time":1,"weather":[null]}']
+    kinds = weather.weather_loadable(docs).select(J.absent("v", "$.wind").alias("w")).collect()
+    assert [r.w for r in kinds] == [True, True, True]
