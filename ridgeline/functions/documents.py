@@ -48,3 +48,14 @@ def instant_utc(v, path: str = "$.time") -> Column:
 def to_zone(utc_wall_clock, zone: str) -> Column:
     """Move a UTC wall-clock value to the wall clock of ``zone``."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), _col(utc_wall_clock))
+
+
+def count_in_text(v, literal: str) -> Column:
+    """Occurrences of ``literal`` in the JSON text of a document (keys sorted, no spaces).
+
+    Counting a separator such as ``},{`` estimates array sizes from text, but
+    the same characters inside a string value are counted too; prefer
+    ``F.size(array_at(...))`` when the array itself is at hand.
+    """
+    pattern = "".join("\\" + ch if not ch.isalnum() else ch for ch in literal)
+    return F.regexp_count(F.to_json(_col(v)), F.lit(pattern))

@@ -68,3 +68,12 @@ def test_jobs_pin_utc_whatever_the_session_zone(spark, sf01, duck):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same(rows, duck.sql(trip_reports.HOURLY_TRIP_STATS_WIDE_SQL).fetchall())
+
+
+def test_counting_separators_in_text_overcounts_when_values_contain_them(spark):
+    # Made-up job lists: plain queries, and a query text that itself contains the separator.
+    docs = spark.createDataFrame([('{"queries": [{"q": "a"}, {"q": "b"}, {"q": "c"}]}',),
+                                  ('{"queries": [{"q": "x},{y"}, {"q": "z"}]}',)], "doc string")
+    v = J.parse_strict("doc")
+    got = [tuple(r) for r in docs.select(J.count_in_text(v, "},{") + 1, F.size(J.array_at(v, "$.queries"))).collect()]
+    assert got == [(3, 3), (3, 2)]
