@@ -71,7 +71,10 @@ def secure_trips_weather(spark: SparkSession, data_dir: str, acct: str = DEFAULT
     ``trips_enriched``: filtering and masking sit on top of the shared joins.
     """
     rules = account_rules(read_table(spark, data_dir, "access_rules")).where(F.col("acct") == acct)
-    df = apply_policies(trips_weather_for(spark, data_dir), rules)
+    enrich(spark, data_dir, spread_facts(read_table(spark, data_dir, "trips"))).createOrReplaceTempView("trips_enriched")
+    with_weather(spark.table("trips_enriched"),
+                 hourly_summary(weather_rows(spark, data_dir))).createOrReplaceTempView("trips_with_weather")
+    df = apply_policies(spark.table("trips_with_weather"), rules)
     df.createOrReplaceTempView("secure_trips_weather")
     return df
 

@@ -65,3 +65,12 @@ def test_republish_replaces_every_extract_whole(spark, sf001, tmp_path):
     assert after.count() < first
     assert after.where(F.col("program_name") == "Harbor Housing Co-op").count() == 0
     assert sharing.extract_folder(store, "HBH77812") != folder
+
+
+def test_views_stack_and_take_sql_parameters(spark, sf01):
+    secure = sharing.secure_trips_weather(spark, sf01, "HBH77812")
+    via_sql = spark.sql("SELECT count(*) FROM secure_trips_weather WHERE program_name LIKE :pattern",
+                        args={"pattern": "Harbor%"}).first()[0]
+    assert via_sql == secure.where(F.col("program_name").like("Harbor%")).count()
+    enriched = spark.sql("SELECT count(*) FROM trips_enriched").first()[0]
+    assert enriched == spark.sql("SELECT count(*) FROM trips_with_weather").first()[0]
