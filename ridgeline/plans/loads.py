@@ -78,7 +78,7 @@ def load_trip_lines(store: TableStore, lines: DataFrame, prefix: str | None = No
                              F.current_timestamp().alias("loaded_at"))
     history_part = store.write_part(LOAD_HISTORY, history)
     todo.unpersist()
-    reject_schema = parse_lines(lines.limit(0)).select(*REJECT_COLUMNS).schema
+    reject_schema = parse_lines(lines).select(*REJECT_COLUMNS).schema
     changes = [
         {"table": TRIPS_WIDE, "parts": store.parts_of(TRIPS_WIDE) + ([good] if _exists(spark, good) else []),
          "schema": WIDE_SCHEMA},

@@ -15,7 +15,7 @@ from ridgeline.functions.temperature import (kelvin_to_celsius, kelvin_to_fahren
 from ridgeline.functions.temporal import hour_of, period_bounds, within
 from ridgeline.plans.trips import enrich
 from ridgeline.recovery import statements as S
-from ridgeline.recovery.store import TableStore
+from ridgeline.recovery.store import TableStore, rows_frame
 from ridgeline.session import run_dir
 from ridgeline.sources.tables import read_lines_table, read_table, spread_lines
 
@@ -273,7 +273,7 @@ def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
                 .where(F.col("hour").isNotNull()).distinct())
     bounds = hours.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
     if bounds is None or bounds.lo is None:
-        return hours.limit(0)
+        return hours  # no observed hour at all, so no gap either
     n_hours = int((bounds.hi - bounds.lo).total_seconds() // 3600) + 1
     calendar = spark.range(0, n_hours).select(
         F.timestamp_add("HOUR", F.col("id"), F.lit(bounds.lo).cast("timestamp_ntz")).alias("hour"))
@@ -293,7 +293,8 @@ def weather_dev_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in ["trips", "stations", "programs", "access_rules", "weather_docs"]:
         df = read_table(spark, data_dir, name)
         store.register(f"prod.{name}", f"{data_dir.rstrip('/')}/{name}.parquet", df.schema)
-    store.create_or_replace("prod.weather", weather_loadable(read_lines_table(spark, data_dir, "weather_docs").limit(0)))
+    empty = rows_frame(spark, weather_loadable(read_table(spark, data_dir, "weather_docs")).schema, [])
+    store.create_or_replace("prod.weather", empty, "create table prod.weather")
     S.clone_database(store, "prod", "dev")
     docs = spread_lines(store.read("dev.weather_docs"))
     store.create_or_replace("dev.weather", weather_loadable(docs), "copy into dev.weather")
