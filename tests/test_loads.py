@@ -136,3 +136,16 @@ def test_number_and_time_fields_match_model(spark, duration, start):
     assert row.accepted == ok
     if ok:
         assert normalise([tuple(row[c] for c in WIDE_COLUMNS)]) == normalise([values])
+
+
+def test_prefixes_are_literal_and_case_sensitive(spark, sf01, duck):
+    lines = spark.read.parquet(f"{sf01}/trip_lines.parquet")
+    listed = {r.file_path for r in loads.stage_file_listing(spark, sf01, "trips/2019/").collect()}
+    expected = {r[0] for r in duck.sql("SELECT DISTINCT file_path FROM trip_lines "
+                                       "WHERE starts_with(file_path, 'trips/2019/')").fetchall()}
+    assert listed == expected and listed
+    assert loads.stage_file_listing(spark, sf01, "Trips/2019/").count() == 0
+    assert loads.stage_file_listing(spark, sf01, "trips/20_9/").count() == 0
+    import tempfile
+    store = TableStore(spark, tempfile.mkdtemp(prefix="ridgeline-prefix-"))
+    assert loads.load_trip_lines(store, lines, "TRIPS/") is None
