@@ -77,3 +77,12 @@ def test_counting_separators_in_text_overcounts_when_values_contain_them(spark):
     v = J.parse_strict("doc")
     got = [tuple(r) for r in docs.select(J.count_in_text(v, "},{") + 1, F.size(J.array_at(v, "$.queries"))).collect()]
     assert got == [(3, 3), (3, 2)]
+
+
+def test_command_line_runs_a_job_and_writes_parquet(spark, sf001, tmp_path, capsys):
+    from ridgeline.__main__ import main
+    assert main(["--list"]) == 0
+    assert "hourly_trip_stats" in capsys.readouterr().out
+    out = str(tmp_path / "out")
+    assert main(["trips_by_month", sf001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 12
