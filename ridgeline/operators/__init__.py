@@ -1 +1 @@
-"""Reusable DataFrame operators: ranking, pattern joins, set difference, sketches, graph and clustering."""
+"""Reusable DataFrame operators: numbered top-k lists and skew-aware dimension joins."""
