@@ -40,16 +40,6 @@ def stage_file_listing(spark: SparkSession, data_dir: str, prefix: str | None =
     return listed.select("file_path", F.col("file_modified").alias("last_modified"), "size", "lines")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
-        raise
-
-
 def load_trip_lines(store: TableStore, lines: DataFrame, prefix: str | None = None,
                     skip_loaded: bool = True) -> str | None:
     """Load the landings of ``lines`` (under ``prefix``) not yet in the load history.
@@ -69,8 +59,11 @@ def load_trip_lines(store: TableStore, lines: DataFrame, prefix: str | None = No
                              parse_lines(selected).select(*REJECT_COLUMNS, *WIDE_COLUMNS, "accepted"),
                              partition_by=["accepted"])
     good, bad = f"{batch}/accepted=true", f"{batch}/accepted=false"
+    written = store.list_parquet(batch)
+    has_good = any("/accepted=true/" in p for p in written)
+    has_bad = any("/accepted=false/" in p for p in written)
     loaded = (spark.read.parquet(good).groupBy("file_path", "file_modified").agg(F.count(F.lit(1)).alias("rows"))
-              if _exists(spark, good) else None)
+              if has_good else None)
     history = todo.select(*LANDING_KEY)
     history = (history.join(loaded, ["file_path", "file_modified"], "left") if loaded is not None
                else history.withColumn("rows", F.lit(None).cast("bigint")))
@@ -80,9 +73,9 @@ def load_trip_lines(store: TableStore, lines: DataFrame, prefix: str | None = No
     todo.unpersist()
     reject_schema = parse_lines(lines).select(*REJECT_COLUMNS).schema
     changes = [
-        {"table": TRIPS_WIDE, "parts": store.parts_of(TRIPS_WIDE) + ([good] if _exists(spark, good) else []),
+        {"table": TRIPS_WIDE, "parts": store.parts_of(TRIPS_WIDE) + ([good] if has_good else []),
          "schema": WIDE_SCHEMA},
-        {"table": REJECTS, "parts": store.parts_of(REJECTS) + ([bad] if _exists(spark, bad) else []),
+        {"table": REJECTS, "parts": store.parts_of(REJECTS) + ([bad] if has_bad else []),
          "schema": reject_schema},
         {"table": LOAD_HISTORY, "parts": store.parts_of(LOAD_HISTORY) + [history_part],
          "schema": history.schema},
