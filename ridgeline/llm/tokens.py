@@ -79,7 +79,8 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of every text; null counts as empty."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        # Copied, because Arrow's string functions misread the offsets of a slice.
+        texts = pc.fill_null(texts.take(pa.array(range(len(texts)), pa.int64())).cast(pa.large_string()), "")
         whole = pc.match_substring_regex(texts, self.whole_only).to_numpy(zero_copy_only=False)
         spaced = pc.replace_substring_regex(pc.ascii_lower(texts), r"(\pL)([.,])(\s)", r"\1 \2\3")
         lists = pc.utf8_split_whitespace(spaced)
