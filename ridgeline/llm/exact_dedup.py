@@ -41,9 +41,11 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
         "chunk-recipes")
 
     listed = recipes.select("text_sha256", F.explode("chunks").alias("chunk")).select("text_sha256", "chunk.*")
-    shared_names = listed.groupBy("name").agg(F.min("digest").alias("one"), F.max("digest").alias("other")).where(
-        F.col("one") != F.col("other")).select("name")
-    disputed = listed.join(shared_names, "name", "left_semi").select("text_sha256").distinct().withColumn("disputed", F.lit(True))
+    # Both are nearly always empty; as stored tables their size is known, so nothing is shuffled to meet them.
+    shared_names = kept(listed.groupBy("name").agg(F.min("digest").alias("one"), F.max("digest").alias("other")).where(
+        F.col("one") != F.col("other")).select("name"), "shared-chunk-names")
+    disputed = kept(listed.join(shared_names, "name", "left_semi").select("text_sha256").distinct(), "disputed-recipes").withColumn(
+        "disputed", F.lit(True))
     # Where a name stands for two chunks, the documents that hold it list digests instead.
     named = recipes.join(disputed, "text_sha256", "left").select(
         "doc_id", "text_sha256",
