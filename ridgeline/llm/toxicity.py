@@ -8,7 +8,7 @@ ordinary words in that space.
 
 Only texts carry labels.  The machine therefore learns in rounds: the word
 that scores highest stands for its text, and the next machine is fitted on
-those words.  A text is as toxic as its worst word.
+those words.  Words that clean texts hold never stand for a toxic one.  A text is as toxic as its worst word.
 
 The kernel against fixed landmarks is linear in the subsequences, so the
 fitted machine folds into one weight per subsequence, and scoring a text of
@@ -18,6 +18,8 @@ any length is a handful of array look-ups per character.
 from __future__ import annotations
 
 import unicodedata
+import zlib
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -104,6 +106,14 @@ def _separate(x: np.ndarray, y: np.ndarray, cost: float) -> np.ndarray:
     return w
 
 
+def _plain(word: bytes) -> bytes:
+    return word.lower().strip(b".,;:!?()'\"")
+
+
+def _words(text: bytes) -> set[bytes]:
+    return set(map(_plain, text.split())) - {b""}
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """``weights``: one per subsequence; a text scores the logistic of ``slope * margin + offset``."""
@@ -117,6 +127,18 @@ class ToxicityModel:
         return self._worst(texts)[0]
 
     def _worst(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Score of each text's worst word and where the space before it is, in runs of bounded size."""
+        found, run, size = [], [], 0
+        for text in [*texts, None]:
+            if text is None or size > BLOCK:
+                found.append(self._worst_of_run(run))
+                run, size = [], 0
+            if text is not None:
+                run.append(text)
+                size += len(text)
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _worst_of_run(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         best, where = np.full(len(texts), -np.inf), np.full(len(texts), -1)
         joined = np.frombuffer(b"\n".join(texts), np.uint8)
         ends = np.cumsum([len(t) + 1 for t in texts])
@@ -129,15 +151,8 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Toxicity between 0 and 1 of every text, read whole."""
-        out, run, size = [], [], 0
-        for text in texts:
-            run.append((text.as_py() or "").encode("utf-8", "replace"))
-            size += len(run[-1])
-            if size > BLOCK:
-                out.append(self.margins(run))
-                run, size = [], 0
-        out.append(self.margins(run) if run else np.zeros(0))
-        return 1 / (1 + np.exp(-np.clip(self.slope * np.concatenate(out) + self.offset, -30, 30)))
+        margins = self.margins([(text.as_py() or "").encode("utf-8", "replace") for text in texts])
+        return 1 / (1 + np.exp(-np.clip(self.slope * margins + self.offset, -30, 30)))
 
 
 def fit(sample: pd.DataFrame, landmarks: int = 256, rounds: int = 6, cost: float = 1.0) -> ToxicityModel:
@@ -153,18 +168,22 @@ def fit(sample: pd.DataFrame, landmarks: int = 256, rounds: int = 6, cost: float
         return flat
     used, toxic = [t for t, s in zip(texts, spare) if not s], labels[~spare] == 1
 
-    counts = []
-    for side in (toxic, ~toxic):
-        joined = SYMBOL_OF[np.frombuffer(b"\n".join(t for t, s in zip(used, side) if s), np.uint8)]
-        seen = sum(np.bincount(codes, minlength=SYMBOLS ** 3) * decay for codes, decay in _subsequences(joined)) + 1
-        counts.append(seen / seen.sum())
-    model = ToxicityModel(np.log(counts[0] / counts[1]).astype(np.float32), 1.0, 0.0)
+    held = [_words(t) for t in used]
+    harmless = set().union(*(w for w, bad in zip(held, toxic) if not bad))
+    spread = Counter(w for words, bad in zip(held, toxic) if bad for w in words - harmless)
+    # At first a word stands for its text that many toxic texts hold and no clean one does.
+    worst = [max(words - harmless, key=lambda w: (spread[w], w), default=b"") if bad else min(words, key=zlib.crc32, default=b"")
+             for words, bad in zip(held, toxic)]
+    worst = [w if spread[w] > 1 or not bad else b"" for w, bad in zip(worst, toxic)]
     clean: dict[bytes, None] = {}
-    for _ in range(rounds):
-        _, where = model._worst(used)
-        worst = [t[at:].split(maxsplit=1)[0] if at >= 0 and t[at:].split(maxsplit=1) else b"" for t, at in zip(used, np.maximum(where, 0))]
+    for turn in range(rounds):
+        if turn:
+            _, where = model._worst(used)
+            worst = [_plain(next(iter(t[at:].split(maxsplit=1)), b"")) for t, at in zip(used, np.maximum(where, 0))]
         clean |= dict.fromkeys(w for w, bad in zip(worst, toxic) if not bad)
-        insults = [w for w, bad in zip(worst, toxic) if bad and w not in clean]
+        insults = [w for w, bad in zip(worst, toxic) if bad and w and w not in harmless]
+        if not insults:
+            return flat
         words = insults + list(clean)
         y = np.array([1.0] * len(insults) + [-1.0] * len(clean))
         marks = [*dict.fromkeys(insults)][:landmarks // 2] + [*clean][-(landmarks // 2):]
