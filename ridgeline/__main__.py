@@ -16,6 +16,10 @@ from ridgeline.recovery import jobs as recovery_jobs
 from ridgeline.session import get_session
 
 JOBS = {
+    "trip_chain_sessions": trips.trip_chain_sessions,
+    "trips_last_known_weather": weather.trips_last_known_weather,
+    "weather_hourly_gaps_by_city": weather.weather_hourly_gaps_by_city,
+    "log_query_shapes": logs.log_query_shapes,
     "hourly_trip_stats": trips.hourly_trip_stats,
     "hourly_trip_stats_wide": trips.hourly_trip_stats_wide,
     "trips_by_weekday": trips.trips_by_weekday,

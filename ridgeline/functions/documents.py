@@ -16,8 +16,17 @@ def _col(c) -> Column:
 
 
 def parse_strict(text) -> Column:
-    """Parse JSON text; NULL when the text is invalid, has a repeated key or a leading-zero number."""
-    return F.try_parse_json(_col(text))
+    """Parse JSON text; NULL when it is not exactly one valid value in valid UTF-8.
+
+    A repeated key or a leading-zero number makes the text invalid.  The
+    parser ignores what follows the first value, so the text is parsed as an
+    array's element and again as a key's value: whatever could end one of
+    them early is an error in the other.
+    """
+    text = _col(text)
+    alone = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.is_valid_utf8(text) & alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def get(v, path: str, type_: str = "string") -> Column:

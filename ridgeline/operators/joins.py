@@ -1,39 +1,17 @@
-"""Joining a large fact table to a dimension without letting a hot key stall one task."""
+"""Joining a large fact table to a dimension."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ridgeline.sources.tables import DIMENSION_BROADCAST_ROWS, row_count
-
-# Share of fact rows above which a key counts as hot; at most 1 / HOT_SHARE keys can qualify.
-HOT_SHARE = 0.01
-
-
-def hot_keys(fact: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of the fact rows; never more than ``1 / share`` of them."""
-    total = fact.count()
-    counts = fact.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).count()
-    return counts.where(F.col("count") >= share * total).select("_hot_key")
+from ridgeline.sources.tables import DIMENSION_BROADCAST_ROWS, dimension_scan
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",
-                   max_rows: int = DIMENSION_BROADCAST_ROWS, share: float = HOT_SHARE) -> DataFrame:
+                   max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """``fact`` joined to ``dim`` on ``fact_key == dim_key`` (inner or left).
 
-    A dimension within ``max_rows`` is broadcast.  A larger one is joined in
-    two parts: fact rows with a hot key meet a broadcast of just those keys'
-    dimension rows (bounded, since few keys can be hot), and the remaining
-    rows use a shuffle join, where no key holds more than ``share`` of the
-    rows.  The result is the same as one join.
+    A dimension of at most ``max_rows`` is broadcast.  A larger one is
+    shuffled to, and adaptive execution splits the partitions of hot keys.
     """
-    if row_count(dim) <= max_rows:
-        return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], how)
-    hot = F.broadcast(hot_keys(fact, fact_key, share))
-    hot_dim = dim.join(hot, dim[dim_key] == hot["_hot_key"], "left_semi")
-    fact_hot = fact.join(hot, fact[fact_key] == hot["_hot_key"], "left_semi")
-    fact_cold = fact.join(hot, fact[fact_key] == hot["_hot_key"], "left_anti")
-    hot_part = fact_hot.join(F.broadcast(hot_dim), fact_hot[fact_key] == hot_dim[dim_key], how)
-    cold_part = fact_cold.join(dim, fact_cold[fact_key] == dim[dim_key], how)
-    return hot_part.unionByName(cold_part)
+    return fact.join(dimension_scan(dim, max_rows), fact[fact_key] == dim[dim_key], how)

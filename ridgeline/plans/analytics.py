@@ -110,4 +110,6 @@ def station_flow_rank(spark: SparkSession, data_dir: str, tolerance: float = 1e-
         ranks = new.drop("old")
         if delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"scores still change by {delta:g} after {max_iterations} iterations")
     return ranks.select("station_id", "score")

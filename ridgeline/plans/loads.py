@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.recovery.store import TableStore
 from ridgeline.session import run_dir
-from ridgeline.sources.tables import read_lines_table
+from ridgeline.sources.tables import read_lines_table, settled
 from ridgeline.sources.trip_csv import WIDE_COLUMNS, WIDE_SCHEMA, parse_lines
 
 TRIPS_WIDE = "trips_wide"
@@ -50,9 +50,8 @@ def load_trip_lines(store: TableStore, lines: DataFrame, prefix: str | None = No
     todo = landings(lines, prefix)
     if skip_loaded and store.exists(LOAD_HISTORY):
         todo = todo.join(store.read(LOAD_HISTORY).select(*LANDING_KEY), LANDING_KEY, "left_anti")
-    todo = todo.persist()
+    todo = settled(todo, "landings-to-load")
     if todo.isEmpty():
-        todo.unpersist()
         return None
     selected = lines.join(todo.select("file_path", "file_modified"), ["file_path", "file_modified"], "left_semi")
     batch = store.write_part(f"{TRIPS_WIDE}_batches",
@@ -70,7 +69,6 @@ def load_trip_lines(store: TableStore, lines: DataFrame, prefix: str | None = No
     history = history.select(*LANDING_KEY, F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                              F.current_timestamp().alias("loaded_at"))
     history_part = store.write_part(LOAD_HISTORY, history)
-    todo.unpersist()
     reject_schema = parse_lines(lines).select(*REJECT_COLUMNS).schema
     changes = [
         {"table": TRIPS_WIDE, "parts": store.parts_of(TRIPS_WIDE) + ([good] if has_good else []),

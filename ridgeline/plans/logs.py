@@ -9,7 +9,7 @@ fact table is built without any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,7 @@ from ridgeline.recovery.store import TableStore, rows_frame
 from ridgeline.session import run_dir
 from ridgeline.sources import logs as L
 from ridgeline.sources.files import write_json_lines
-from ridgeline.sources.tables import read_lines_table
+from ridgeline.sources.tables import read_lines_table, settled
 
 BATCH_SUMMARY = "qp-batch-summary"
 
@@ -81,14 +81,14 @@ def land(lines: DataFrame, first_id: int = 1, bad_files: DataFrame | None = None
     the records are generated from the scan, before any shuffle, so a retried
     task reproduces the same ids.  They are distinct and positive but not
     dense.  Files with errors (``bad_files``, by default derived from the
-    report) are removed by an anti-join, which adaptive execution broadcasts
-    while the list is small.
+    report) are stored first, so the anti-join that removes them broadcasts a
+    short list and leaves the records in place.
     """
     report = L.file_validation(lines)
     recs = L.records(lines).select(
         "file_path", (F.monotonically_increasing_id() + F.lit(first_id)).alias("id_json"),
         F.col("rec").alias("log_json"))
-    bad = report.where(F.col("errors") > 0).select("file_path") if bad_files is None else bad_files
+    bad = settled(report.where(F.col("errors") > 0).select("file_path"), "bad-log-files") if bad_files is None else bad_files
     landed = recs.join(bad.select("file_path"), "file_path", "left_anti").select(
         "id_json", "log_json", F.current_timestamp().alias("dts_json"))
     return landed, report
@@ -314,3 +314,28 @@ def log_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the ``*.json`` log files through an external table refreshed now."""
     table = ExternalLogTable(spark, lambda: _lines(spark, data_dir), run_dir(spark, "log_external_table"))
     return table.read()
+
+
+def query_shape(text: Column) -> Column:
+    """The query text with each number, and each list of numbers, as one ``?``."""
+    return F.regexp_replace(F.regexp_replace(text, "[0-9]+", "?"), r"\?(?:,\?)+", "?")
+
+
+def log_query_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queries, cache misses, jobs and job time per query shape; queries that differ only in numbers share one.
+
+    A job's queries are counted inside its record, so only one row per job and
+    shape is aggregated and no job's time counts twice.
+    """
+    landed, _ = land(_lines(spark, data_dir))
+    rec = F.col("log_json")
+    jobs = landed.where(J.get(rec, "$.k") == BATCH_SUMMARY).select(F.explode(J.array_at(rec, "$.v.jobs")).alias("job"))
+    asked = F.transform(J.array_at("job", "$.queries"), lambda q: F.struct(
+        query_shape(J.get(q, "$['query-compiled']")).alias("shape"), (J.get(q, "$['cache-hit']") == "miss").alias("missed")))
+    jobs = jobs.select(F.coalesce(J.get("job", "$.elapsed", "double"), F.lit(0.0)).alias("elapsed"),
+                       F.filter(asked, lambda q: q["shape"].isNotNull()).alias("asked"))
+    per_job = jobs.select("elapsed", "asked", F.explode(F.array_distinct(F.col("asked.shape"))).alias("shape")).select(
+        "shape", "elapsed", F.filter("asked", lambda q: q["shape"] == F.col("shape")).alias("same"))
+    return per_job.groupBy("shape").agg(
+        F.sum(F.size("same")).cast("bigint").alias("queries"), F.sum(F.size(F.filter("same", lambda q: q["missed"]))).cast("bigint").alias("misses"),
+        F.count(F.lit(1)).alias("jobs"), F.sum("elapsed").alias("job_time"))

@@ -3,8 +3,8 @@
 An account sees the trips-with-weather rows whose program name matches one
 of its rules' LIKE patterns; every account but the publisher sees station
 names only as MD5 pseudonyms.  The rules table is tiny, so pattern matching
-is a broadcast nested-loop join that streams the fact side without a
-shuffle.  A Spark view is not a security boundary, so partners receive
+compares each program name with each rule once; trips then meet the result on
+the program name, without a shuffle.  A Spark view is not a security boundary, so partners receive
 written extracts, one folder per account.
 """
 
@@ -12,14 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridgeline.functions.masking import redact
 from ridgeline.plans.trips import enrich
 from ridgeline.plans.weather import HOURLY_WEATHER_SUMMARY_SQL, hourly_summary, weather_rows, with_weather
 from ridgeline.recovery import statements as S
-from ridgeline.recovery.store import TableStore
+from ridgeline.recovery.store import TableStore, rows_frame
 from ridgeline.session import run_dir
-from ridgeline.sources.tables import read_table, small_dimension, spread_facts
+from ridgeline.sources.tables import read_table, small_dimension
 
 PUBLISHER_RULE_NAME = "Publisher Account"
 DEFAULT_ACCOUNT = "HBH77812"
@@ -44,13 +45,20 @@ def account_rules(rules: DataFrame) -> DataFrame:
                           F.col("pub_account").isNotNull().alias("is_publisher"))
 
 
-def apply_policies(trips_weather: DataFrame, rules: DataFrame) -> DataFrame:
+def matching_rules(names: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row of ``names`` with each rule whose pattern its program name matches; only ``%`` and ``_`` are special."""
+    pattern = F.replace(F.col("filter"), F.lit("\\"), F.lit("\\\\"))
+    return names.join(small_dimension(rules), F.like(F.col("program_name"), pattern), "inner")
+
+
+def apply_policies(trips_weather: DataFrame, rules: DataFrame, programs: DataFrame) -> DataFrame:
     """Pair each row with each rule it passes; mask station names for non-publishers.
 
     A NULL program name or filter matches nothing, so an account without a
     matching rule sees no rows, and overlapping rules repeat a row.
     """
-    paired = trips_weather.join(small_dimension(rules), F.expr("program_name LIKE filter"), "inner")
+    allowed = matching_rules(programs.select("program_name").distinct(), rules)
+    paired = trips_weather.join(small_dimension(allowed), "program_name")
 
     def shown(col: str) -> F.Column:
         return F.when(F.col("is_publisher"), F.col(col)).otherwise(redact(col)).alias(col)
@@ -60,7 +68,7 @@ def apply_policies(trips_weather: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def trips_weather_for(spark: SparkSession, data_dir: str, trips: DataFrame | None = None) -> DataFrame:
-    trips = spread_facts(read_table(spark, data_dir, "trips") if trips is None else trips)
+    trips = read_table(spark, data_dir, "trips") if trips is None else trips
     return with_weather(enrich(spark, data_dir, trips), hourly_summary(weather_rows(spark, data_dir)))
 
 
@@ -71,10 +79,10 @@ def secure_trips_weather(spark: SparkSession, data_dir: str, acct: str = DEFAULT
     ``trips_enriched``: filtering and masking sit on top of the shared joins.
     """
     rules = account_rules(read_table(spark, data_dir, "access_rules")).where(F.col("acct") == acct)
-    enrich(spark, data_dir, spread_facts(read_table(spark, data_dir, "trips"))).createOrReplaceTempView("trips_enriched")
+    enrich(spark, data_dir, read_table(spark, data_dir, "trips")).createOrReplaceTempView("trips_enriched")
     with_weather(spark.table("trips_enriched"),
                  hourly_summary(weather_rows(spark, data_dir))).createOrReplaceTempView("trips_with_weather")
-    df = apply_policies(spark.table("trips_with_weather"), rules)
+    df = apply_policies(spark.table("trips_with_weather"), rules, read_table(spark, data_dir, "programs"))
     df.createOrReplaceTempView("secure_trips_weather")
     return df
 
@@ -90,21 +98,27 @@ def consumer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     per_program = (enrich(spark, data_dir, trips).groupBy("program_name")
                    .agg(F.count(F.lit(1)).alias("n")))
     rules = account_rules(read_table(spark, data_dir, "access_rules"))
-    paired = per_program.join(small_dimension(rules), F.expr("program_name LIKE filter"), "inner")
+    paired = matching_rules(per_program, rules)
     return (paired.groupBy("program_name", "acct").agg(F.sum("n").alias("num_trips"))
                   .orderBy(F.col("num_trips").desc()))
 
 
-def publish(store: TableStore, trips_weather: DataFrame, rules: DataFrame) -> str:
+def publish(store: TableStore, trips_weather: DataFrame, rules: DataFrame, programs: DataFrame) -> str:
     """Write every account's extract into one new state, a folder per account.
 
     The whole publication is one commit, so readers switch from the old
     extracts to the new ones at once and no extract mixes two states.  Rows
     are written from the tasks that produced them, with no repartition by
     account: the publisher sees everything and would otherwise be one task.
+    An account that may see nothing gets a folder with an empty extract.
     """
-    extracts = apply_policies(trips_weather, account_rules(rules))
-    return store.create_or_replace(EXTRACT_TABLE, extracts, "publish partner extracts", partition_by=["acct"])
+    usable = account_rules(rules)
+    extracts = apply_policies(trips_weather, usable, programs)
+    part = store.write_part(EXTRACT_TABLE, extracts, partition_by=["acct"])
+    nothing = rows_frame(store.spark, T.StructType([f for f in extracts.schema if f.name != "acct"]), [])
+    for account in usable.select("acct").distinct().collect():
+        nothing.write.mode("append").parquet(f"{part}/acct={account.acct}")
+    return store.commit("publish partner extracts", [{"table": EXTRACT_TABLE, "parts": [part], "schema": extracts.schema}])
 
 
 def extract_folder(store: TableStore, acct: str) -> str:
@@ -115,7 +129,8 @@ def extract_folder(store: TableStore, acct: str) -> str:
 def publish_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each account's filtered and masked extract and read all of them back."""
     store = TableStore(spark, run_dir(spark, "publish_extracts"))
-    publish(store, trips_weather_for(spark, data_dir), read_table(spark, data_dir, "access_rules"))
+    publish(store, trips_weather_for(spark, data_dir), read_table(spark, data_dir, "access_rules"),
+            read_table(spark, data_dir, "programs"))
     return store.read(EXTRACT_TABLE).select(*SECURE_COLUMNS)
 
 
@@ -141,7 +156,7 @@ def null_program_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     store = adopt_trips(spark, data_dir, "null_program_cleanup")
     cleanup_null_programs(store, read_table(spark, data_dir, "programs"))
     publish(store, trips_weather_for(spark, data_dir, store.read("trips")),
-            read_table(spark, data_dir, "access_rules"))
+            read_table(spark, data_dir, "access_rules"), read_table(spark, data_dir, "programs"))
     return store.read("trips")
 
 

@@ -38,8 +38,8 @@ def with_stations(spark: SparkSession, data_dir: str, trips: DataFrame, how: str
                   max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
     """Attach start and end station attributes by id (``inner`` or ``left``).
 
-    Stations are broadcast when small; otherwise the join splits off the hot
-    stations so that a station holding a large share of trips is not one task.
+    Stations are broadcast when small; otherwise adaptive execution splits the
+    partitions of stations that hold a large share of trips.
     """
     st = read_table(spark, data_dir, "stations")
     s, e = (_station_role(st, role) for role in ("start", "end"))
@@ -364,3 +364,45 @@ FROM (
                                             end_station_id NULLS LAST, tripduration NULLS LAST))
 WHERE prev_end IS NOT NULL AND start_station_id IS NOT NULL AND prev_end <> start_station_id
 """
+
+
+def trip_chain_sessions(spark: SparkSession, data_dir: str, gap: str = "30 minutes", follow: str = "rider_id") -> DataFrame:
+    """Consecutive trips of a rider (or bike) with at most ``gap`` between them, as one session each.
+
+    One account may hold a large share of all trips, so trips are put in order
+    within an account's days; only one row per account and day carries the
+    latest end and the number of sessions from day to day.
+    """
+    ends = F.greatest("starttime", F.coalesce("stoptime", "starttime"))
+    trips = read_table(spark, data_dir, "rider_trips").where(F.col(follow).isNotNull()).select(
+        follow, "ride_id", "starttime", ends.alias("ends"), "start_station_id", "end_station_id", F.to_date("starttime").alias("day"))
+    place = [follow, "day"]
+    in_day = Window.partitionBy(*place).orderBy("starttime", "ride_id")
+    days_before = Window.partitionBy(follow).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+
+    last_end = trips.groupBy(*place).agg(F.max("ends").alias("day_ends")).select(*place, F.max("day_ends").over(days_before).alias("ended_before"))
+    latest = F.greatest("ended_before", F.max("ends").over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
+    opened = trips.join(last_end, place).withColumn("latest", latest).withColumn(
+        "opens", F.when(F.col("starttime") <= F.col("latest") + F.expr(f"interval {gap}"), 0).otherwise(1))
+    counts = opened.groupBy(*place).agg(F.sum("opens").alias("opened")).select(
+        *place, F.coalesce(F.sum("opened").over(days_before), F.lit(0)).alias("sessions_before"))
+    numbered = opened.join(counts, place).withColumn("session_no", F.col("sessions_before") + F.sum("opens").over(in_day))
+    order = F.struct("starttime", "ride_id")
+    sessions = numbered.groupBy(follow, "session_no").agg(
+        F.min("starttime").alias("started"), F.max("ends").alias("ended"), F.count(F.lit(1)).alias("num_trips"),
+        F.min_by("start_station_id", order).alias("from_station_id"), F.max_by("end_station_id", order).alias("to_station_id"))
+    return sessions.withColumn("round_trip", F.col("from_station_id") == F.col("to_station_id"))
+
+
+TRIP_CHAIN_SESSIONS_SQL = """
+WITH e AS (SELECT *, greatest(starttime, coalesce(stoptime, starttime)) AS ends FROM rider_trips WHERE rider_id IS NOT NULL),
+     l AS (SELECT *, max(ends) OVER (PARTITION BY rider_id ORDER BY starttime, ride_id
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM e),
+     n AS (SELECT *, sum(CASE WHEN starttime <= latest + INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+                       OVER (PARTITION BY rider_id ORDER BY starttime, ride_id) AS session_no FROM l)
+SELECT rider_id, CAST(session_no AS BIGINT) AS session_no, min(starttime) AS started, max(ends) AS ended, count(*) AS num_trips,
+       first(start_station_id ORDER BY starttime, ride_id) AS from_station_id,
+       last(end_station_id ORDER BY starttime, ride_id) AS to_station_id,
+       first(start_station_id ORDER BY starttime, ride_id) = last(end_station_id ORDER BY starttime, ride_id) AS round_trip
+FROM n GROUP BY 1, 2
+"""

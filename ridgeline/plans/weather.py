@@ -6,7 +6,7 @@ them.  New York (city id 5128638) is the city the trip reports join to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions import documents as J
@@ -17,7 +17,7 @@ from ridgeline.plans.trips import enrich
 from ridgeline.recovery import statements as S
 from ridgeline.recovery.store import TableStore, rows_frame
 from ridgeline.session import run_dir
-from ridgeline.sources.tables import read_lines_table, read_table, spread_lines
+from ridgeline.sources.tables import TABLES, read_lines_table, read_table, settled
 
 NEW_YORK_CITY_ID = 5128638
 LOCAL_ZONE = "America/New_York"
@@ -191,13 +191,12 @@ TRIP_WEATHER_COLUMNS = ["starttime", "stoptime", "tripduration", "start_station_
 def with_weather(enriched: DataFrame, summary: DataFrame) -> DataFrame:
     """Enriched trips, times truncated to the hour, left-joined to the hourly summary.
 
-    The summary has one row per hour of history, so adaptive execution
-    broadcasts it once its size is known; beyond the threshold it stays a
-    shuffle join.
+    The summary has one row per hour of history, under 9,000 a year however
+    many documents there are, so it is broadcast and trips are not shuffled.
     """
     trips = (enriched.withColumn("starttime", hour_of("starttime"))
                      .withColumn("stoptime", hour_of("stoptime")))
-    joined = trips.join(summary, trips.starttime == summary.observation_time, "left")
+    joined = trips.join(F.broadcast(summary), trips.starttime == summary.observation_time, "left")
     return joined.select(*TRIP_WEATHER_COLUMNS)
 
 
@@ -290,13 +289,13 @@ def weather_dev_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     development tables are dropped.
     """
     store = TableStore(spark, run_dir(spark, "weather_dev_promote"))
-    for name in ["trips", "stations", "programs", "access_rules", "weather_docs"]:
+    for name in TABLES:
         df = read_table(spark, data_dir, name)
         store.register(f"prod.{name}", f"{data_dir.rstrip('/')}/{name}.parquet", df.schema)
     empty = rows_frame(spark, weather_loadable(read_table(spark, data_dir, "weather_docs")).schema, [])
     store.create_or_replace("prod.weather", empty, "create table prod.weather")
     S.clone_database(store, "prod", "dev")
-    docs = spread_lines(store.read("dev.weather_docs"))
+    docs = store.read("dev.weather_docs")
     store.create_or_replace("dev.weather", weather_loadable(docs), "copy into dev.weather")
     expected = parse_weather(docs).where(F.col("v").isNotNull()).count()
     loaded = store.read("dev.weather").count()
@@ -307,6 +306,39 @@ def weather_dev_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("prod.weather")
 
 
+def weather_hourly_gaps_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UTC hours without an observation for each city, over the period that all cities together cover."""
+    obs = parse_weather(read_lines_table(spark, data_dir, "weather_docs").select("doc")).where(F.col("v").isNotNull())
+    seen = settled(obs.select(J.get("v", "$.city.id", "bigint").alias("city_id"), hour_of(J.instant_utc("v")).alias("hour")).where(
+        F.col("city_id").isNotNull() & F.col("hour").isNotNull()).distinct(), "observed-hours")
+    period = seen.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).first()
+    hours = F.sequence(F.lit(period.first).cast("timestamp_ntz"), F.lit(period.last).cast("timestamp_ntz"), F.expr("interval 1 hour"))
+    return seen.select("city_id").distinct().select("city_id", F.explode(hours).alias("hour")).join(seen, ["city_id", "hour"], "left_anti")
+
+
+def trips_last_known_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip with the latest New York weather observed by its start, however old.
+
+    Observations are gathered per hour, and each hour also carries the last
+    one before it, so a trip finds its weather by an equality on the hour.
+    That table has under 9,000 rows a year and is broadcast.
+    """
+    trips = read_table(spark, data_dir, "trips").select("bikeid", "starttime", "start_station_id", "tripduration")
+    v = F.col("v")
+    rows = weather_rows(spark, data_dir).where((J.get(v, "$.city.id", "bigint") == NEW_YORK_CITY_ID) & F.col("t").isNotNull())
+    times = rows.groupBy("t").agg(F.avg(kelvin_to_celsius(J.get(v, "$.main.temp", "double"))).alias("temp_c"),
+                                  F.avg(J.get(v, "$.wind.speed", "double")).alias("wind_speed"))
+    observed = times.groupBy(hour_of("t").alias("hour")).agg(F.sort_array(F.collect_list(F.struct("t", "temp_c", "wind_speed"))).alias("seen"))
+    hours = trips.select(hour_of("starttime").alias("hour")).distinct().join(observed, "hour", "full")
+    before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("hour", "seen", F.last(F.element_at("seen", -1), ignorenulls=True).over(before).alias("carried"))
+    joined = trips.withColumn("hour", hour_of("starttime")).join(F.broadcast(hours), "hour", "left")
+    by_then = F.filter("seen", lambda o: o["t"] <= F.col("starttime"))
+    known = joined.withColumn("known", F.coalesce(F.get(by_then, F.size(by_then) - 1), F.col("carried")))
+    return known.select("bikeid", "starttime", "start_station_id", "tripduration", F.col("known.t").alias("observed_at"),
+                        F.col("known.temp_c").alias("temp_c"), F.col("known.wind_speed").alias("wind_speed"))
+
+
 # Reference SQL (DuckDB).  Valid documents with their UTC and Eastern times.
 WEATHER_ROWS_SQL = """
 SELECT file_path, line_number, doc,
@@ -422,3 +454,19 @@ WITH h AS (SELECT DISTINCT date_trunc('hour', utc_time) AS hour FROM ({WEATHER_R
 SELECT g.hour FROM (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM h) g
 WHERE g.hour NOT IN (SELECT hour FROM h)
 """
+
+WEATHER_HOURLY_GAPS_BY_CITY_SQL = f"""
+WITH seen AS (SELECT DISTINCT TRY_CAST(json_extract_string(doc, '$.city.id') AS BIGINT) AS city_id, date_trunc('hour', utc_time) AS hour
+              FROM ({WEATHER_ROWS_SQL}) WHERE utc_time IS NOT NULL AND json_extract_string(doc, '$.city.id') IS NOT NULL),
+     hours AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM seen)
+SELECT c.city_id, h.hour FROM (SELECT DISTINCT city_id FROM seen) c, hours h
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.city_id = c.city_id AND s.hour = h.hour)
+"""
+
+TRIPS_LAST_KNOWN_WEATHER_SQL = f"""
+WITH o AS (SELECT t, avg(TRY_CAST(json_extract_string(doc, '$.main.temp') AS DOUBLE) - 273.15) AS temp_c,
+                  avg(TRY_CAST(json_extract_string(doc, '$.wind.speed') AS DOUBLE)) AS wind_speed
+           FROM ({WEATHER_ROWS_SQL}) WHERE t IS NOT NULL AND TRY_CAST(json_extract_string(doc, '$.city.id') AS BIGINT) = 5128638 GROUP BY t)
+SELECT bikeid, starttime, start_station_id, tripduration, o.t AS observed_at, temp_c, wind_speed
+FROM trips ASOF LEFT JOIN o ON trips.starttime >= o.t
+"""

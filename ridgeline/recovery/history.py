@@ -10,12 +10,12 @@ def find_statement(history: DataFrame, scope_column: str, scope_value: str, n: i
                    newest: bool = True) -> DataFrame:
     """Zero or one statement: among the scope's ``n`` latest, the newest or oldest matching ``pattern``.
 
-    ``pattern`` is a case-sensitive LIKE pattern.  The scope filter reaches the
+    ``pattern`` is a case-sensitive LIKE pattern in which only ``%`` and ``_`` are special.  The scope filter reaches the
     scan and the latest ``n`` come from a bounded top-n, not a full sort.
     """
     recent = (history.where(F.col(scope_column) == scope_value)
                      .orderBy(F.col("start_time").desc(), F.col("query_id").desc()).limit(n))
-    matches = recent.where(F.col("query_text").like(pattern))
+    matches = recent.where(F.col("query_text").like(pattern.replace("\\", "\\\\")))
     order = F.col("start_time").desc() if newest else F.col("start_time").asc()
     return matches.orderBy(order, F.col("query_id").asc()).limit(1).select("query_id", "start_time", "query_text")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.session import use_utc
+from ridgeline.session import run_dir, use_utc
 
 TRIPS_COLUMNS = ["tripduration", "starttime", "stoptime", "start_station_id",
                  "end_station_id", "bikeid", "usertype", "birth_year", "gender",
@@ -14,6 +14,13 @@ TRIPS_COLUMNS = ["tripduration", "starttime", "stoptime", "start_station_id",
 # Largest row count a dimension may have and still be shipped to every task.
 DIMENSION_BROADCAST_ROWS = 2_000_000
 
+# Session setting that deals raw lines to a number of tasks before they are parsed; unset by default.
+LINES_PARTITIONS = "spark.ridgeline.lines.partitions"
+
+# Every table of the warehouse folder.
+TABLES = ["trips", "stations", "programs", "access_rules", "trip_lines", "weather_docs", "log_lines", "statement_history",
+          "rider_trips"]
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -66,45 +73,28 @@ def dimension(spark: SparkSession, data_dir: str, name: str,
     return dimension_scan(read_table(spark, data_dir, name), max_rows)
 
 
-def _under_split(df: DataFrame) -> int:
-    """Cores to spread over when the scan has fewer splits than cores, else 0.
-
-    Sessions without access to partition counts (Spark Connect) are left as
-    they are.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        return cores if df.rdd.getNumPartitions() < cores else 0
-    except Exception:
-        return 0
-
-
-def spread_facts(df: DataFrame) -> DataFrame:
-    """Spread an under-split fact table over the cores before heavy per-row work.
+def read_lines_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw text lines (trip files, weather documents, log lines).
 
-    Like ``spread_lines`` this is a no-op when the scan already has at least
-    one split per core, which is always the case at scale.  Rows are hashed on
-    all their columns, which places them deterministically without the sort a
-    round-robin split needs.
+    Parsing is CPU-bound and takes one task per scan split.  Where few large
+    row groups leave cores idle, set ``spark.ridgeline.lines.partitions``: the
+    lines are then dealt to that many tasks, sorted within each so that ids
+    derived from row position are the same when a task is run again.
     """
-    cores = _under_split(df)
-    return df.repartition(cores, *df.columns) if cores else df
+    lines = read_table(spark, data_dir, name)
+    tasks = spark.conf.get(LINES_PARTITIONS, None)
+    if not tasks:
+        return lines
+    place = ["file_path", "line_number"]
+    return lines.repartition(int(tasks), *place).sortWithinPartitions(*place)
 
 
-def spread_lines(df: DataFrame, key: str = "file_path", order: tuple[str, ...] = ("file_path", "line_number")) -> DataFrame:
-    """Spread raw lines over the cores when the scan yields fewer splits than cores.
+def settled(df: DataFrame, job: str) -> DataFrame:
+    """Store a derived list and read it back.
 
-    Parsing text is CPU-bound, so a small input held in one Parquet row group
-    would otherwise be parsed by a single task.  Large inputs already arrive
-    in many splits and are returned unchanged, so this never adds a shuffle
-    at scale.  Rows are hash-partitioned by file (a file's lines stay
-    together) and sorted within each partition, so any id derived from row
-    position is the same when a task is retried.
+    Joins then know its true size: a small list is broadcast and the large
+    side stays where it is.
     """
-    cores = _under_split(df)
-    return df.repartition(cores, key).sortWithinPartitions(*order) if cores else df
-
-
-def read_lines_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw text lines (trip files, weather documents, log lines), spread for parsing."""
-    return spread_lines(read_table(spark, data_dir, name))
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -38,9 +38,10 @@ WIDE_SCHEMA = T.StructType([
 ])
 WIDE_COLUMNS = WIDE_SCHEMA.fieldNames()
 
-# A position is outside quotes when an even number of quotes follows it.
-_OUTSIDE_QUOTES = r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_ESCAPED_COMMA = "\u0001"
+# Quoted text up to its closing quote or the end of the line; possessive, so that long text needs no stack.
+_QUOTED = r'"(?:[^"]++|"")*+(?:"|\z)'
+_FIELD = r'\G,((?:[^",\\]++|' + _QUOTED + r'|\\,|\\)*+)'
+_PIECE = _QUOTED + r'|\\,|[^"\\]++|\\'
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # The two landed time layouts, as Spark datetime patterns (fraction of up to six digits).
 ISO_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -49,14 +50,18 @@ US_PATTERN = "M/d/yyyy HH:mm:ss"
 
 def split_fields(line: Column) -> Column:
     """The raw field texts of a line, with quoting removed and empty fields as NULL."""
-    protected = F.regexp_replace(line, r"\\," + _OUTSIDE_QUOTES, _ESCAPED_COMMA)
-    parts = F.split(protected, "," + _OUTSIDE_QUOTES, -1)
+    def plain(piece: Column) -> Column:
+        inner = F.regexp_extract(piece, r'^"((?:[^"]++|"")*+)', 1)
+        return (F.when(piece.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
+                 .when(piece == "\\,", ",").otherwise(piece))
 
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, r'"((?:[^"]|"")*)"', "$1")
-        text = F.replace(F.replace(inner, F.lit('""'), F.lit('"')), F.lit(_ESCAPED_COMMA), F.lit(","))
-        return F.when(text == "", None).otherwise(text)
-    return F.transform(parts, unquote)
+        pieces = F.transform(F.regexp_extract_all(field, F.lit(_PIECE), 0), plain)
+        text = (F.when(~field.rlike(r'["\\]'), field)
+                 .when(field.rlike(r'^"[^"]*"\z'), F.substring(field, F.lit(2), F.length(field) - 2))
+                 .otherwise(F.array_join(pieces, "")))
+        return F.when(text != "", text)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), unquote)
 
 
 def _strip(text: Column) -> Column:

@@ -20,13 +20,13 @@ LOG_LINE_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()),
 WINDOW_TABLE = "log_activity_5min"
 
 
-def log_line_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1) -> DataFrame:
+def log_line_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
     """Arriving Parquet files of log lines; each file holds whole log files."""
     return (spark.readStream.schema(LOG_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
                  .parquet(inbox))
 
 
-def ingest_logs(spark: SparkSession, inbox: str, root: str, checkpoint: str, files_per_batch: int = 1):
+def ingest_logs(spark: SparkSession, inbox: str, root: str, checkpoint: str, files_per_batch: int = 1000):
     """Land every arriving record into the staging table, skipping files with errors."""
     def write(store: TableStore, batch: DataFrame, label: str) -> None:
         P.land_into(store, batch, query_text=label)
@@ -64,7 +64,7 @@ def upsert_counts(store: TableStore, table: str, updated: DataFrame, keys: list[
         updated.unpersist()
 
 
-def activity_windows(spark: SparkSession, inbox: str, root: str, checkpoint: str, files_per_batch: int = 1,
+def activity_windows(spark: SparkSession, inbox: str, root: str, checkpoint: str, files_per_batch: int = 1000,
                      watermark: str | None = None):
     """Keep per-site five-minute record counts current as log files arrive.
 

@@ -27,7 +27,7 @@ def hourly_totals(lines: DataFrame) -> DataFrame:
         F.count("tripduration").alias("duration_n"))
 
 
-def trips_hourly_stream(spark: SparkSession, inbox: str, root: str, checkpoint: str, files_per_batch: int = 1):
+def trips_hourly_stream(spark: SparkSession, inbox: str, root: str, checkpoint: str, files_per_batch: int = 1000):
     """Keep the stored hourly table current as trip files arrive.
 
     The running totals live in the stream's state, one row per hour of

@@ -15,7 +15,7 @@ DOC_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()),
 WEATHER_TABLE = "weather"
 
 
-def ingest_weather(spark: SparkSession, inbox: str, root: str, checkpoint: str, files_per_batch: int = 1):
+def ingest_weather(spark: SparkSession, inbox: str, root: str, checkpoint: str, files_per_batch: int = 1000):
     """Store each distinct document text once, across all batches and restarts.
 
     Duplicates are dropped by the stream's own deduplication state, keyed by

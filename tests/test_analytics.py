@@ -73,7 +73,8 @@ def test_station_clusters_cover_every_station(spark, sf01):
     got = zones.collect()
     assert ids <= {r.station_id for r in got}
     assert len({r.zone for r in got if r.zone is not None}) == 8
-    assert sum(r.departures for r in got) == sum(r.arrivals for r in got)
+    trips = spark.read.parquet(f"{sf01}/trips.parquet").agg(F.count("start_station_id"), F.count("end_station_id")).first()
+    assert (sum(r.departures for r in got), sum(r.arrivals for r in got)) == tuple(trips)
 
 
 def test_demand_model_beats_the_mean_on_held_out_hours(spark, sf01):
@@ -90,4 +91,7 @@ def test_duration_model_scores_every_trip_and_flags_bad_ones(spark, sf01, trips)
     assert scored.count() == len(trips)
     bad = scored.where(F.col("tripduration").isNull() | (F.col("tripduration") <= 0))
     assert bad.where(~F.col("implausible")).count() == 0
+    backwards = spark.read.parquet(f"{sf01}/trips.parquet").where("stoptime < starttime").select("bikeid", "starttime").distinct()
+    assert backwards.count() > 0
+    assert scored.where(~F.col("implausible")).join(backwards, ["bikeid", "starttime"]).count() == 0
     assert scored.where("implausible").count() < 0.05 * len(trips)

@@ -86,3 +86,13 @@ def test_command_line_runs_a_job_and_writes_parquet(spark, sf001, tmp_path, caps
     out = str(tmp_path / "out")
     assert main(["trips_by_month", sf001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 12
+
+
+def test_strict_parsing_rejects_text_around_the_value(spark):
+    """Deliberately broken JSON texts, made up for the test."""
+    good = ['{"a":1}', ' {"a":[1,{"b":"]}"}]} ', "[1,2]", "3", '"x"', "[]"]
+    bad = ['{"a":1} xyz', '{"a":1}}', '{"a":1}{"b":2}', '{"a":1}]', "1,2", '1,"b":2', "1] 2", "", " ", '{"a":1,"a":2}', "01", '{"a":']
+    rows = spark.createDataFrame([(t,) for t in good + bad], "doc string").select("doc", J.parse_strict("doc").isNotNull().alias("ok")).collect()
+    assert [r.doc for r in rows if r.ok] == good
+    broken = spark.sql("SELECT CAST(X'7B2261223A22FF227D' AS STRING) AS doc")
+    assert broken.select(J.parse_strict("doc")).first()[0] is None

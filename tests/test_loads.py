@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from ridgeline.plans import loads
 from ridgeline.recovery.store import TableStore
-from ridgeline.sources.trip_csv import WIDE_COLUMNS, parse_lines
+from ridgeline.sources.trip_csv import WIDE_COLUMNS, parse_lines, split_fields
 from tests import csv_model as model
 from tests.conftest import assert_same, normalise
 
@@ -149,3 +151,13 @@ def test_prefixes_are_literal_and_case_sensitive(spark, sf01, duck):
     import tempfile
     store = TableStore(spark, tempfile.mkdtemp(prefix="ridgeline-prefix-"))
     assert loads.load_trip_lines(store, lines, "TRIPS/") is None
+
+
+def test_fields_split_like_the_model(spark):
+    """Lines with unclosed, doubled and very many quotes, made up for the test."""
+    rng = random.Random(8)
+    lines = ['a,"b', '"a""', '"a"",b', 'x"y,z"w,v', '""",', "\\,a\\b,", '"\\,",c', "", ",", "\u0001,b", '"",""""', '"' + '""' * 100_000 + '",end', "a,b\n"]
+    lines += ["".join(rng.choice('ab",\\ ') for _ in range(rng.randint(1, 14))) for _ in range(500)]
+    rows = spark.createDataFrame([(line,) for line in lines], "line string").select("line", split_fields(F.col("line")).alias("f")).collect()
+    for row in rows:
+        assert row.f == model.split(row.line), row.line[:80]
