@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from ridgeline.llm.text import explode_shingles, kept
-from ridgeline.sources.tables import read_table
+from ridgeline.llm.text import explode_shingles
+from ridgeline.sources.tables import read_table, settled
 
 MIN_CONTAINMENT = 0.8
 #: Hashes (24 bytes each) that are sent to every task; a larger index is shuffled to instead.
@@ -39,14 +39,14 @@ def contained_items(docs: DataFrame, items: DataFrame, key: str = "doc_id",
     and are never found; neither are items without an id or text.  Repeated
     rows count once.
     """
-    shingles = kept(explode_shingles(items.where(F.col("item_id").isNotNull()), "text", "item_id").distinct(), "item-shingles")
+    shingles = settled(explode_shingles(items.where(F.col("item_id").isNotNull()), "text", "item_id").distinct(), "item-shingles")
     sizes = shingles.groupBy("item_id").agg(F.count("*").alias("item_shingles"))
     ranked = shingles.withColumn("rank", F.row_number().over(Window.partitionBy("item_id").orderBy("shingle"))).join(sizes, "item_id")
     largest = F.pow(F.lit(2), F.floor(F.log2("item_shingles")) + 1) - 1  # of the item's size partition
-    sketches = kept(ranked.where(F.col("rank") <= F.floor(largest * (1 - min_containment)) + 1).select("item_id", "shingle"), "item-sketches")
+    sketches = settled(ranked.where(F.col("rank") <= F.floor(largest * (1 - min_containment)) + 1).select("item_id", "shingle"), "item-sketches")
 
     found = explode_shingles(docs, "text", key)
-    candidates = kept(found.join(_at_hand(sketches), "shingle").select(key, "item_id").distinct(), "candidate-items")
+    candidates = settled(found.join(_at_hand(sketches), "shingle").select(key, "item_id").distinct(), "candidate-items")
     suspects = candidates.select(F.col(key).alias("suspect")).distinct()
     suspects = docs.join(suspects, docs[key].eqNullSafe(suspects["suspect"]), "left_semi")
     held = explode_shingles(suspects, "text", key).join(_at_hand(shingles), "shingle").distinct().groupBy(key, "item_id").agg(

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm.text import kept
-from ridgeline.sources.tables import read_table
+from ridgeline.sources.tables import read_table, settled
 
 #: 256 to 4,096 characters up to the end of a line or sentence; 4,096 where there is none.
 CHUNK = r"(?s).{255,4095}?(?:\n|[.!?] )|.{1,4096}"
@@ -34,7 +33,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     any id.  Other columns are ignored.
     """
     chunks = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(CHUNK), 0)
-    recipes = kept(docs.select(
+    recipes = settled(docs.select(
         F.col("doc_id"), text_digest(F.col("text")).alias("text_sha256"), chunks.alias("chunk")).select(
         "doc_id", "text_sha256",
         F.transform("chunk", lambda c: F.struct(F.xxhash64(c).alias("name"), F.unhex(F.sha2(c, 256)).alias("digest"))).alias("chunks")),
@@ -42,9 +41,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
     listed = recipes.select("text_sha256", F.explode("chunks").alias("chunk")).select("text_sha256", "chunk.*")
     # Both are nearly always empty; as stored tables their size is known, so nothing is shuffled to meet them.
-    shared_names = kept(listed.groupBy("name").agg(F.min("digest").alias("one"), F.max("digest").alias("other")).where(
+    shared_names = settled(listed.groupBy("name").agg(F.min("digest").alias("one"), F.max("digest").alias("other")).where(
         F.col("one") != F.col("other")).select("name"), "shared-chunk-names")
-    disputed = kept(listed.join(shared_names, "name", "left_semi").select("text_sha256").distinct(), "disputed-recipes").withColumn(
+    disputed = settled(listed.join(shared_names, "name", "left_semi").select("text_sha256").distinct(), "disputed-recipes").withColumn(
         "disputed", F.lit(True))
     # Where a name stands for two chunks, the documents that hold it list digests instead.
     named = recipes.join(disputed, "text_sha256", "left").select(

@@ -1,12 +1,10 @@
-"""Words and word shingles of texts as column expressions, and tables kept between the steps of a job."""
+"""Words and word shingles of texts as column expressions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.session import run_dir
-
 SHINGLE_WORDS = 5
 
 
@@ -22,9 +20,3 @@ def explode_shingles(df: DataFrame, text: str, *keys: str) -> DataFrame:
     return listed.select(*keys, "word", F.explode(starts).alias("at")).select(
         *keys, F.xxhash64(*(F.col("word")[F.col("at") + i] for i in range(SHINGLE_WORDS))).alias("shingle"))
 
-
-def kept(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a new folder that all executors share and read it back, which cuts its lineage."""
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

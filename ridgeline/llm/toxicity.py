@@ -168,13 +168,18 @@ def fit(sample: pd.DataFrame, landmarks: int = 256, rounds: int = 6, cost: float
         return flat
     used, toxic = [t for t, s in zip(texts, spare) if not s], labels[~spare] == 1
 
-    held = [_words(t) for t in used]
-    harmless = set().union(*(w for w, bad in zip(held, toxic) if not bad))
-    spread = Counter(w for words, bad in zip(held, toxic) if bad for w in words - harmless)
-    # At first a word stands for its text that many toxic texts hold and no clean one does.
-    worst = [max(words - harmless, key=lambda w: (spread[w], w), default=b"") if bad else min(words, key=zlib.crc32, default=b"")
-             for words, bad in zip(held, toxic)]
-    worst = [w if spread[w] > 1 or not bad else b"" for w, bad in zip(worst, toxic)]
+    harmless: set[bytes] = set()
+    worst = [b""] * len(used)
+    for i in np.flatnonzero(~toxic):
+        words = _words(used[i])
+        harmless |= words
+        worst[i] = min(words, key=zlib.crc32, default=b"")
+    suspects = {i: _words(used[i]) - harmless for i in np.flatnonzero(toxic)}
+    texts_with = Counter(word for words in suspects.values() for word in words)
+    # At first the word that most toxic texts and no clean one holds stands for its text.
+    for i, words in suspects.items():
+        word = max(words, key=lambda w: (texts_with[w], w), default=b"")
+        worst[i] = word if texts_with[word] > 1 else b""
     clean: dict[bytes, None] = {}
     for turn in range(rounds):
         if turn:
