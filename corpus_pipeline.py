@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm import decontamination, exact_dedup, near_dedup, packing, toxicity
-from ridgeline.llm.text import kept
-from ridgeline.sources.tables import read_table
+from ridgeline.sources.tables import read_table, settled
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,5 +52,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``data_dir``."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = kept(stage(spark, docs, data_dir), f"pipeline-{name}")
+        docs = settled(stage(spark, docs, data_dir), f"pipeline-{name}")
     return docs
