@@ -47,12 +47,6 @@ def insert_rows(store: TableStore, table: str, df: DataFrame, query_text: str |
                         query_text or f"insert into {table}")
 
 
-def truncate_table(store: TableStore, table: str, query_text: str | None = None) -> str:
-    """Empty the table; earlier states stay readable."""
-    return store.commit(query_text or f"truncate table {table}",
-                        [_change(table, [], store.schema_of(table))])
-
-
 def drop_table(store: TableStore, table: str, query_text: str | None = None) -> str:
     """Drop the table; reads fail until it is undropped."""
     store.read(table)
@@ -103,11 +97,6 @@ def clone_table(store: TableStore, source: str, target: str, before_query_id: st
                         [_change(target, list(state["parts"] or []), store.schema_of_snapshot(state))])
 
 
-def deep_copy_table(store: TableStore, source: str, target: str, query_text: str | None = None) -> str:
-    """Copy the current rows of ``source`` into new parts for ``target`` (a distributed read and write)."""
-    return store.create_or_replace(target, store.read(source), query_text or f"create table {target} as copy of {source}")
-
-
 def swap_tables(store: TableStore, a: str, b: str, query_text: str | None = None) -> str:
     """``ALTER TABLE a SWAP WITH b`` as one statement."""
     ra, rb = (store.snapshot_row(store.current_snapshot(t)) for t in (a, b))

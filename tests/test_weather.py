@@ -13,7 +13,7 @@ from ridgeline.functions import documents as J
 from ridgeline.plans import weather
 from ridgeline.recovery.store import TableStore
 from ridgeline.sources.files import read_lines
-from tests.conftest import assert_same
+from tests.conftest import TABLES, assert_same
 
 SQL_CHECKED = ["weather_observations", "conditions_by_city", "hourly_weather_summary",
                "trips_by_conditions", "trips_with_weather", "ridership_by_temperature_band",
@@ -57,8 +57,7 @@ def test_dev_promote_equals_direct_load(spark, sf001):
     root = promoted.inputFiles()[0].split("/data/")[0].replace("file:", "")
     store = TableStore(spark, root)
     assert not any(t.startswith("dev.") for t in store.tables())
-    assert sorted(store.tables()) == sorted(f"prod.{t}" for t in
-                                            ["trips", "stations", "programs", "access_rules", "weather_docs", "weather"])
+    assert sorted(store.tables()) == sorted(f"prod.{t}" for t in [*TABLES, "weather"])
     assert store.read("prod.trips").count() == spark.read.parquet(f"{sf001}/trips.parquet").count()
 
 
