@@ -4,6 +4,11 @@
 
 ``--out`` writes the result as Parquet (a new folder); otherwise the first
 ``--show`` rows are printed.  ``python -m ridgeline --list`` names the jobs.
+
+    python -m ridgeline FILE_JOB FILES_DIR --store STORE_DIR
+
+loads the files of a landing folder that the store has not loaded before, and
+reports over everything the store holds.
 """
 
 from __future__ import annotations
@@ -11,7 +16,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from ridgeline.plans import analytics, loads, logs, models, quality, sharing, trips, weather
+from ridgeline.plans import analytics, availability, file_store, loads, logs, models, quality, sharing, trips, weather
 from ridgeline.recovery import jobs as recovery_jobs
 from ridgeline.session import get_session
 
@@ -20,6 +25,8 @@ JOBS = {
     "trips_last_known_weather": weather.trips_last_known_weather,
     "weather_hourly_gaps_by_city": weather.weather_hourly_gaps_by_city,
     "log_query_shapes": logs.log_query_shapes,
+    "station_hourly_availability": availability.station_hourly_availability,
+    "trips_star_load": loads.trips_star_load,
     "hourly_trip_stats": trips.hourly_trip_stats,
     "hourly_trip_stats_wide": trips.hourly_trip_stats_wide,
     "trips_by_weekday": trips.trips_by_weekday,
@@ -87,24 +94,33 @@ JOBS = {
     "trip_duration_model": models.trip_duration_model,
 }
 
+# Jobs over landed files and a store that lasts between runs.
+FILE_JOBS = {
+    "load_rides_and_weather": file_store.load_rides_and_weather,
+    "load_log_sessions": file_store.load_log_sessions,
+}
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m ridgeline", description="Run one ridgeline job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
-    parser.add_argument("data_dir", nargs="?", help="folder with one <table>.parquet per table")
+    parser.add_argument("data_dir", nargs="?", help="folder with one <table>.parquet per table, or the landing folder")
+    parser.add_argument("--store", help="folder of the lasting store, for jobs that load files")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master, for example local[8]")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
-        for name, job in JOBS.items():
+        for name, job in (JOBS | FILE_JOBS).items():
             print(f"{name:32s} {(job.__doc__ or '').strip().splitlines()[0]}")
         return 0
-    if args.job not in JOBS or not args.data_dir:
+    if args.job not in JOBS | FILE_JOBS or not args.data_dir:
         parser.error("give a job from --list and a data folder")
+    if (args.job in FILE_JOBS) != bool(args.store):
+        parser.error("--store belongs to the jobs that load files, and they need it")
     spark = get_session(args.master)
-    result = JOBS[args.job](spark, args.data_dir)
+    result = FILE_JOBS[args.job](spark, args.data_dir, args.store) if args.store else JOBS[args.job](spark, args.data_dir)
     if args.out:
         result.write.parquet(args.out)
     else:

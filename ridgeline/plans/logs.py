@@ -9,6 +9,8 @@ fact table is built without any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,7 @@ from pyspark.sql import types as T
 from ridgeline.functions import documents as J
 from ridgeline.functions.temporal import hour_of, whole_seconds_between
 from ridgeline.operators.ranking import top_k_ranked
-from ridgeline.recovery.store import TableStore, rows_frame
+from ridgeline.recovery.store import Change, TableStore, rows_frame
 from ridgeline.session import run_dir
 from ridgeline.sources import logs as L
 from ridgeline.sources.files import write_json_lines
@@ -108,9 +110,11 @@ def next_id(store: TableStore, table: str = STAGING_TABLE) -> int:
 
 
 def land_into(store: TableStore, lines: DataFrame, table: str = STAGING_TABLE,
-              query_text: str | None = None) -> str:
+              query_text: str | None = None, also: Callable[[DataFrame], list[Change]] | None = None) -> str:
     """Append one load to the staging table and its skipped files to ``<table>_skipped``, in one commit.
 
+    ``also`` makes further changes from the landed rows, which join that commit.
+
     The skipped-file list is written first and read back for the anti-join,
     so the bodies are parsed once for the report and once for the records.
     The load's largest id is observed while the rows are written and goes to
@@ -129,8 +133,9 @@ def land_into(store: TableStore, lines: DataFrame, table: str = STAGING_TABLE,
     changes = []
     for name, part, schema in ((table, landed_part, landed.schema), (f"{table}_skipped", skipped_part, skipped.schema),
                                (f"{table}_ids", ids_part, top.schema)):
-        schema = store.schema_of(name) if store.exists(name) else schema
-        changes.append({"table": name, "parts": store.parts_of(name) + [part], "schema": schema})
+        changes.append(store.adding(name, [part], schema))
+    if also:
+        changes += also(store.read_parts([landed_part], landed.schema))
     return store.commit(query_text or f"copy into {table} from log files on_error = skip_file", changes)
 
 

@@ -18,7 +18,7 @@ from ridgeline.functions.masking import redact
 from ridgeline.plans.trips import enrich
 from ridgeline.plans.weather import HOURLY_WEATHER_SUMMARY_SQL, hourly_summary, weather_rows, with_weather
 from ridgeline.recovery import statements as S
-from ridgeline.recovery.store import TableStore, rows_frame
+from ridgeline.recovery.store import Change, TableStore, rows_frame
 from ridgeline.session import run_dir
 from ridgeline.sources.tables import read_table, small_dimension
 
@@ -118,7 +118,7 @@ def publish(store: TableStore, trips_weather: DataFrame, rules: DataFrame, progr
     nothing = rows_frame(store.spark, T.StructType([f for f in extracts.schema if f.name != "acct"]), [])
     for account in usable.select("acct").distinct().collect():
         nothing.write.mode("append").parquet(f"{part}/acct={account.acct}")
-    return store.commit("publish partner extracts", [{"table": EXTRACT_TABLE, "parts": [part], "schema": extracts.schema}])
+    return store.commit("publish partner extracts", [Change(EXTRACT_TABLE, extracts.schema, [part])])
 
 
 def extract_folder(store: TableStore, acct: str) -> str:
@@ -137,11 +137,10 @@ def publish_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEANUP_STATEMENT = "delete from trips where program_id in (select program_id from programs where program_name is null)"
 
 
-def adopt_trips(spark: SparkSession, data_dir: str, job: str) -> TableStore:
-    """A new store whose ``trips`` table is the given trips data, adopted without a copy."""
+def store_trips(spark: SparkSession, data_dir: str, job: str) -> TableStore:
+    """A new store whose ``trips`` table starts as the given trips, so that state outlives the files they came from."""
     store = TableStore(spark, run_dir(spark, job))
-    trips = read_table(spark, data_dir, "trips")
-    store.register("trips", f"{data_dir.rstrip('/')}/trips.parquet", trips.schema)
+    store.create_or_replace("trips", read_table(spark, data_dir, "trips"), "create table trips")
     return store
 
 
@@ -153,7 +152,7 @@ def cleanup_null_programs(store: TableStore, programs: DataFrame) -> str:
 
 def null_program_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete trips of unnamed programs, log it, republish the extracts, and return trips."""
-    store = adopt_trips(spark, data_dir, "null_program_cleanup")
+    store = store_trips(spark, data_dir, "null_program_cleanup")
     cleanup_null_programs(store, read_table(spark, data_dir, "programs"))
     publish(store, trips_weather_for(spark, data_dir, store.read("trips")),
             read_table(spark, data_dir, "access_rules"), read_table(spark, data_dir, "programs"))

@@ -6,6 +6,8 @@ them.  New York (city id 5128638) is the city the trip reports join to.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from ridgeline.functions.temperature import (kelvin_to_celsius, kelvin_to_fahren
 from ridgeline.functions.temporal import hour_of, period_bounds, within
 from ridgeline.plans.trips import enrich
 from ridgeline.recovery import statements as S
-from ridgeline.recovery.store import TableStore, rows_frame
+from ridgeline.recovery.store import Change, TableStore, rows_frame
 from ridgeline.session import run_dir
 from ridgeline.sources.tables import TABLES, read_lines_table, read_table, settled
 
@@ -49,13 +51,13 @@ def weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_loadable(read_lines_table(spark, data_dir, "weather_docs"))
 
 
-def load_weather(store: TableStore, docs: DataFrame, table: str = "weather") -> str:
-    """Append valid documents to ``table`` and invalid ones to ``<table>_rejects`` in one commit."""
+def load_weather(store: TableStore, docs: DataFrame, table: str = "weather", also: Sequence[Change] = (),
+                 query_text: str | None = None) -> str:
+    """Append valid documents to ``table`` and invalid ones to ``<table>_rejects`` in one commit with ``also``."""
     changes = []
     for name, rows in ((table, weather_loadable(docs)), (f"{table}_rejects", weather_rejects(docs))):
-        part = store.write_part(name, rows)
-        changes.append({"table": name, "parts": store.parts_of(name) + [part], "schema": rows.schema})
-    return store.commit(f"copy into {table} from weather documents", changes)
+        changes.append(store.adding(name, [store.write_part(name, rows)], rows.schema))
+    return store.commit(query_text or f"copy into {table} from weather documents", [*changes, *also])
 
 
 def weather_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,7 +284,7 @@ def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_dev_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load weather in a development copy of the data set, check it, then promote it.
 
-    Production tables are adopted into a store without copying; the
+    Production tables are stored first; the
     development area gets clones (shared immutable parts), the weather load
     runs there and is checked against the count of valid documents, then
     production weather is replaced by the development state and the
@@ -290,8 +292,7 @@ def weather_dev_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = TableStore(spark, run_dir(spark, "weather_dev_promote"))
     for name in TABLES:
-        df = read_table(spark, data_dir, name)
-        store.register(f"prod.{name}", f"{data_dir.rstrip('/')}/{name}.parquet", df.schema)
+        store.create_or_replace(f"prod.{name}", read_table(spark, data_dir, name))
     empty = rows_frame(spark, weather_loadable(read_table(spark, data_dir, "weather_docs")).schema, [])
     store.create_or_replace("prod.weather", empty, "create table prod.weather")
     S.clone_database(store, "prod", "dev")

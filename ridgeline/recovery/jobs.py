@@ -1,6 +1,6 @@
 """Recovery jobs over a stored trips table: compare, clone, restore and undrop.
 
-Each job adopts the given trips data as the first state of a new store,
+Each job stores the given trips as the first state of a new store,
 runs the changes through logged statements, then recovers.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.plans.sharing import adopt_trips, cleanup_null_programs
+from ridgeline.plans.sharing import store_trips, cleanup_null_programs
 from ridgeline.recovery import statements as S
 from ridgeline.recovery.history import change_counts, find_statement
 from ridgeline.recovery.store import TableDroppedError
@@ -30,7 +30,7 @@ def table_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned_store(spark: SparkSession, data_dir: str, job: str):
-    store = adopt_trips(spark, data_dir, job)
+    store = store_trips(spark, data_dir, job)
     delete_id = cleanup_null_programs(store, read_table(spark, data_dir, "programs"))
     return store, delete_id
 
@@ -72,7 +72,7 @@ def restore_before_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_dropped_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop trips, confirm reads fail while it is dropped, undrop it and read it back."""
-    store = adopt_trips(spark, data_dir, "recover_dropped_table")
+    store = store_trips(spark, data_dir, "recover_dropped_table")
     S.drop_table(store, "trips")
     try:
         store.read("trips")

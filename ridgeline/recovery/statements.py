@@ -7,20 +7,18 @@ rows; clones, swaps, restores and undrops only reference existing parts.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.recovery.store import TableStore
-
-
-def _change(table: str, parts, schema) -> dict:
-    return {"table": table, "parts": parts, "schema": schema}
+from ridgeline.recovery.store import Change, TableStore
 
 
 def replace_rows(store: TableStore, table: str, df: DataFrame, query_text: str) -> str:
     """Write ``df`` as the new full state of ``table``."""
     part = store.write_part(table, df)
-    return store.commit(query_text, [_change(table, [part], store.schema_of(table))])
+    return store.commit(query_text, [Change(table, store.schema_of(table), [part])])
 
 
 def update_column(store: TableStore, table: str, column: str, value: Column,
@@ -50,7 +48,7 @@ def insert_rows(store: TableStore, table: str, df: DataFrame, query_text: str |
 def drop_table(store: TableStore, table: str, query_text: str | None = None) -> str:
     """Drop the table; reads fail until it is undropped."""
     store.read(table)
-    return store.commit(query_text or f"drop table {table}", [_change(table, None, None)])
+    return store.commit(query_text or f"drop table {table}", [Change(table)])
 
 
 def undrop_table(store: TableStore, table: str, query_text: str | None = None) -> str:
@@ -61,9 +59,7 @@ def undrop_table(store: TableStore, table: str, query_text: str | None = None) -
             last = row
     if last is None or last["snapshot_after"] is not None:
         raise LookupError(f"table {table} is not dropped")
-    state = store.snapshot_row(last["snapshot_before"])
-    return store.commit(query_text or f"undrop table {table}",
-                        [_change(table, list(state["parts"] or []), store.schema_of_snapshot(state))])
+    return store.commit(query_text or f"undrop table {table}", [store.taking(table, last["snapshot_before"])])
 
 
 def snapshot_before(store: TableStore, table: str, query_id: str) -> str:
@@ -92,17 +88,13 @@ def clone_table(store: TableStore, source: str, target: str, before_query_id: st
         raise ValueError(f"table {target} exists")
     snap = (snapshot_before(store, source, before_query_id) if before_query_id
             else store.current_snapshot(source))
-    state = store.snapshot_row(snap)
-    return store.commit(query_text or f"create table {target} clone {source}",
-                        [_change(target, list(state["parts"] or []), store.schema_of_snapshot(state))])
+    return store.commit(query_text or f"create table {target} clone {source}", [store.taking(target, snap)])
 
 
 def swap_tables(store: TableStore, a: str, b: str, query_text: str | None = None) -> str:
     """``ALTER TABLE a SWAP WITH b`` as one statement."""
-    ra, rb = (store.snapshot_row(store.current_snapshot(t)) for t in (a, b))
     return store.commit(query_text or f"alter table {a} swap with {b}", [
-        _change(a, list(rb["parts"] or []), store.schema_of_snapshot(rb)),
-        _change(b, list(ra["parts"] or []), store.schema_of_snapshot(ra))])
+        store.taking(a, store.current_snapshot(b)), store.taking(b, store.current_snapshot(a))])
 
 
 def restore_before(store: TableStore, table: str, query_id: str, query_text: str | None = None) -> str:
@@ -110,9 +102,8 @@ def restore_before(store: TableStore, table: str, query_id: str, query_text: str
 
     The earlier state becomes the newest state; changes after it are lost.
     """
-    state = store.snapshot_row(snapshot_before(store, table, query_id))
     return store.commit(query_text or f"create or replace table {table} as select * from {table} before",
-                        [_change(table, list(state["parts"] or []), store.schema_of_snapshot(state))])
+                        [store.taking(table, snapshot_before(store, table, query_id))])
 
 
 def set_minus(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -131,6 +122,22 @@ def set_minus(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.subtract(right)
 
 
+def changed_rows(store: TableStore, earlier: str, later: str) -> DataFrame:
+    """Distinct rows that two states hold a different number of times.
+
+    ``change`` is ``insert`` where the later state holds more copies and
+    ``delete`` where it holds fewer; ``copies`` is the difference.  NULL equals
+    NULL.  Parts that both states share cancel out and are not read.
+    """
+    parts = [Counter(store.parts_of_snapshot(s)) for s in (earlier, later)]
+    schema = store.schema_of_snapshot(later)
+    gone, new = (store.read_parts(list((a - b).elements()), schema) for a, b in (parts, parts[::-1]))
+    both = gone.select("*", F.lit(-1).alias("copies")).unionByName(new.select("*", F.lit(1).alias("copies")))
+    net = both.groupBy(*schema.fieldNames()).agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)
+    return net.select(*schema.fieldNames(), F.when(F.col("copies") > 0, "insert").otherwise("delete").alias("change"),
+                      F.abs("copies").alias("copies"))
+
+
 def recover_deleted(store: TableStore, table: str, delete_query_id: str, query_text: str | None = None) -> str:
     """Re-insert rows a delete removed, keeping rows inserted since.
 
@@ -145,16 +152,12 @@ def recover_deleted(store: TableStore, table: str, delete_query_id: str, query_t
 def clone_database(store: TableStore, source: str, target: str) -> str:
     """Clone every table of namespace ``source`` into namespace ``target`` in one statement."""
     prefix = f"{source}."
-    changes = []
-    for t in store.tables():
-        if t.startswith(prefix):
-            state = store.snapshot_row(store.current_snapshot(t))
-            changes.append(_change(f"{target}.{t[len(prefix):]}", list(state["parts"] or []),
-                                   store.schema_of_snapshot(state)))
+    changes = [store.taking(f"{target}.{t[len(prefix):]}", store.current_snapshot(t))
+               for t in store.tables() if t.startswith(prefix)]
     return store.commit(f"create database {target} clone {source}", changes)
 
 
 def drop_database(store: TableStore, name: str) -> str:
     """Drop every table of namespace ``name`` in one statement."""
-    changes = [_change(t, None, None) for t in store.tables() if t.startswith(f"{name}.")]
+    changes = [Change(t) for t in store.tables() if t.startswith(f"{name}.")]
     return store.commit(f"drop database {name}", changes)

@@ -1,4 +1,4 @@
-"""Raw landed files: JSON-lines documents and stage listings.
+"""Raw landed files: lines with their place, JSON-lines output and stage listings.
 
 Spark picks the codec from the file extension, so plain and gzip files are
 read alike.  Gzip files are not splittable and are read by one task each.
@@ -6,23 +6,18 @@ read alike.  Gzip files are not splittable and are read by one task each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str, text_col: str = "doc") -> DataFrame:
-    """Every line of the files under ``path`` with its file path and 1-based line number.
+def _under(root: str) -> Column:
+    """The file's path below ``root``, so that it stays the same when the landing folder moves."""
+    path, start = F.col("_metadata.file_path"), root.rstrip("/") + "/"
+    return F.substr(path, F.locate(start, path) + F.lit(len(start)))
 
-    Line numbers follow the order lines are read within each file; the
-    numbering window is partitioned by file, so each file is numbered by one
-    task but different files in parallel.
-    """
-    raw = (spark.read.option("recursiveFileLookup", "true").text(path)
-                .select(F.col("_metadata.file_path").alias("file_path"),
-                        F.monotonically_increasing_id().alias("_pos"),
-                        F.col("value").alias(text_col)))
-    w = Window.partitionBy("file_path").orderBy("_pos")
-    return raw.withColumn("line_number", F.row_number().over(w).cast("bigint")).drop("_pos")
+
+def _modified() -> Column:
+    return F.col("_metadata.file_modification_time").cast("timestamp_ntz")
 
 
 def write_json_lines(df: DataFrame, path: str, files: int, column: str) -> None:
@@ -31,31 +26,27 @@ def write_json_lines(df: DataFrame, path: str, files: int, column: str) -> None:
        .write.option("compression", "gzip").text(path))
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every file under ``path`` as a row: path, size in bytes and modification time.
+def list_landings(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    """Every file in ``folder`` of ``root`` as a landing: ``path``, and its key ``file_path``, ``size`` and ``file_modified``.
 
     The binary-file source only opens a file when its content is selected,
     so listing reads no data.
     """
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-                 .select("path", "length", F.col("modificationTime").alias("modification_time")))
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root.rstrip('/')}/{folder}")
+                 .select("path", _under(root).alias("file_path"), F.col("length").alias("size"), _modified().alias("file_modified")))
 
 
-def read_landed_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+def read_landed_lines(spark: SparkSession, paths: str | list[str], root: str) -> DataFrame:
     """Landed text files as (file_path, file_modified, line_number, line) rows.
 
-    Plain and gzip files are read alike.  ``file_path`` is made relative to
-    ``root`` when given (so a path like ``trips/2019/...`` stays stable when
-    the landing folder moves) and ``file_modified`` is the file's
-    modification time as wall-clock UTC.
+    ``file_path`` is relative to ``root`` and ``file_modified`` is the file's
+    modification time as wall-clock UTC.  Only line feeds end a line; a
+    carriage return before one is dropped.  Each file's lines are numbered by
+    one task, different files in parallel.
     """
-    lines = read_lines(spark, path, "line")
-    meta = (spark.read.option("recursiveFileLookup", "true").text(path)
-                 .select(F.col("_metadata.file_path").alias("file_path"),
-                         F.col("_metadata.file_modification_time").alias("modified")).distinct())
-    out = lines.join(meta, "file_path")
-    if root:
-        prefix = root.rstrip("/") + "/"
-        out = out.withColumn("file_path", F.regexp_replace("file_path", "^.*?" + prefix.replace(".", "\\."), ""))
-    return out.select("file_path", F.col("modified").cast("timestamp_ntz").alias("file_modified"),
-                      "line_number", "line")
+    raw = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
+                .select(_under(root).alias("file_path"), _modified().alias("file_modified"),
+                        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
+                        F.rtrim("value", F.lit("\r")).alias("line")))
+    number = F.row_number().over(Window.partitionBy("file_path").orderBy("place"))
+    return raw.select("file_path", "file_modified", number.cast("bigint").alias("line_number"), "line")

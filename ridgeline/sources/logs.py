@@ -12,6 +12,24 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions import documents as J
 from ridgeline.functions.temporal import time_of_day
+from ridgeline.sources.tables import settled
+
+
+def file_bodies(lines: DataFrame) -> DataFrame:
+    """Bodies (file_path, line_number, ``body``) of landed files, given their lines.
+
+    Every line is a body, except where all lines of a file together are one
+    JSON array: that is a single body.  Only files with a line that opens an
+    array are put together to find out.
+    """
+    opening = settled(lines.where(F.ltrim("line").startswith("[")).select("file_path").distinct(), "array-files")
+    place = F.struct("line_number", F.col("line").alias("body"))
+    whole = (lines.join(opening, "file_path", "left_semi").groupBy("file_path")
+                  .agg(F.sort_array(F.collect_list(place)).alias("lines"))
+                  .withColumn("text", F.array_join(F.col("lines.body"), "\n")))
+    one = F.array(F.struct(F.lit(1).cast("bigint").alias("line_number"), F.col("text").alias("body")))
+    arrays = whole.select("file_path", F.inline(F.when(J.parse_strict("text").isNotNull(), one).otherwise(F.col("lines"))))
+    return lines.join(opening, "file_path", "left_anti").select("file_path", place.alias("at")).select("file_path", "at.*").unionByName(arrays)
 
 
 def parse_bodies(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ not, is NULL.  Strings keep their spaces; numbers and times ignore
 surrounding white space.  Times are ``YYYY-MM-DD HH:MM:SS[.fraction]`` or
 ``M/D/YYYY HH:MM:SS`` wall-clock values.  Missing trailing fields are NULL
 and extra fields are dropped.  A line whose non-NULL field does not convert
-is rejected, with the names of the failing columns as the reason.
+is rejected, with the names of the failing columns as the reason; so is a
+line that is not valid UTF-8.
 
 Everything is regular expressions, datetime patterns and casts, so parsing
 runs on the JVM with no Python worker.
@@ -107,6 +108,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     failures = [F.when(raw[f.name].isNotNull() & F.col(f.name).isNull(), F.lit(f.name))
                 for f in WIDE_SCHEMA.fields if not isinstance(f.dataType, T.StringType)]
     reason = F.concat_ws(",", *failures)
-    return (typed.withColumn("reason", F.when(reason != "", F.concat(F.lit("does not convert: "), reason)))
+    return (typed.withColumn("reason", F.when(~F.is_valid_utf8(line_col), "not valid UTF-8")
+                             .when(reason != "", F.concat(F.lit("does not convert: "), reason)))
                  .withColumn("accepted", F.col("reason").isNull())
                  .drop("_fields"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,25 +41,26 @@ def activity_counts(lines: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("records")))
 
 
-def upsert_counts(store: TableStore, table: str, updated: DataFrame, keys: list[str], label: str) -> None:
-    """Replace the rows of ``keys`` present in ``updated`` and keep the rest, in one commit.
+def add_totals(store: TableStore, table: str, totals: DataFrame, label: str) -> None:
+    """Append the running totals that a batch changed; ``latest_totals`` reads them.
 
-    ``updated`` holds running totals from the stream's state, so replacing
-    (not adding) makes a replayed batch harmless.  Keys match NULL to NULL.
+    Rows stored before stay as they are, so a batch writes what it changed
+    and no more.  Each batch has a higher ``version`` than those before it.
     """
-    updated = updated.persist()
-    try:
-        if store.exists(table):
-            current = store.read(table)
-            seen = updated.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-            same = reduce(lambda a, b: a & b, [current[k].eqNullSafe(seen[f"_new_{k}"]) for k in keys])
-            merged = current.join(seen, same, "left_anti").unionByName(updated)
-        else:
-            merged = updated
-        part = store.write_part(table, merged)
-        store.commit(label, [{"table": table, "parts": [part], "schema": merged.schema}])
-    finally:
-        updated.unpersist()
+    store.append(table, totals.withColumn("version", F.lit(len(store.statements())).cast("bigint")), label)
+
+
+def latest_totals(store: TableStore, table: str, keys: list[str]) -> DataFrame:
+    """The newest totals of every key."""
+    rows = store.read(table)
+    values = [c for c in rows.columns if c not in (*keys, "version")]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "version").alias("newest"))
+    return newest.select(*keys, "newest.*")
+
+
+def read_activity(store: TableStore) -> DataFrame:
+    """Records per site and five-minute window."""
+    return latest_totals(store, WINDOW_TABLE, ["window_start", "site"])
 
 
 def activity_windows(spark: SparkSession, inbox: str, root: str, checkpoint: str, files_per_batch: int = 1000,
@@ -84,7 +83,7 @@ def activity_windows(spark: SparkSession, inbox: str, root: str, checkpoint: str
                     .select(F.col("w.start").alias("window_start"), "site", "records"))
 
     def write(store: TableStore, batch: DataFrame, label: str) -> None:
-        upsert_counts(store, WINDOW_TABLE, batch, ["window_start", "site"], label)
+        add_totals(store, WINDOW_TABLE, batch, label)
     handler = exactly_once(spark, root, "log_activity", write)
     writer = (counts.writeStream.outputMode("update").foreachBatch(handler)
                     .option("checkpointLocation", checkpoint).trigger(availableNow=True))

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from ridgeline.functions.temporal import hour_of
 from ridgeline.recovery.store import TableStore
 from ridgeline.sources.trip_csv import parse_lines
-from ridgeline.streaming.logs import upsert_counts
+from ridgeline.streaming.logs import add_totals, latest_totals
 from ridgeline.streaming.sink import exactly_once
 
 TRIP_LINE_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()),
@@ -31,14 +31,14 @@ def trips_hourly_stream(spark: SparkSession, inbox: str, root: str, checkpoint:
     """Keep the stored hourly table current as trip files arrive.
 
     The running totals live in the stream's state, one row per hour of
-    history; each micro-batch upserts the hours it changed.  No watermark is
+    history; each micro-batch appends the hours it changed.  No watermark is
     set, so a file landing weeks late still updates its hours.
     """
     stream = (spark.readStream.schema(TRIP_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
                    .parquet(inbox))
 
     def write(store: TableStore, batch: DataFrame, label: str) -> None:
-        upsert_counts(store, HOURLY_TABLE, batch, ["hour"], label)
+        add_totals(store, HOURLY_TABLE, batch, label)
     handler = exactly_once(spark, root, "trips_hourly", write)
     query = (hourly_totals(stream).writeStream.outputMode("update").foreachBatch(handler)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -48,5 +48,5 @@ def trips_hourly_stream(spark: SparkSession, inbox: str, root: str, checkpoint:
 
 def read_hourly(store: TableStore) -> DataFrame:
     """The stored hourly table with mean minutes."""
-    return store.read(HOURLY_TABLE).select(
+    return latest_totals(store, HOURLY_TABLE, ["hour"]).select(
         "hour", "num_trips", (F.col("duration_sum") / F.col("duration_n") / 60).alias("avg_duration_mins"))

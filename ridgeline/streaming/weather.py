@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridgeline.plans.weather import weather_loadable, weather_rejects
+from ridgeline.plans.weather import load_weather
 from ridgeline.recovery.store import TableStore
 from ridgeline.streaming.sink import exactly_once, run_available
 
@@ -19,20 +20,16 @@ def ingest_weather(spark: SparkSession, inbox: str, root: str, checkpoint: str,
     """Store each distinct document text once, across all batches and restarts.
 
     Duplicates are dropped by the stream's own deduplication state, keyed by
-    the document text and kept in the checkpoint, so a document delivered
+    a digest of the text and kept in the checkpoint, so a document delivered
     again in a later file, or a file read again, adds nothing.
     """
     stream = (spark.readStream.schema(DOC_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-                   .parquet(inbox).dropDuplicates(["doc"]))
+                   .parquet(inbox).withColumn("digest", F.sha2("doc", 256)).dropDuplicates(["digest"]))
 
     def write(store: TableStore, batch: DataFrame, label: str) -> None:
         batch = batch.persist()
         try:
-            changes = []
-            for name, df in ((WEATHER_TABLE, weather_loadable(batch)), (f"{WEATHER_TABLE}_rejects", weather_rejects(batch))):
-                part = store.write_part(name, df)
-                changes.append({"table": name, "parts": store.parts_of(name) + [part], "schema": df.schema})
-            store.commit(f"copy into {WEATHER_TABLE} from arriving files {label}", changes)
+            load_weather(store, batch, WEATHER_TABLE, query_text=f"copy into {WEATHER_TABLE} from arriving files {label}")
         finally:
             batch.unpersist()
     handler = exactly_once(spark, root, "weather_ingest", write)

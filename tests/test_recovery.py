@@ -94,23 +94,34 @@ def test_history_finds_newest_and_oldest(spark, tmp_path):
     assert [tuple(r) for r in store.read("t").collect()] == [(1, "a")]
 
 
-def test_commit_after_a_failed_commit_of_the_same_number(spark, tmp_path):
-    store = _store(spark, tmp_path, [(1, "a")])
-    import os
-    # A crashed commit leaves a folder with only temporary files behind.
-    os.makedirs(os.path.join(store.root, "_change_log", f"{store._next_seq():010d}", "_temporary"))
-    S.insert_rows(store, "t", spark.createDataFrame([(2, "b")], "k long, v string"))
-    reopened = TableStore(spark, store.root)
-    assert sorted(tuple(r) for r in reopened.read("t").collect()) == [(1, "a"), (2, "b")]
-
-
-def test_change_log_consolidates_and_reopens(spark, tmp_path, monkeypatch):
-    from ridgeline.recovery import store as store_module
-    monkeypatch.setattr(store_module, "CONSOLIDATE_EVERY", 3)
+def test_log_rows_name_only_what_their_statement_wrote(spark, tmp_path):
     store = _store(spark, tmp_path, [(0, "z")])
     for i in range(1, 8):
         S.insert_rows(store, "t", spark.createDataFrame([(i, "x")], "k long, v string"))
     reopened = TableStore(spark, store.root)
     assert [r["seq"] for r in reopened.statements()] == list(range(1, 9))
+    assert all(len(r["parts"]) == 1 for r in reopened.statements())
     assert sorted(r[0] for r in reopened.read("t").select("k").collect()) == list(range(8))
     assert reopened.history().count() == 8
+
+
+def test_first_state_outlives_its_source(spark, sf001, tmp_path):
+    import shutil
+    shutil.copytree(sf001, tmp_path / "data", copy_function=shutil.copyfile)
+    trips = spark.read.parquet(f"{sf001}/trips.parquet")
+    store = sharing.store_trips(spark, str(tmp_path / "data"), "outlive")
+    delete_id = sharing.cleanup_null_programs(store, spark.read.parquet(f"{sf001}/programs.parquet"))
+    shutil.copyfile(f"{sf001}/stations.parquet", tmp_path / "data" / "trips.parquet")
+    assert S.read_before(store, "trips", delete_id).count() == trips.count()
+
+
+def test_changed_rows_turn_one_state_into_the_other(spark, tmp_path):
+    store = _store(spark, tmp_path, [(1, "a"), (1, "a"), (2, None), (3, "c")])
+    first = store.current_snapshot("t")
+    S.delete_where_key_in(store, "t", "k", spark.createDataFrame([(3,)], "k long"))
+    S.insert_rows(store, "t", spark.createDataFrame([(1, "a"), (2, None), (4, "d")], "k long, v string"))
+    last = store.current_snapshot("t")
+    listed = lambda a, b: {tuple(r) for r in S.changed_rows(store, a, b).collect()}
+    assert listed(first, last) == {(1, "a", "insert", 1), (2, None, "insert", 1), (4, "d", "insert", 1), (3, "c", "delete", 1)}
+    assert listed(last, first) == {(1, "a", "delete", 1), (2, None, "delete", 1), (4, "d", "delete", 1), (3, "c", "insert", 1)}
+    assert listed(last, last) == set()

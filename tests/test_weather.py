@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions import documents as J
 from ridgeline.plans import weather
 from ridgeline.recovery.store import TableStore
-from ridgeline.sources.files import read_lines
+from ridgeline.sources.files import list_landings, read_landed_lines
 from tests.conftest import TABLES, assert_same
 
 SQL_CHECKED = ["weather_observations", "conditions_by_city", "hourly_weather_summary",
@@ -91,7 +91,7 @@ def test_reads_plain_and_gzip_files_alike(spark):
         f.write("\n".join(lines) + "\n")
     with gzip.open(os.path.join(root, "packed.json.gz"), "wt") as f:
         f.write("\n".join(lines) + "\n")
-    df = read_lines(spark, root)
+    df = read_landed_lines(spark, root, root).withColumnRenamed("line", "doc")
     got = sorted((os.path.basename(r.file_path), r.line_number, r.doc) for r in df.collect())
     assert [g[1:] for g in got if g[0] == "plain.json"] == [(1, lines[0]), (2, lines[1]), (3, lines[2])]
     assert [g[1:] for g in got if g[0] == "packed.json.gz"] == [(1, lines[0]), (2, lines[1]), (3, lines[2])]
@@ -99,14 +99,13 @@ def test_reads_plain_and_gzip_files_alike(spark):
 
 
 def test_listing_files_reads_sizes_without_content(spark):
-    from ridgeline.sources.files import list_files
     root = tempfile.mkdtemp(prefix="ridgeline-list-")
     os.makedirs(os.path.join(root, "2019"))
     with open(os.path.join(root, "2019", "a.csv"), "w") as f:
         f.write("1,2\n")
     with gzip.open(os.path.join(root, "b.csv.gz"), "wt") as f:
         f.write("3,4\n")
-    got = {os.path.basename(r.path): r.length for r in list_files(spark, root).collect()}
+    got = {os.path.basename(r.path): r.size for r in list_landings(spark, root).collect()}
     assert got["a.csv"] == 4 and set(got) == {"a.csv", "b.csv.gz"}
 
 
