@@ -75,6 +75,18 @@ def test_near_duplicates_lose_no_link(spark):
     assert all(a // 4 == b // 4 for a, b in found.items())
 
 
+def test_near_duplicates_among_texts_that_share_a_passage(spark):
+    """Most of every text is one passage, so most groups of alike texts have a leader unlike them."""
+    passage, texts = prose(900, 80), []
+    for base in range(1500):
+        own = prose(1000 + base, 20).split()
+        texts += [f"{passage} {' '.join(own)}", f"{passage} {' '.join(own[:11])} {prose(5000 + base, 9)}"]
+    rows = near_dedup.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id: r.class_id for r in rows}
+    assert [i for i in range(0, len(texts), 2) if found[i] != found[i + 1]] == []
+    assert all(found[i] == i for i in range(0, len(texts), 2))
+
+
 def test_components_join_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {(r.node, r.component) for r in components.components(links).collect()} == {(i, 1) for i in range(1, 41)} | {(100, 100), (101, 100)}
