@@ -150,23 +150,30 @@ class ToxicityModel:
         return best, where
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """Toxicity between 0 and 1 of every text, read whole."""
+        """Toxicity between 0 and 1 of every text, read whole; texts without words have 0."""
         margins = self.margins([(text.as_py() or "").encode("utf-8", "replace") for text in texts])
-        return 1 / (1 + np.exp(-np.clip(self.slope * margins + self.offset, -30, 30)))
+        worded = np.isfinite(margins)
+        chance = 1 / (1 + np.exp(-np.clip(self.slope * np.where(worded, margins, 0) + self.offset, -30, 30)))
+        return np.where(worded, chance, 0.0)
 
 
 def fit(sample: pd.DataFrame, landmarks: int = 256, rounds: int = 6, cost: float = 1.0) -> ToxicityModel:
     """Fit on columns ``text`` and ``label``; a quarter of the texts only calibrates the scores.
 
-    A sample that lacks one of the classes gives a model that calls nothing toxic.
+    Where that quarter or the rest would have fewer than two texts of a class,
+    all texts serve for both.  A sample that lacks one of the classes gives a
+    model that calls nothing toxic.
     """
     labels = sample["label"].to_numpy()
     texts = [t.encode("utf-8", "replace") for t in sample["text"]]
     flat = ToxicityModel(np.zeros(SYMBOLS ** 3, np.float32), 0.0, -5.0)
-    spare = np.arange(len(texts)) % 4 == 3
-    if min((labels[~spare] == 1).sum(), (labels[~spare] == 0).sum(), (labels[spare] == 1).sum(), (labels[spare] == 0).sum()) < 2:
+    if min((labels == 1).sum(), (labels == 0).sum()) < 1:
         return flat
-    used, toxic = [t for t, s in zip(texts, spare) if not s], labels[~spare] == 1
+    spare = np.arange(len(texts)) % 4 == 3
+    learned = ~spare
+    if min((labels[part] == value).sum() for part in (spare, learned) for value in (0, 1)) < 2:
+        spare = learned = np.ones(len(texts), bool)
+    used, toxic = [t for t, s in zip(texts, learned) if s], labels[learned] == 1
 
     harmless: set[bytes] = set()
     worst = [b""] * len(used)

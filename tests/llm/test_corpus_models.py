@@ -34,3 +34,16 @@ def test_odd_texts_have_scores(module):
     assert len(model.scores(pa.array([], pa.string()))) == 0
     one_class = module.fit(sample[sample["label"] == 0])
     assert np.isfinite(one_class.scores(pa.array(["text"]))).all()
+
+
+def test_few_toxic_texts_are_enough():
+    """Insults made up for the test."""
+    texts = [f"plain words number {i} here" for i in range(20)] + ["you grumblefrotz now", "what a grumblefrotz", "grumblefrotz again"]
+    model = toxicity.fit(pd.DataFrame({"text": texts, "label": [0] * 20 + [1] * 3}))
+    scores = model.scores(pa.array(["some grumblefrotz", "plain words", ""]))
+    assert scores[0] >= toxicity.THRESHOLD > scores[1] and scores[2] == 0
+
+
+def test_texts_without_words_are_not_toxic():
+    flat = toxicity.fit(pd.DataFrame({"text": ["a", "b"], "label": [0, 0]}))
+    assert (flat.scores(pa.array(["", None, " "])) == 0).all()
