@@ -43,7 +43,8 @@ def contained_items(docs: DataFrame, items: DataFrame, key: str = "doc_id",
     sizes = shingles.groupBy("item_id").agg(F.count("*").alias("item_shingles"))
     ranked = shingles.withColumn("rank", F.row_number().over(Window.partitionBy("item_id").orderBy("shingle"))).join(sizes, "item_id")
     largest = F.pow(F.lit(2), F.floor(F.log2("item_shingles")) + 1) - 1  # of the item's size partition
-    sketches = settled(ranked.where(F.col("rank") <= F.floor(largest * (1 - min_containment)) + 1).select("item_id", "shingle"), "item-sketches")
+    absent = F.floor(largest * (1 - min_containment) + 1e-9)  # 1 - 0.8 is slightly less than 0.2
+    sketches = settled(ranked.where(F.col("rank") <= absent + 1).select("item_id", "shingle"), "item-sketches")
 
     found = explode_shingles(docs, "text", key)
     candidates = settled(found.join(_at_hand(sketches), "shingle").select(key, "item_id").distinct(), "candidate-items")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm import (chat_format, components, decontamination, exact_dedup, near_dedup, packing, secrets, sharding,
                            url_filters)
+from ridgeline.llm.text import explode_shingles
 
 DOCS = "doc_id long, text string, score int, slot string, kept string"
 
@@ -104,6 +105,17 @@ def test_contained_items(spark, docs, nothing):
     assert decontamination.contained_items(both, items.limit(0)).count() == 0
 
 
+def test_item_is_found_without_its_smallest_hashes(spark):
+    """12 of 15 shingles are just enough, whichever they are."""
+    words = prose(70, 19).split()
+    runs = [" ".join(words[i:i + 5]) for i in range(15)]
+    hashed = explode_shingles(spark.createDataFrame(list(enumerate(runs)), "run long, text string"), "text", "run").collect()
+    held = [runs[r.run] for r in sorted(hashed, key=lambda r: r.shingle)[3:]]
+    docs = spark.createDataFrame([(1, " filler ".join(held)), (2, " filler ".join(held[1:]))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    assert [(r.doc_id, r.shared_shingles) for r in decontamination.contained_items(docs, items).collect()] == [(1, 12)]
+
+
 def test_shards_are_even_and_stable(docs):
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.slot_owners(names, 1009), sharding.slot_owners(names[:-1], 1009)
