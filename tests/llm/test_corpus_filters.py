@@ -116,6 +116,12 @@ def test_item_is_found_without_its_smallest_hashes(spark):
     assert [(r.doc_id, r.shared_shingles) for r in decontamination.contained_items(docs, items).collect()] == [(1, 12)]
 
 
+def test_short_items_are_found_whole(spark):
+    docs = spark.createDataFrame([(1, "It was Forty-two, they said."), (2, "forty or two"), (3, "two"), (4, "")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "forty two"), (2, "they"), (3, "?"), (4, "was forty two they")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.contained_items(docs, items).collect()} == {(1, 1), (1, 2), (1, 4)}
+
+
 def test_shards_are_even_and_stable(docs):
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.slot_owners(names, 1009), sharding.slot_owners(names[:-1], 1009)
