@@ -37,8 +37,9 @@ class Rule:
 def site_rule(site: str, verdict: str) -> Rule:
     """Fits a host and its subdomains where the path starts as given, like ``example.org/en/``; the longest wins."""
     host, slash, path = site.partition("/")
+    host = host.lower()
     whole = re.split(WORD_BREAK, host) + re.split(WORD_BREAK, path)[:-1]
-    quoted = "".join(c if c.isalnum() or c in "/_" else "\\" + c for c in host.lower() + slash + path)
+    quoted = "".join(c if c.isalnum() or c in "/_" else "\\" + c for c in host + slash + path)
     return Rule(site, verdict, rf"^(?:[^/]*\.)?{quoted}", tuple(w for w in whole if w), 1000 + len(site))
 
 
@@ -67,8 +68,12 @@ def judge(urls: DataFrame, rules: list[Rule], default: str = ALLOW) -> DataFrame
     """Every distinct value of ``url`` with ``host``, ``path``, the deciding ``rule`` and its ``verdict``.
 
     A null ``url`` is a value like any other.  Where no rule fits, ``rule`` is
-    null and ``verdict`` is ``default``.
+    null and ``verdict`` is ``default``.  A rule without words could never be
+    found and is an error.
     """
+    wordless = [rule.name for rule in rules if not rule.words]
+    if wordless:
+        raise ValueError(f"rules without words: {wordless}")
     spark = urls.sparkSession
     parts = urls.select("url").distinct().select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     if not rules:

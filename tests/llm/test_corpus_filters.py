@@ -144,6 +144,13 @@ def test_url_rules(spark):
     assert url_filters.judge(table.limit(0), rules).count() == 0
 
 
+def test_site_rules_in_any_letter_case(spark):
+    table = spark.createDataFrame([("http://www.example.net/a",)], "url string")
+    assert url_filters.judge(table, [url_filters.site_rule("Example.NET/", "block")]).first().verdict == "block"
+    with pytest.raises(ValueError):
+        url_filters.judge(table, [url_filters.Rule("any", "block", "a", (), 1)])
+
+
 def test_chat_round_trip(spark):
     """Texts full of control strings, made up for the test."""
     rng = random.Random(3)
