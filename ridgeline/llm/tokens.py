@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 from array import array
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +49,7 @@ class WordEncoder:
             raise ValueError(f"{path} does not keep lower-case words whole")
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         #: Special tokens are found before words are; these control characters part words here but not there.
-        self.whole_only = "|".join([*(_quoted(t) for t in special), r"[\x1c-\x1f]"])
+        self.whole_only = "|".join([*(_quoted(t) for t in special), rf"[\x1c-\x1f{_letters_that_gain_marks()}]"])
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
@@ -103,6 +103,12 @@ class WordEncoder:
         return [self._whole(texts[i].as_py()) if whole[i] else ids[bounds[i]:bounds[i + 1]] for i in range(len(texts))]
 
 
+def _letters_that_gain_marks() -> str:
+    """Letters that the tokenizer spells with a mark at the end, which it keeps together with what follows."""
+    letters = filter(str.isalpha, map(chr, range(0x80, 0x10000)))
+    return "".join(c for c in letters if not normalize("NFC", c).lower()[-1].isalpha())
+
+
 def _quoted(text: str) -> str:
     return "".join(c if c.isalnum() else "\\" + c for c in text)
 

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+import time
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +92,42 @@ def test_near_duplicates_among_texts_that_share_a_passage(spark):
     assert all(found[i] == i for i in range(0, len(texts), 2))
 
 
+def near_family(size: int, seed: int) -> list[str]:
+    """Copies of one text with so many edits that their similarity lies on both sides of 0.8."""
+    rng, base, texts = random.Random(seed), prose(seed, 400).split(), []
+    for _ in range(size):
+        edited = list(base)
+        for at in rng.sample(range(400), rng.randint(3, 6)):
+            edited[at] = f"edit{rng.randrange(10 ** 6)}"
+        texts.append(" ".join(edited))
+    return texts
+
+
+def test_near_duplicates_in_a_large_family(spark, monkeypatch):
+    """Pairs compared grow with the family, not with its square, and nearly every pair above the threshold is in one class."""
+    compared = []
+    verify = near_dedup._verified
+    monkeypatch.setattr(near_dedup, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    pairs = []
+    for size in (300, 600):
+        texts = near_family(size, 8000)
+        rows = near_dedup.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+        pairs.append(sum(compared))
+        compared.clear()
+    found = {r.doc_id: r.class_id for r in rows}
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    alike = [(a, b) for a in range(len(texts)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    assert 0.1 < len(alike) / (600 * 599 / 2) < 0.9
+    assert sum(found[a] == found[b] for a, b in alike) >= 0.95 * len(alike)
+    assert pairs[1] < 2.3 * pairs[0] and pairs[1] < 30 * 600
+
+
+def test_rows_that_share_an_id_go_by_their_text(spark):
+    text = prose(300, 100)
+    table = spark.createDataFrame([(1, text), (2, text + " more"), (2, prose(301, 100))], "doc_id long, text string")
+    assert [(r.doc_id, r.text) for r in near_dedup.drop_near_duplicates(table).orderBy("doc_id").collect()] == [(1, text), (2, prose(301, 100))]
+
+
 def test_components_join_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {(r.node, r.component) for r in components.components(links).collect()} == {(i, 1) for i in range(1, 41)} | {(100, 100), (101, 100)}
@@ -213,3 +253,52 @@ def test_secret_spans(spark):
         assert [s for s in found[i] if s[1] == "assign"] == want
     assert found[2] == [(4, "access", 24), (25, "hex", 49)] and found[3] == [(4, "random", 28)]
     assert found[4] == found[5] == found[6] == []
+
+
+def plain_random_spans(text: str) -> list[tuple]:
+    """Random-looking strings of a text of ASCII characters without secrets of a known form, by counting every window."""
+    found = []
+    for m in re.finditer(r"[A-Za-z0-9+/_=-]{20,}", text):
+        string = m[0]
+        level = next(bits for pattern, bits in secrets.CLASSES if re.fullmatch(pattern, string))
+        if not re.search("[0-9]|[a-z][A-Z]", string) or any(re.fullmatch(p, string) for p in secrets.ALLOWED):
+            continue
+        windows = (Counter(string[i:i + 20]) for i in range(len(string) - 19))
+        if level < 5 and max(-sum(n / 20 * math.log2(n / 20) for n in w.values()) for w in windows) >= level - 1e-12:
+            found.append((m.start(), m.end()))
+    return found
+
+
+def test_random_strings_by_direct_count(spark):
+    rng, texts = random.Random(8), []
+    for alphabet in ["0123456789", "abcdef0123456789", "abcdefghijklmnop0123", "ABCXYZ019", "abcdEFGHijkl", "aaab1", "abcXYZ0189+/=-_"]:
+        texts += [" ".join("".join(rng.choice(alphabet) for _ in range(rng.randint(15, 60))) for _ in range(20)) for _ in range(10)]
+    texts = [re.sub("[0-9a-f]{24,}|AKIA", lambda m: m[0][:20], t) for t in texts]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.random] for r in secrets.scan(table).collect()}
+    assert found == {i: plain_random_spans(t) for i, t in enumerate(texts)} and sum(map(len, found.values())) > 200
+
+
+def test_secrets_in_very_long_texts(spark):
+    """Strings made up for the test: a megabyte without a break, random and plain, a long path, and tens of thousands of matches."""
+    rng = random.Random(9)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    unbroken = "".join(rng.choices(letters, k=1_000_000))
+    known = re.search(f"{secrets.ACCESS_KEY}|{secrets.LONG_HEX}", unbroken)
+    texts = [unbroken, "zy1" * 300_000, "some/path/of/words/" * 50_000, " ".join("%032x" % rng.getrandbits(128) for _ in range(50_000))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    start = time.monotonic()
+    found = {r.doc_id: ([(s.start, s.end) for s in r.known], [(s.start, s.end) for s in r.random]) for r in secrets.scan(table).collect()}
+    assert time.monotonic() - start < 60
+    assert known is None and found[0] == ([], [(0, 1_000_000)]) and found[1] == found[2] == ([], [])
+    assert found[3] == ([(33 * i, 33 * i + 32) for i in range(50_000)], [])
+
+
+def test_ids_equal_the_tokenizer_on_odd_texts():
+    """Texts made up for the test: letters that gain marks, combining marks, control characters, punctuation and spaces."""
+    from ridgeline.llm.tokens import encoder
+    rng, words = random.Random(10), encoder(packing.default_tokenizer())
+    parts = ["İ", "i", "\u0307", "\u0958", "\ufb2a", "ß", "Σ", "a", "B", "é", "e\u0301", ".", ",", "'s", "'", " ", "  ", "\n", "\x1c", "\x85", "\xa0", "1", "漢", "😀", "<|endoftext|>", "-"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(1, 12))) for _ in range(20_000)]
+    found = words.encode(pa.array(texts))
+    assert [t for t, ids in zip(texts, found) if ids.tolist() != words.tokenizer.encode(t, add_special_tokens=False).ids] == []
