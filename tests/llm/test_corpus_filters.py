@@ -118,8 +118,8 @@ def test_near_duplicates_in_a_large_family(spark, monkeypatch):
     sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
     alike = [(a, b) for a in range(len(texts)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     assert 0.1 < len(alike) / (600 * 599 / 2) < 0.9
-    assert sum(found[a] == found[b] for a, b in alike) >= 0.95 * len(alike)
-    assert pairs[1] < 2.3 * pairs[0] and pairs[1] < 30 * 600
+    assert sum(found[a] == found[b] for a, b in alike) >= 0.98 * len(alike)
+    assert pairs[1] < 2.5 * pairs[0] and pairs[1] < 20 * 600
 
 
 def test_rows_that_share_an_id_go_by_their_text(spark):
