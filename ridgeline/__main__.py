@@ -16,7 +16,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from ridgeline.plans import analytics, availability, file_store, loads, logs, models, quality, sharing, trips, weather
+from ridgeline.plans import analytics, availability, file_store, loads, logs, models, quality, sharing, trips, warnings, weather
 from ridgeline.recovery import jobs as recovery_jobs
 from ridgeline.session import get_session
 
@@ -26,6 +26,9 @@ JOBS = {
     "weather_hourly_gaps_by_city": weather.weather_hourly_gaps_by_city,
     "log_query_shapes": logs.log_query_shapes,
     "station_hourly_availability": availability.station_hourly_availability,
+    "station_empty_rank": availability.station_empty_rank,
+    "trips_under_way_peak": availability.trips_under_way_peak,
+    "trips_under_warnings": warnings.trips_under_warnings,
     "trips_star_load": loads.trips_star_load,
     "hourly_trip_stats": trips.hourly_trip_stats,
     "hourly_trip_stats_wide": trips.hourly_trip_stats_wide,

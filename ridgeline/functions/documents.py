@@ -7,26 +7,45 @@ key, a JSON null or a value of another type gives SQL NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Unknown to every text; one for the process, so that equal parsing steps stay equal plans.
+END_MARKER = uuid.uuid4().hex
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_strict(text) -> Column:
-    """Parse JSON text; NULL when it is not exactly one valid value in valid UTF-8.
+def valid_values(text) -> Column:
+    """Array of the parsed value, or empty when the text is not exactly one valid JSON value in valid UTF-8.
 
     A repeated key or a leading-zero number makes the text invalid.  The
-    parser ignores what follows the first value, so the text is parsed as an
-    array's element and again as a key's value: whatever could end one of
-    them early is an error in the other.
+    parser ignores what follows the first value, so the text is parsed as the
+    first of two elements; whatever ends early, or adds an element, moves the
+    marker from its place, and no text can imitate a marker it does not know.
     """
     text = _col(text)
-    alone = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.is_valid_utf8(text) & alone, F.try_variant_get(listed, "$[0]", "variant"))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]')))
+    whole = F.filter(F.array(F.when(F.is_valid_utf8(text), pair)), lambda v: F.try_variant_get(v, "$[1]", "string") == END_MARKER)
+    return F.transform(whole, lambda v: F.try_variant_get(v, "$[0]", "variant"))
+
+
+def parse_strict(text) -> Column:
+    """The value of ``valid_values``, or NULL."""
+    return F.get(valid_values(text), F.lit(0))
+
+
+def with_valid(df: DataFrame, text: str, name: str) -> DataFrame:
+    """The rows of ``df`` whose ``text`` is valid JSON, with its value as ``name``.
+
+    A generator gives the value, because the optimizer would repeat a plain
+    column's parsing in every filter on it.
+    """
+    return df.select("*", F.explode(valid_values(text)).alias(name))
 
 
 def get(v, path: str, type_: str = "string") -> Column:

@@ -10,6 +10,8 @@ written extracts, one folder per account.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,7 @@ from ridgeline.functions.masking import redact
 from ridgeline.plans.trips import enrich
 from ridgeline.plans.weather import HOURLY_WEATHER_SUMMARY_SQL, hourly_summary, weather_rows, with_weather
 from ridgeline.recovery import statements as S
-from ridgeline.recovery.store import Change, TableStore, rows_frame
+from ridgeline.recovery.store import TableStore, rows_frame
 from ridgeline.session import run_dir
 from ridgeline.sources.tables import read_table, small_dimension
 
@@ -26,7 +28,6 @@ PUBLISHER_RULE_NAME = "Publisher Account"
 DEFAULT_ACCOUNT = "HBH77812"
 SECURE_COLUMNS = ["acct", "program_name", "starttime_hr", "start_station_name", "end_station_name",
                   "temp_avg_c", "temp_avg_f", "wind_speed"]
-EXTRACT_TABLE = "partner_extracts"
 
 
 def partner_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,35 +104,43 @@ def consumer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                   .orderBy(F.col("num_trips").desc()))
 
 
-def publish(store: TableStore, trips_weather: DataFrame, rules: DataFrame, programs: DataFrame) -> str:
-    """Write every account's extract into one new state, a folder per account.
+class Extracts:
+    """Partner extracts, one folder per account, that can be published again and again in place.
 
-    The whole publication is one commit, so readers switch from the old
-    extracts to the new ones at once and no extract mixes two states.  Rows
-    are written from the tasks that produced them, with no repartition by
-    account: the publisher sees everything and would otherwise be one task.
-    An account that may see nothing gets a folder with an empty extract.
+    The folder is made for this object.  Publishing replaces what the object
+    published before, so an account's folder keeps its name and never holds
+    rows of an earlier state.
     """
-    usable = account_rules(rules)
-    extracts = apply_policies(trips_weather, usable, programs)
-    part = store.write_part(EXTRACT_TABLE, extracts, partition_by=["acct"])
-    nothing = rows_frame(store.spark, T.StructType([f for f in extracts.schema if f.name != "acct"]), [])
-    for account in usable.select("acct").distinct().collect():
-        nothing.write.mode("append").parquet(f"{part}/acct={account.acct}")
-    return store.commit("publish partner extracts", [Change(EXTRACT_TABLE, extracts.schema, [part])])
 
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.path = run_dir(spark, "partner_extracts")
+
+    def folder(self, acct: str) -> str:
+        """The account's folder, its name escaped as Spark escapes partition values."""
+        return f"{self.path}/acct=" + re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", acct)
+
+    def publish(self, trips_weather: DataFrame, rules: DataFrame, programs: DataFrame) -> DataFrame:
+        """Write every account's extract in one Spark job and return all of them as written.
 
-def extract_folder(store: TableStore, acct: str) -> str:
-    """Folder holding the current extract of one account."""
-    return f"{store.parts_of(EXTRACT_TABLE)[0]}/acct={acct}"
+        Rows are written from the tasks that produced them, with no
+        repartition by account: the publisher sees everything and would
+        otherwise be one task.  Accounts that see nothing get an empty extract.
+        """
+        usable = account_rules(rules)
+        extracts = apply_policies(trips_weather, usable, programs)
+        extracts.write.mode("overwrite").partitionBy("acct").parquet(self.path)
+        written = self.spark.read.schema(extracts.schema).parquet(self.path)
+        nothing = rows_frame(self.spark, T.StructType([f for f in extracts.schema if f.name != "acct"]), [])
+        for account in usable.select("acct").distinct().join(written.select("acct").distinct(), "acct", "left_anti").collect():
+            nothing.write.parquet(self.folder(account.acct))
+        return written.select(*SECURE_COLUMNS)
 
 
 def publish_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each account's filtered and masked extract and read all of them back."""
-    store = TableStore(spark, run_dir(spark, "publish_extracts"))
-    publish(store, trips_weather_for(spark, data_dir), read_table(spark, data_dir, "access_rules"),
-            read_table(spark, data_dir, "programs"))
-    return store.read(EXTRACT_TABLE).select(*SECURE_COLUMNS)
+    return Extracts(spark).publish(trips_weather_for(spark, data_dir), read_table(spark, data_dir, "access_rules"),
+                                   read_table(spark, data_dir, "programs"))
 
 
 CLEANUP_STATEMENT = "delete from trips where program_id in (select program_id from programs where program_name is null)"
@@ -154,8 +163,8 @@ def null_program_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete trips of unnamed programs, log it, republish the extracts, and return trips."""
     store = store_trips(spark, data_dir, "null_program_cleanup")
     cleanup_null_programs(store, read_table(spark, data_dir, "programs"))
-    publish(store, trips_weather_for(spark, data_dir, store.read("trips")),
-            read_table(spark, data_dir, "access_rules"), read_table(spark, data_dir, "programs"))
+    Extracts(spark).publish(trips_weather_for(spark, data_dir, store.read("trips")),
+                            read_table(spark, data_dir, "access_rules"), read_table(spark, data_dir, "programs"))
     return store.read("trips")
 
 

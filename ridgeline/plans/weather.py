@@ -29,21 +29,20 @@ REPORT_CITIES = [("New York", "nyc_freq"), ("Seattle", "seattle_freq"),
                  ("Washington, D. C.", "wash_freq")]
 
 
-def parse_weather(docs: DataFrame) -> DataFrame:
-    """Add the parsed document ``v`` (NULL for invalid JSON) to rows holding ``doc``."""
-    return docs.withColumn("v", J.parse_strict("doc"))
+def valid_weather(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc`` is valid JSON, with the document as ``v``."""
+    return J.with_valid(docs, "doc", "v")
 
 
 def weather_loadable(docs: DataFrame) -> DataFrame:
     """Valid documents as the stored weather rows: ``v`` and Eastern wall-clock ``t``."""
-    parsed = parse_weather(docs).where(F.col("v").isNotNull())
+    parsed = valid_weather(docs)
     return parsed.select("v", J.to_zone(J.instant_utc("v"), LOCAL_ZONE).alias("t"))
 
 
 def weather_rejects(docs: DataFrame) -> DataFrame:
     """Invalid documents with file, line and reason, for the quarantine table."""
-    parsed = parse_weather(docs).where(F.col("v").isNull())
-    return parsed.select("file_path", "line_number", "doc", F.lit("invalid JSON").alias("reason"))
+    return docs.where(F.size(J.valid_values("doc")) == 0).select("file_path", "line_number", "doc", F.lit("invalid JSON").alias("reason"))
 
 
 def weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +73,12 @@ def weather_stage_query(spark: SparkSession, data_dir: str, prefix: str = "weath
                         n: int = 20) -> DataFrame:
     """Preview up to ``n`` valid documents from files under ``prefix`` without loading them."""
     docs = read_lines_table(spark, data_dir, "weather_docs").where(F.col("file_path").startswith(prefix))
-    return parse_weather(docs).where(F.col("v").isNotNull()).select("v").limit(n)
+    return valid_weather(docs).select("v").limit(n)
 
 
 def observations(docs: DataFrame, city_id: int | None = NEW_YORK_CITY_ID) -> DataFrame:
     """Typed observations in Celsius from valid documents, first listed condition only."""
-    parsed = parse_weather(docs).where(F.col("v").isNotNull())
+    parsed = valid_weather(docs)
     if city_id is not None:
         parsed = parsed.where(J.get("v", "$.city.id", "bigint") == city_id)
     v = F.col("v")
@@ -221,11 +220,11 @@ def ridership_by_temperature_band(spark: SparkSession, data_dir: str) -> DataFra
 def weather_doc_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per defect kind; all kinds listed, 0 when unused.
 
-    Defect flags depend only on the text, so one aggregation by text gives
-    copy counts and flags together; map-side partial counts keep a heavily
-    repeated document from concentrating in one task.
+    Defects depend only on the text, so copies are counted first and each
+    distinct text is parsed once.
     """
-    docs = parse_weather(read_lines_table(spark, data_dir, "weather_docs").select("doc"))
+    per_text = read_lines_table(spark, data_dir, "weather_docs").groupBy("doc").agg(F.count(F.lit(1)).alias("n"))
+    per_text = per_text.select("n", F.explode_outer(J.valid_values("doc")).alias("v"))
     v = F.col("v")
     valid = v.isNotNull()
     flags = {
@@ -236,7 +235,6 @@ def weather_doc_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "missing_wind": valid & J.absent(v, "$.wind"),
         "null_temp": valid & J.absent(v, "$.main.temp"),
     }
-    per_text = docs.groupBy("doc").agg(F.count(F.lit(1)).alias("n"), F.first("v").alias("v"))
     per_text = per_text.select("n", (~valid).alias("invalid_json"), valid.alias("valid"),
                                *[F.coalesce(c, F.lit(False)).alias(k) for k, c in flags.items()])
     names = ["invalid_json", *flags]
@@ -257,7 +255,7 @@ def weather_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_lines_table(spark, data_dir, "weather_docs")
     grouped = (docs.groupBy("doc").agg(F.count(F.lit(1)).alias("copies"),
                                        F.min("file_path").alias("first_file")))
-    parsed = parse_weather(grouped).where(F.col("v").isNotNull())
+    parsed = valid_weather(grouped)
     return parsed.select("doc", J.get("v", "$.city.id", "bigint").alias("city_id"),
                          J.instant_utc("v").alias("observation_time"), "copies", "first_file")
 
@@ -268,8 +266,8 @@ def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     The calendar of hours is generated by ``spark.range`` across tasks, and
     observed hours are removed by an anti-join.
     """
-    obs = parse_weather(read_lines_table(spark, data_dir, "weather_docs").select("doc"))
-    obs = obs.where(F.col("v").isNotNull() & (J.get("v", "$.city.id", "bigint") == NEW_YORK_CITY_ID))
+    obs = valid_weather(read_lines_table(spark, data_dir, "weather_docs").select("doc"))
+    obs = obs.where(J.get("v", "$.city.id", "bigint") == NEW_YORK_CITY_ID)
     hours = (obs.select(hour_of(J.instant_utc("v")).alias("hour"))
                 .where(F.col("hour").isNotNull()).distinct())
     bounds = hours.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
@@ -285,7 +283,7 @@ def weather_dev_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load weather in a development copy of the data set, check it, then promote it.
 
     Production tables are stored first; the
-    development area gets clones (shared immutable parts), the weather load
+    development area gets copies, the weather load
     runs there and is checked against the count of valid documents, then
     production weather is replaced by the development state and the
     development tables are dropped.
@@ -298,7 +296,7 @@ def weather_dev_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     S.clone_database(store, "prod", "dev")
     docs = store.read("dev.weather_docs")
     store.create_or_replace("dev.weather", weather_loadable(docs), "copy into dev.weather")
-    expected = parse_weather(docs).where(F.col("v").isNotNull()).count()
+    expected = valid_weather(docs).count()
     loaded = store.read("dev.weather").count()
     if loaded != expected:
         raise RuntimeError(f"dev weather holds {loaded} rows, expected {expected}")
@@ -309,7 +307,7 @@ def weather_dev_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_hourly_gaps_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTC hours without an observation for each city, over the period that all cities together cover."""
-    obs = parse_weather(read_lines_table(spark, data_dir, "weather_docs").select("doc")).where(F.col("v").isNotNull())
+    obs = valid_weather(read_lines_table(spark, data_dir, "weather_docs").select("doc"))
     seen = settled(obs.select(J.get("v", "$.city.id", "bigint").alias("city_id"), hour_of(J.instant_utc("v")).alias("hour")).where(
         F.col("city_id").isNotNull() & F.col("hour").isNotNull()).distinct(), "observed-hours")
     period = seen.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).first()

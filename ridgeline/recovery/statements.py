@@ -81,8 +81,8 @@ def clone_table(store: TableStore, source: str, target: str, before_query_id: st
                 replace: bool = False, query_text: str | None = None) -> str:
     """``CREATE [OR REPLACE] TABLE target CLONE source [BEFORE (statement => id)]``.
 
-    The clone references the source's immutable parts, so it costs no copy
-    and later changes to either table never reach the other.
+    The clone is a copy in a folder of its own, so later changes to either
+    table never reach the other.
     """
     if store.exists(target) and not replace:
         raise ValueError(f"table {target} exists")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridgeline.sources.tables import settled
+
 
 def _under(root: str) -> Column:
     """The file's path below ``root``, so that it stays the same when the landing folder moves."""
@@ -41,12 +43,17 @@ def read_landed_lines(spark: SparkSession, paths: str | list[str], root: str) ->
 
     ``file_path`` is relative to ``root`` and ``file_modified`` is the file's
     modification time as wall-clock UTC.  Only line feeds end a line; a
-    carriage return before one is dropped.  Each file's lines are numbered by
-    one task, different files in parallel.
+    carriage return before one is dropped.  The lines of each block of a file
+    are numbered where they were read, and the lines of its earlier blocks are
+    added, so a large file is numbered by as many tasks as read it.
     """
-    raw = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
+    read = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
                 .select(_under(root).alias("file_path"), _modified().alias("file_modified"),
-                        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
+                        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id"),
                         F.rtrim("value", F.lit("\r")).alias("line")))
-    number = F.row_number().over(Window.partitionBy("file_path").orderBy("place"))
-    return raw.select("file_path", "file_modified", number.cast("bigint").alias("line_number"), "line")
+    read = settled(read, "landed-lines")  # so that blocks and ids stay as they were when lines are counted
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = read.groupBy("file_path", "block").agg(F.min("id").alias("first"), F.count("*").alias("lines")).select(
+        "file_path", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return read.join(blocks, ["file_path", "block"]).select(
+        "file_path", "file_modified", (F.col("id") + F.col("shift")).alias("line_number"), "line")

@@ -32,11 +32,6 @@ def file_bodies(lines: DataFrame) -> DataFrame:
     return lines.join(opening, "file_path", "left_anti").select("file_path", place.alias("at")).select("file_path", "at.*").unionByName(arrays)
 
 
-def parse_bodies(lines: DataFrame) -> DataFrame:
-    """Add ``parsed``: the body as VARIANT, NULL when it fails strict parsing."""
-    return lines.withColumn("parsed", J.parse_strict("body"))
-
-
 def _elements(parsed: Column) -> Column:
     array = J.array_at(parsed, "$")
     return F.when(array.isNotNull(), array).otherwise(F.array(parsed))
@@ -47,7 +42,7 @@ def records(lines: DataFrame) -> DataFrame:
 
     Invalid bodies are ignored; an empty array body gives no record.
     """
-    parsed = parse_bodies(lines).where(F.col("parsed").isNotNull())
+    parsed = J.with_valid(lines, "body", "parsed")
     return parsed.select("file_path", "line_number", F.posexplode(_elements(F.col("parsed"))).alias("pos", "rec"))
 
 
@@ -59,7 +54,7 @@ def record_count(parsed: Column) -> Column:
 
 def file_validation(lines: DataFrame) -> DataFrame:
     """Per file: records in valid bodies, bodies failing strict parsing, and whether it lands."""
-    parsed = parse_bodies(lines)
+    parsed = lines.select("file_path", F.explode_outer(J.valid_values("body")).alias("parsed"))
     per_file = parsed.groupBy("file_path").agg(
         F.sum(record_count(F.col("parsed"))).cast("bigint").alias("records"),
         F.sum(F.when(F.col("parsed").isNull(), 1).otherwise(0)).cast("bigint").alias("errors"))

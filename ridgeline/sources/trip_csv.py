@@ -44,7 +44,7 @@ _QUOTED = r'"(?:[^"]++|"")*+(?:"|\z)'
 _FIELD = r'\G,((?:[^",\\]++|' + _QUOTED + r'|\\,|\\)*+)'
 _PIECE = _QUOTED + r'|\\,|[^"\\]++|\\'
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# The two landed time layouts, as Spark datetime patterns (fraction of up to six digits).
+# The two landed time layouts, as Spark datetime patterns (fraction of up to six digits; longer ones are cut).
 ISO_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 US_PATTERN = "M/d/yyyy HH:mm:ss"
 
@@ -86,6 +86,8 @@ def _timestamp(text: Column) -> Column:
     cast to TIMESTAMP_NTZ keeps the wall-clock value.
     """
     t = _strip(text)
+    # Digits beyond microseconds are cut off.
+    t = F.when(F.length(t) > 26, F.regexp_replace(t, r"(\.[0-9]{6})[0-9]+\z", "$1")).otherwise(t)
     return F.coalesce(F.try_to_timestamp(t, F.lit(ISO_PATTERN)),
                       F.try_to_timestamp(t, F.lit(US_PATTERN))).cast("timestamp_ntz")
 

@@ -13,7 +13,7 @@ import pytest
 from ridgeline.session import get_session
 
 TABLES = ["trips", "stations", "programs", "access_rules", "trip_lines", "weather_docs",
-          "log_lines", "statement_history", "rider_trips"]
+          "log_lines", "statement_history", "rider_trips", "station_status", "weather_warnings"]
 
 
 def data_root() -> str:

@@ -9,7 +9,7 @@ KINDS = ["int", "time", "time", "int", "str", "float", "float", "int", "str", "f
          "int", "str", "str", "int", "int"]
 INTEGER = re.compile(r"^[+-]?[0-9]+$")
 DECIMAL = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-ISO = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?$")
+ISO = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?$")
 US = re.compile(r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$")
 WS = " "
 
@@ -56,8 +56,7 @@ def convert(text, kind):
     try:
         if m:
             y, mo, d, h, mi, s = (int(g) for g in m.groups()[:6])
-            frac = m.group(7) or ""
-            micros = int(round(float("0" + frac) * 1e6)) if frac else 0
+            micros = int((m.group(7) or ".")[1:7].ljust(6, "0"))
             return True, dt.datetime(y, mo, d, h, mi, s) + dt.timedelta(microseconds=micros)
         m = US.match(t)
         if m:

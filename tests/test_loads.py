@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.plans import loads
 from ridgeline.recovery.store import TableStore
+from ridgeline.sources import trip_csv
 from ridgeline.sources.trip_csv import WIDE_COLUMNS, parse_lines, split_fields
 from tests import csv_model as model
 from tests.conftest import assert_same, normalise
@@ -161,3 +162,26 @@ def test_fields_split_like_the_model(spark):
     rows = spark.createDataFrame([(line,) for line in lines], "line string").select("line", split_fields(F.col("line")).alias("f")).collect()
     for row in rows:
         assert row.f == model.split(row.line), row.line[:80]
+
+
+def test_one_large_file_is_numbered_by_many_tasks(spark, tmp_path):
+    from ridgeline.sources.files import read_landed_lines
+    (tmp_path / "in").mkdir()
+    lines = [f"line {i} " + "x" * (i % 50) for i in range(20_000)]
+    (tmp_path / "in" / "one.csv").write_text("\n".join(lines) + "\n")
+    (tmp_path / "in" / "two.csv").write_text("a\n\nb")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        found = read_landed_lines(spark, str(tmp_path / "in"), str(tmp_path / "in")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {(r.file_path, r.line_number, r.line) for r in found} == {
+        *(("one.csv", i, line) for i, line in enumerate(lines, 1)), ("two.csv", 1, "a"), ("two.csv", 2, ""), ("two.csv", 3, "b")}
+    assert len(found) == 20_003
+
+
+def test_long_time_fractions_are_cut(spark):
+    times = ["2019-01-02 03:04:05.1234567", "2019-01-02 03:04:05.123456789", "2019-01-02 03:04:05", "2019-01-02 03:04:05.12345x789"]
+    rows = spark.createDataFrame([(t,) for t in times], "t string").select(trip_csv._timestamp(F.col("t"))).collect()
+    assert [r[0] and r[0].microsecond for r in rows] == [123456, 123456, 0, None]

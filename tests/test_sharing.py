@@ -48,24 +48,19 @@ def test_cleanup_matches_sql_and_republishes(spark, sf01, duck_utc):
     assert normalise(got) == normalise(duck_utc.sql(sharing.NULL_PROGRAM_CLEANUP_SQL).fetchall())
 
 
-def test_republish_replaces_every_extract_whole(spark, sf001, tmp_path):
-    from ridgeline.recovery.store import TableStore
-    rules = spark.read.parquet(f"{sf001}/access_rules.parquet")
+def test_republish_replaces_every_extract_in_place(spark, sf001):
+    """Access rules made up for the test; the second publication leaves one account with nothing."""
+    rules = spark.createDataFrame([("One", "a/b:1", "Harbor%"), ("Two", "BBB2", "%")], "name string, account string, filter string")
     programs = spark.read.parquet(f"{sf001}/programs.parquet")
-    store = TableStore(spark, str(tmp_path / "store"))
     trips_df = spark.read.parquet(f"{sf001}/trips.parquet")
-    sharing.publish(store, sharing.trips_weather_for(spark, sf001, trips_df), rules, programs)
-    first = store.read(sharing.EXTRACT_TABLE).count()
-    folder = sharing.extract_folder(store, "HBH77812")
-    own = spark.read.parquet(folder)
-    assert own.count() == sharing.secure_trips_weather(spark, sf001, "HBH77812").count()
-    assert "acct" not in own.columns
-    fewer = trips_df.where(F.col("program_id") != 6)
-    sharing.publish(store, sharing.trips_weather_for(spark, sf001, fewer), rules, programs)
-    after = store.read(sharing.EXTRACT_TABLE)
-    assert after.count() < first
-    assert after.where(F.col("program_name") == "Harbor Housing Co-op").count() == 0
-    assert sharing.extract_folder(store, "HBH77812") != folder
+    extracts = sharing.Extracts(spark)
+    first = extracts.publish(sharing.trips_weather_for(spark, sf001, trips_df), rules, programs).groupBy("acct").count().collect()
+    own = {r.acct: spark.read.parquet(extracts.folder(r.acct)).count() for r in first}
+    assert own == {r.acct: r["count"] for r in first} and len(own) == 2
+    harbor = programs.where(F.col("program_name").like("Harbor%")).select("program_id")
+    after = extracts.publish(sharing.trips_weather_for(spark, sf001, trips_df.join(harbor, "program_id", "left_anti")), rules, programs)
+    left = {a: spark.read.parquet(extracts.folder(a)).count() for a in own}
+    assert left == {"a/b:1": 0, "BBB2": own["BBB2"] - own["a/b:1"]} and after.count() == left["BBB2"]
 
 
 def test_views_stack_and_take_sql_parameters(spark, sf01):
@@ -77,14 +72,13 @@ def test_views_stack_and_take_sql_parameters(spark, sf01):
     assert enriched == spark.sql("SELECT count(*) FROM trips_with_weather").first()[0]
 
 
-def test_every_account_gets_a_folder_and_backslashes_are_plain(spark, sf001, tmp_path):
+def test_every_account_gets_a_folder_and_backslashes_are_plain(spark, sf001):
     """Access rules made up for the test: one matches nothing, one holds a backslash."""
-    from ridgeline.recovery.store import TableStore
     rules = spark.createDataFrame([("One", "AAA1", "%"), ("Two", "BBB2", "no such program"), ("Three", "CCC3", "\\%x\\")],
                                   "name string, account string, filter string")
-    store = TableStore(spark, str(tmp_path / "store"))
-    sharing.publish(store, sharing.trips_weather_for(spark, sf001), rules, spark.read.parquet(f"{sf001}/programs.parquet"))
-    rows = {a: spark.read.parquet(sharing.extract_folder(store, a)).count() for a in ("AAA1", "BBB2", "CCC3")}
+    extracts = sharing.Extracts(spark)
+    extracts.publish(sharing.trips_weather_for(spark, sf001), rules, spark.read.parquet(f"{sf001}/programs.parquet"))
+    rows = {a: spark.read.parquet(extracts.folder(a)).count() for a in ("AAA1", "BBB2", "CCC3")}
     assert rows["AAA1"] > 0 and rows["BBB2"] == rows["CCC3"] == 0
     names = spark.createDataFrame([("a\\b",), ("ab",)], "program_name string")
     rule = spark.createDataFrame([("X", "a\\_", False)], "acct string, filter string, is_publisher boolean")

@@ -13,7 +13,8 @@ from ridgeline.functions import documents as J
 from ridgeline.plans import weather
 from ridgeline.recovery.store import TableStore
 from ridgeline.sources.files import list_landings, read_landed_lines
-from tests.conftest import TABLES, assert_same
+from ridgeline.sources.tables import TABLES
+from tests.conftest import assert_same
 
 SQL_CHECKED = ["weather_observations", "conditions_by_city", "hourly_weather_summary",
                "trips_by_conditions", "trips_with_weather", "ridership_by_temperature_band",
