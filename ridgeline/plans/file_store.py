@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.plans.loads import LANDING_KEY, LOAD_HISTORY, TRIPS_WIDE, store_trip_lines
-from ridgeline.plans.logs import FACT_TABLE, STAGING_TABLE, land_into, query_facts, summarise_sessions, with_duration
+from ridgeline.plans.logs import FACT_TABLE, STAGING_TABLE, land_into, stored_query_facts, summarise_sessions, with_duration
 from ridgeline.plans.weather import hourly_summary, load_weather
 from ridgeline.functions.temporal import hour_of
 from ridgeline.recovery.store import Change, TableStore
@@ -64,7 +64,7 @@ def load_log_files(store: TableStore, files: str, folder: str = "logs") -> str |
 
     def facts(landed: DataFrame) -> list[Change]:
         last = store.read(FACT_TABLE).agg(F.max("query_uid")).first()[0] if store.exists(FACT_TABLE) else None
-        rows = query_facts(landed).withColumn("query_uid", F.col("query_uid") + F.lit(last or 0))
+        rows = stored_query_facts(landed, (last or 0) + 1)
         return [store.adding(FACT_TABLE, [store.write_part(FACT_TABLE, rows)], rows.schema), _recorded(store, LOG_HISTORY, landings)]
 
     return land_into(store, bodies, STAGING_TABLE, f"copy into {STAGING_TABLE} from {folder} on_error = skip_file", facts)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ridgeline.functions import documents as J
 from ridgeline.functions.temporal import hour_of, whole_seconds_between
 from ridgeline.operators.ranking import top_k_ranked
+from ridgeline.operators.sequences import numbered, numbered_without
 from ridgeline.recovery.store import Change, TableStore, rows_frame
 from ridgeline.session import run_dir
 from ridgeline.sources import logs as L
@@ -76,24 +77,32 @@ STAGING_TABLE = "stg_logs"
 IDS_SCHEMA = T.StructType([T.StructField("max_id", T.LongType())])
 
 
-def land(lines: DataFrame, first_id: int = 1, bad_files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Staging rows and the per-file report for one load of ``lines``.
+def parsed_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored records of ``lines`` with their file, and the files with errors (file_path, ``errors``).
 
-    Ids are ``first_id`` plus a monotonically increasing id taken right after
-    the records are generated from the scan, before any shuffle, so a retried
-    task reproduces the same ids.  They are distinct and positive but not
-    dense.  Files with errors (``bad_files``, by default derived from the
-    report) are stored first, so the anti-join that removes them broadcasts a
-    short list and leaves the records in place.
+    Bodies are parsed once; errors are counted in what was stored.
     """
-    report = L.file_validation(lines)
-    recs = L.records(lines).select(
-        "file_path", (F.monotonically_increasing_id() + F.lit(first_id)).alias("id_json"),
-        F.col("rec").alias("log_json"))
-    bad = settled(report.where(F.col("errors") > 0).select("file_path"), "bad-log-files") if bad_files is None else bad_files
-    landed = recs.join(bad.select("file_path"), "file_path", "left_anti").select(
-        "id_json", "log_json", F.current_timestamp().alias("dts_json"))
-    return landed, report
+    parsed = settled(L.parsed_records(lines), "parsed-log-records")
+    return parsed, settled(parsed.where("error").groupBy("file_path").agg(F.count("*").alias("errors")), "skipped-log-files")
+
+
+def land(lines: DataFrame, first_id: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Staging rows and the skipped files (file_path, ``errors``) for one load of ``lines``.
+
+    A file with any error is left out whole.  Ids are dense from ``first_id``
+    and the same whenever the result is read.
+    """
+    parsed, skipped = parsed_files(lines)
+    landed = numbered_without(parsed, "id_json", "file_path", skipped, first_id).select(
+        "id_json", F.col("rec").alias("log_json"), F.current_timestamp().alias("dts_json"))
+    return landed, skipped
+
+
+def landable(lines: DataFrame) -> DataFrame:
+    """``log_json`` of every record that ``land`` keeps, for reports that need no ids."""
+    parsed, skipped = parsed_files(lines)
+    bad = skipped.select(F.col("file_path").alias("bad"))
+    return parsed.join(bad, F.col("file_path").eqNullSafe(F.col("bad")), "left_anti").select(F.col("rec").alias("log_json"))
 
 
 def next_id(store: TableStore, table: str = STAGING_TABLE) -> int:
@@ -115,16 +124,13 @@ def land_into(store: TableStore, lines: DataFrame, table: str = STAGING_TABLE,
 
     ``also`` makes further changes from the landed rows, which join that commit.
 
-    The skipped-file list is written first and read back for the anti-join,
-    so the bodies are parsed once for the report and once for the records.
     The load's largest id is observed while the rows are written and goes to
     ``<table>_ids`` in the same commit.
     """
     spark = lines.sparkSession
-    skipped = L.file_validation(lines).where(F.col("errors") > 0).select("file_path", "errors")
-    skipped_part = store.write_part(f"{table}_skipped", skipped)
     first = next_id(store, table)
-    landed, _ = land(lines, first, spark.read.schema(skipped.schema).parquet(skipped_part))
+    landed, skipped = land(lines, first)
+    skipped_part = store.write_part(f"{table}_skipped", skipped)
     seen = Observation("landed_ids")
     landed_part = store.write_part(table, landed.observe(seen, F.max("id_json").alias("max_id")))
     largest = seen.get.get("max_id")
@@ -149,7 +155,7 @@ def log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_export_gzip(spark: SparkSession, data_dir: str, files: int = 5) -> DataFrame:
     """Write landed records as gzip JSON lines into at most ``files`` files, then read them back."""
     out = run_dir(spark, "log_export_gzip")
-    landed, _ = land(_lines(spark, data_dir))
+    landed = landable(_lines(spark, data_dir))
     write_json_lines(landed.select(F.to_json("log_json").alias("line")), out, files, "line")
     return spark.read.text(out).select(F.parse_json("value").alias("log_json"))
 
@@ -208,9 +214,15 @@ def query_facts(staged: DataFrame) -> DataFrame:
 FACT_TABLE = "log_query_facts"
 
 
+def stored_query_facts(staged: DataFrame, first_uid: int = 1) -> DataFrame:
+    """``query_facts``, stored once, with dense ``query_uid`` from ``first_uid``."""
+    facts = settled(query_facts(staged).drop("query_uid"), "query-facts")
+    return numbered(facts, "query_uid", first_uid).select(*FACT_COLUMNS)
+
+
 def build_facts(store: TableStore, staging: str = STAGING_TABLE, table: str = FACT_TABLE) -> str:
     """``CREATE OR REPLACE TABLE`` of the query facts from the staging table."""
-    return store.create_or_replace(table, query_facts(store.read(staging)),
+    return store.create_or_replace(table, stored_query_facts(store.read(staging)),
                                    f"create or replace table {table} as select ... from {staging}")
 
 
@@ -228,8 +240,7 @@ def log_query_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facts_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query facts computed from a landing of the log files, without storing them."""
-    landed, _ = land(_lines(spark, data_dir))
-    return query_facts(landed)
+    return query_facts(landable(_lines(spark, data_dir)).withColumn("id_json", F.monotonically_increasing_id() + 1))
 
 
 def summarise_sessions(facts: DataFrame) -> DataFrame:
@@ -332,7 +343,7 @@ def log_query_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     A job's queries are counted inside its record, so only one row per job and
     shape is aggregated and no job's time counts twice.
     """
-    landed, _ = land(_lines(spark, data_dir))
+    landed = landable(_lines(spark, data_dir))
     rec = F.col("log_json")
     jobs = landed.where(J.get(rec, "$.k") == BATCH_SUMMARY).select(F.explode(J.array_at(rec, "$.v.jobs")).alias("job"))
     asked = F.transform(J.array_at("job", "$.queries"), lambda q: F.struct(

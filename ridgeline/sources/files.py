@@ -38,22 +38,42 @@ def list_landings(spark: SparkSession, root: str, folder: str = "") -> DataFrame
                  .select("path", _under(root).alias("file_path"), F.col("length").alias("size"), _modified().alias("file_modified")))
 
 
-def read_landed_lines(spark: SparkSession, paths: str | list[str], root: str) -> DataFrame:
-    """Landed text files as (file_path, file_modified, line_number, line) rows.
+def _landed_text(reader, paths: str | list[str], root: str) -> DataFrame:
+    """Lines of text files with their file and the block they were read in."""
+    return (reader.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
+                  .select(_under(root).alias("file_path"), _modified().alias("file_modified"),
+                          F.col("_metadata.file_block_start").alias("block"), F.rtrim("value", F.lit("\r")).alias("line")))
 
-    ``file_path`` is relative to ``root`` and ``file_modified`` is the file's
-    modification time as wall-clock UTC.  Only line feeds end a line; a
-    carriage return before one is dropped.  The lines of each block of a file
-    are numbered where they were read, and the lines of its earlier blocks are
-    added, so a large file is numbered by as many tasks as read it.
+
+def with_line_numbers(text: DataFrame) -> DataFrame:
+    """Landed text as (file_path, file_modified, line_number, line) rows.
+
+    The lines of each block of a file are numbered where they were read, and
+    the lines of its earlier blocks are added, so a large file is numbered by
+    as many tasks as read it.
     """
-    read = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
-                .select(_under(root).alias("file_path"), _modified().alias("file_modified"),
-                        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id"),
-                        F.rtrim("value", F.lit("\r")).alias("line")))
+    read = text.withColumn("id", F.monotonically_increasing_id())
     read = settled(read, "landed-lines")  # so that blocks and ids stay as they were when lines are counted
     earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = read.groupBy("file_path", "block").agg(F.min("id").alias("first"), F.count("*").alias("lines")).select(
         "file_path", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
     return read.join(blocks, ["file_path", "block"]).select(
         "file_path", "file_modified", (F.col("id") + F.col("shift")).alias("line_number"), "line")
+
+
+def read_landed_lines(spark: SparkSession, paths: str | list[str], root: str) -> DataFrame:
+    """Landed text files as (file_path, file_modified, line_number, line) rows.
+
+    ``file_path`` is relative to ``root`` and ``file_modified`` is the file's
+    modification time as wall-clock UTC.  Only line feeds end a line; a
+    carriage return before one is dropped.
+    """
+    return with_line_numbers(_landed_text(spark.read, paths, root))
+
+
+def stream_landed_text(spark: SparkSession, inbox: str, files_per_batch: int) -> DataFrame:
+    """Text files as they arrive under ``inbox``; pass each batch to ``with_line_numbers``.
+
+    A file's lines always come in one batch, so files can be judged whole.
+    """
+    return _landed_text(spark.readStream.option("maxFilesPerTrigger", files_per_batch), inbox, inbox)

@@ -46,6 +46,16 @@ def records(lines: DataFrame) -> DataFrame:
     return parsed.select("file_path", "line_number", F.posexplode(_elements(F.col("parsed"))).alias("pos", "rec"))
 
 
+def parsed_records(lines: DataFrame) -> DataFrame:
+    """Every body parsed once: file_path, ``error`` and ``rec``, one row per record or invalid body.
+
+    Each task keeps the rows of a file together, in the order of its lines.
+    """
+    ordered = lines.select("file_path", "line_number", "body").sortWithinPartitions("file_path", "line_number")
+    parsed = ordered.select("file_path", F.explode_outer(J.valid_values("body")).alias("parsed"))
+    return parsed.select("file_path", F.col("parsed").isNull().alias("error"), F.explode(_elements(F.col("parsed"))).alias("rec"))
+
+
 def record_count(parsed: Column) -> Column:
     """Number of records a parsed body holds (0 for an invalid body)."""
     array = J.array_at(parsed, "$")

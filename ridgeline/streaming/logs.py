@@ -10,6 +10,8 @@ from ridgeline.functions import documents as J
 from ridgeline.plans import logs as P
 from ridgeline.recovery.store import TableStore
 from ridgeline.sources import logs as L
+from ridgeline.sources.files import stream_landed_text, with_line_numbers
+from ridgeline.sources.tables import settled
 from ridgeline.streaming.sink import exactly_once, run_available
 
 LOG_LINE_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()),
@@ -25,11 +27,16 @@ def log_line_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1000
 
 
 def ingest_logs(spark: SparkSession, inbox: str, root: str, checkpoint: str, files_per_batch: int = 1000):
-    """Land every arriving record into the staging table, skipping files with errors."""
+    """Land the records of every log file, plain or compressed, that arrives under ``inbox``.
+
+    Files with errors are skipped whole.  A stopped stream goes on from its
+    checkpoint and lands no file twice.
+    """
     def write(store: TableStore, batch: DataFrame, label: str) -> None:
-        P.land_into(store, batch, query_text=label)
+        bodies = settled(L.file_bodies(with_line_numbers(batch)), "arrived-log-bodies")
+        P.land_into(store, bodies, query_text=label)
     handler = exactly_once(spark, root, "log_ingest", write)
-    return run_available(log_line_stream(spark, inbox, files_per_batch), checkpoint, handler)
+    return run_available(stream_landed_text(spark, inbox, files_per_batch), checkpoint, handler)
 
 
 def activity_counts(lines: DataFrame) -> DataFrame:

@@ -32,22 +32,39 @@ def test_landing_keeps_whole_valid_files_with_distinct_ids(spark, sf01, raw_line
     landed = logs.log_landing(spark, sf01)
     rows = landed.select("id_json", F.to_json("log_json").alias("j")).collect()
     ids = [r.id_json for r in rows]
-    assert len(ids) == len(set(ids)) and min(ids) > 0
+    assert sorted(ids) == list(range(1, len(ids) + 1))
     def canonical(text):
         return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
     expected = sorted(canonical(json.dumps(r)) for r in model.landed_records(raw_lines))
     assert sorted(canonical(r.j) for r in rows) == expected
 
 
-def test_ids_continue_above_earlier_loads(spark, sf001, tmp_path):
+def test_ids_continue_above_earlier_loads_without_gaps(spark, sf01, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
-    lines = spark.read.parquet(f"{sf001}/log_lines.parquet")
-    logs.land_into(store, lines)
-    first_max = store.read(logs.STAGING_TABLE).agg(F.max("id_json")).first()[0]
+    lines = spark.read.parquet(f"{sf01}/log_lines.parquet")
     logs.land_into(store, lines)
-    ids = [r[0] for r in store.read(logs.STAGING_TABLE).select("id_json").collect()]
-    assert len(ids) == len(set(ids))
-    assert sorted(ids)[len(ids) // 2] > first_max
+    first = store.read(logs.STAGING_TABLE).count()
+    logs.land_into(store, lines.repartition(5))
+    ids = sorted(r[0] for r in store.read(logs.STAGING_TABLE).select("id_json").collect())
+    assert ids == list(range(1, 2 * first + 1))
+
+
+def test_one_file_is_numbered_by_many_tasks_and_skipped_files_take_no_ids(spark):
+    # Made-up records: a large file dealt to several tasks, one with an error, one without a path.
+    rows = [("large.json", i, f'{{"n": {i}}}') for i in range(1, 101)]
+    rows += [("bad.json", i, f'{{"n": {i}}}') for i in range(1, 41)] + [("bad.json", 41, '{"n": ')]
+    rows += [(None, 1, '[{"n": 1}, null]'), ("empty.json", 1, "[]")]
+    lines = spark.createDataFrame(rows, "file_path string, line_number long, body string").repartition(4, "line_number")
+    landed, skipped = logs.land(lines, 11)
+    once, again = ([tuple(r) for r in landed.select("id_json", F.to_json("log_json")).orderBy("id_json").collect()] for _ in range(2))
+    assert once == again and [i for i, _ in once] == list(range(11, 113))
+    assert sorted(text for _, text in once) == sorted([f'{{"n":{i}}}' for i in range(1, 101)] + ['{"n":1}', "null"])
+    assert [tuple(r) for r in skipped.collect()] == [("bad.json", 1)]
+
+
+def test_landing_nothing_gives_no_rows(spark):
+    landed, skipped = logs.land(spark.createDataFrame([], "file_path string, line_number long, body string"))
+    assert (landed.count(), skipped.count()) == (0, 0)
 
 
 def test_query_facts_match_model(spark, sf01, raw_lines):
@@ -58,7 +75,7 @@ def test_query_facts_match_model(spark, sf01, raw_lines):
     expected = model.fact_rows(model.landed_records(raw_lines))
     assert normalise(got) == normalise(expected)
     uids = [r[0] for r in facts.select("query_uid").collect()]
-    assert len(uids) == len(set(uids)) and min(uids) > 0
+    assert sorted(uids) == list(range(1, len(uids) + 1))
 
 
 def test_sessions_match_model(spark, sf01, raw_lines):
