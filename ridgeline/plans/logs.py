@@ -4,7 +4,7 @@ Records are landed file by file: a file with any body that fails strict
 parsing is skipped whole and reported.  Batch-summary records hold jobs,
 each with queries; flattening them is two generators per record, and the
 per-job numbering is computed with array functions inside the record, so the
-fact table is built without any shuffle.
+facts are built without any shuffle; stored facts are then given dense ids.
 """
 
 from __future__ import annotations
