@@ -19,6 +19,7 @@ from ridgeline.recovery.store import Change, TableStore
 from ridgeline.sources.files import list_landings, read_landed_lines
 from ridgeline.sources.logs import file_bodies
 from ridgeline.sources.tables import settled
+from ridgeline.sources.trip_csv import TRIP_FILES, Dialect
 
 WEATHER_HISTORY = "weather_loads"
 LOG_HISTORY = "log_loads"
@@ -38,12 +39,13 @@ def _recorded(store: TableStore, history: str, landings: DataFrame) -> Change:
     return store.adding(history, [store.write_part(history, rows)], rows.schema)
 
 
-def load_trip_files(store: TableStore, files: str, folder: str = "trips") -> str | None:
-    """Load new trip CSV files; None when there are none."""
+def load_trip_files(store: TableStore, files: str, folder: str = "trips", dialect: Dialect = TRIP_FILES) -> str | None:
+    """Load new trip CSV files, written as ``dialect`` says; None when there are none."""
     landings, paths = new_landings(store, files, folder, LOAD_HISTORY)
     if not paths:
         return None
-    return store_trip_lines(store, read_landed_lines(store.spark, paths, files), landings, f"copy into {TRIPS_WIDE} from {folder}")
+    lines = read_landed_lines(store.spark, paths, files, dialect.line_end)
+    return store_trip_lines(store, lines, landings, f"copy into {TRIPS_WIDE} from {folder}", dialect)
 
 
 def load_weather_files(store: TableStore, files: str, folder: str = "weather") -> str | None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ridgeline.recovery.store import Change, TableStore
 from ridgeline.session import run_dir
 from ridgeline.sources.tables import TRIPS_COLUMNS, read_lines_table, read_table, settled, small_dimension
-from ridgeline.sources.trip_csv import WIDE_COLUMNS, WIDE_SCHEMA, parse_lines
+from ridgeline.sources.trip_csv import TRIP_FILES, WIDE_COLUMNS, WIDE_SCHEMA, Dialect, parse_lines
 
 TRIPS_WIDE = "trips_wide"
 LOAD_HISTORY = "trips_wide_loads"
@@ -43,7 +43,7 @@ def stage_file_listing(spark: SparkSession, data_dir: str, prefix: str | None =
 
 
 def load_trip_lines(store: TableStore, lines: DataFrame, prefix: str | None = None,
-                    skip_loaded: bool = True) -> str | None:
+                    skip_loaded: bool = True, dialect: Dialect = TRIP_FILES) -> str | None:
     """Load the landings of ``lines`` (under ``prefix``) not yet in the load history.
 
     Returns the statement id, or None when there was nothing new to load.
@@ -56,12 +56,13 @@ def load_trip_lines(store: TableStore, lines: DataFrame, prefix: str | None = No
         return None
     selected = lines.join(todo.select("file_path", "file_modified"), ["file_path", "file_modified"], "left_semi")
     where = f" under {prefix}" if prefix else ""
-    return store_trip_lines(store, selected, todo, f"copy into {TRIPS_WIDE} from trip files{where}")
+    return store_trip_lines(store, selected, todo, f"copy into {TRIPS_WIDE} from trip files{where}", dialect)
 
 
-def store_trip_lines(store: TableStore, lines: DataFrame, todo: DataFrame, query_text: str) -> str:
+def store_trip_lines(store: TableStore, lines: DataFrame, todo: DataFrame, query_text: str,
+                     dialect: Dialect = TRIP_FILES) -> str:
     """Store the parsed ``lines`` of the landings ``todo``, their rejects and the history rows in one statement."""
-    parsed = parse_lines(lines).select(*REJECT_COLUMNS, *WIDE_COLUMNS, "accepted")
+    parsed = parse_lines(lines, dialect=dialect).select(*REJECT_COLUMNS, *WIDE_COLUMNS, "accepted")
     seen = Observation("trip_lines")
     counted = parsed.observe(seen, F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad"))
     batch = store.write_part(f"{TRIPS_WIDE}_batches", counted, partition_by=["accepted"])

@@ -38,9 +38,9 @@ def list_landings(spark: SparkSession, root: str, folder: str = "") -> DataFrame
                  .select("path", _under(root).alias("file_path"), F.col("length").alias("size"), _modified().alias("file_modified")))
 
 
-def _landed_text(reader, paths: str | list[str], root: str) -> DataFrame:
+def _landed_text(reader, paths: str | list[str], root: str, line_end: str = "\n") -> DataFrame:
     """Lines of text files with their file and the block they were read in."""
-    return (reader.option("recursiveFileLookup", "true").option("lineSep", "\n").text(paths)
+    return (reader.option("recursiveFileLookup", "true").option("lineSep", line_end).text(paths)
                   .select(_under(root).alias("file_path"), _modified().alias("file_modified"),
                           F.col("_metadata.file_block_start").alias("block"), F.rtrim("value", F.lit("\r")).alias("line")))
 
@@ -61,14 +61,14 @@ def with_line_numbers(text: DataFrame) -> DataFrame:
         "file_path", "file_modified", (F.col("id") + F.col("shift")).alias("line_number"), "line")
 
 
-def read_landed_lines(spark: SparkSession, paths: str | list[str], root: str) -> DataFrame:
+def read_landed_lines(spark: SparkSession, paths: str | list[str], root: str, line_end: str = "\n") -> DataFrame:
     """Landed text files as (file_path, file_modified, line_number, line) rows.
 
     ``file_path`` is relative to ``root`` and ``file_modified`` is the file's
-    modification time as wall-clock UTC.  Only line feeds end a line; a
-    carriage return before one is dropped.
+    modification time as wall-clock UTC.  Only ``line_end`` ends a line; a
+    carriage return before it is dropped.
     """
-    return with_line_numbers(_landed_text(spark.read, paths, root))
+    return with_line_numbers(_landed_text(spark.read, paths, root, line_end))
 
 
 def stream_landed_text(spark: SparkSession, inbox: str, files_per_batch: int) -> DataFrame:
