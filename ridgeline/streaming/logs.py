@@ -8,9 +8,9 @@ from pyspark.sql import types as T
 
 from ridgeline.functions import documents as J
 from ridgeline.plans import logs as P
-from ridgeline.recovery.store import TableStore
+from ridgeline.recovery.store import Change, TableStore
 from ridgeline.sources import logs as L
-from ridgeline.sources.files import stream_landed_text, with_line_numbers
+from ridgeline.sources.files import in_read_order, stream_landed_text, with_line_numbers
 from ridgeline.sources.tables import settled
 from ridgeline.streaming.sink import exactly_once, run_available
 
@@ -18,6 +18,7 @@ LOG_LINE_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()),
                                 T.StructField("line_number", T.LongType()),
                                 T.StructField("body", T.StringType())])
 WINDOW_TABLE = "log_activity_5min"
+ARRIVED_TABLE = "arrived_log_lines"
 
 
 def log_line_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
@@ -29,14 +30,25 @@ def log_line_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1000
 def ingest_logs(spark: SparkSession, inbox: str, root: str, checkpoint: str, files_per_batch: int = 1000):
     """Land the records of every log file, plain or compressed, that arrives under ``inbox``.
 
-    Files with errors are skipped whole.  A stopped stream goes on from its
-    checkpoint and lands no file twice.
+    Log files are many and small, so a batch of the stream only stores their
+    lines.  All that has arrived is then landed in one load, whose commit also
+    empties the table of arrived lines.  Files with errors are skipped whole.
+    A stopped stream goes on from its checkpoint and lands no file twice.
     """
     def write(store: TableStore, batch: DataFrame, label: str) -> None:
-        bodies = settled(L.file_bodies(with_line_numbers(batch)), "arrived-log-bodies")
-        P.land_into(store, bodies, query_text=label)
-    handler = exactly_once(spark, root, "log_ingest", write)
-    return run_available(stream_landed_text(spark, inbox, files_per_batch), checkpoint, handler)
+        store.append(ARRIVED_TABLE, in_read_order(batch), label)
+    query = run_available(stream_landed_text(spark, inbox, files_per_batch), checkpoint, exactly_once(spark, root, "log_ingest", write))
+    land_arrived(TableStore(spark, root, user_name="stream:log_ingest"))
+    return query
+
+
+def land_arrived(store: TableStore) -> None:
+    """Land the log lines that have arrived since the last landing, if any."""
+    if not store.parts_of(ARRIVED_TABLE):
+        return
+    arrived = store.read(ARRIVED_TABLE)
+    bodies = settled(L.file_bodies(with_line_numbers(arrived)), "arrived-log-bodies")
+    P.land_into(store, bodies, also=lambda landed: [Change(ARRIVED_TABLE, arrived.schema)])
 
 
 def activity_counts(lines: DataFrame) -> DataFrame:
