@@ -152,7 +152,8 @@ def parse_lines(lines: DataFrame, line_col: str = "line", dialect: Dialect = TRI
     """
     if dialect.header_lines:
         lines = lines.where(F.col("line_number") > dialect.header_lines)
-    with_fields = lines.withColumn("_fields", split_fields(F.col(line_col), dialect))
+    # A generator, so that filters on typed columns read the fields and do not split the line again for each of them.
+    with_fields = lines.select("*", F.explode(F.array(split_fields(F.col(line_col), dialect))).alias("_fields"))
     raw = {f.name: F.get(F.col("_fields"), i) for i, f in enumerate(WIDE_SCHEMA.fields)}
     typed = with_fields.select("*", *[_convert(raw[f.name], f.dataType, dialect).alias(f.name) for f in WIDE_SCHEMA.fields])
     failures = [F.when(raw[f.name].isNotNull() & F.col(f.name).isNull(), F.lit(f.name))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.plans import file_store, loads
 from ridgeline.recovery.store import TableStore
-from ridgeline.sources.trip_csv import Dialect, split_fields
+from ridgeline.sources.trip_csv import Dialect, parse_lines, split_fields
 
 DIALECTS = [Dialect(delimiter=";", quote="'", escape=None), Dialect(delimiter="\t", escape=None),
             Dialect(delimiter="^", quote="]", escape="-"), Dialect(delimiter="|", quote=None),
@@ -57,3 +57,9 @@ def test_files_of_another_dialect_load(spark, tmp_path):
     assert (str(row.stoptime), row.start_station_name, row.end_station_name, row.membership_type, row.birth_year, row.gender) == (
         "2019-01-05 08:15:00", "A; 'B'", None, "Gold, new", None, 1)
     assert [(r.line_number, r.reason) for r in store.read(loads.REJECTS).collect()] == [(3, "does not convert: starttime,stoptime")]
+
+
+def test_filters_on_parsed_lines_split_each_line_once(spark):
+    lines = spark.createDataFrame([("60,2020-01-01 00:00:00",)], "line string")
+    plan = parse_lines(lines).where("accepted").select("starttime", "tripduration")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("\\G") == 1
