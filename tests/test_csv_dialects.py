@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ridgeline.plans import file_store, loads
 from ridgeline.recovery.store import TableStore
 from ridgeline.sources.trip_csv import Dialect, parse_lines, split_fields
+from ridgeline.streaming.trips import hourly_totals
 
 DIALECTS = [Dialect(delimiter=";", quote="'", escape=None), Dialect(delimiter="\t", escape=None),
             Dialect(delimiter="^", quote="]", escape="-"), Dialect(delimiter="|", quote=None),
@@ -63,3 +64,8 @@ def test_filters_on_parsed_lines_split_each_line_once(spark):
     lines = spark.createDataFrame([("60,2020-01-01 00:00:00",)], "line string")
     plan = parse_lines(lines).where("accepted").select("starttime", "tripduration")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("\\G") == 1
+
+
+def test_hourly_totals_of_trip_files_split_each_line_once(spark):
+    lines = spark.createDataFrame([("60,2020-01-01 00:00:00",)], "line string")
+    assert hourly_totals(lines)._jdf.queryExecution().optimizedPlan().toString().count("\\G") == 1
