@@ -10,8 +10,10 @@ band.  Linked texts form classes.
 
 Texts of a group that its leader left apart are searched further.  They are
 grouped by their rarest shingles, one of which any two near duplicates share,
-and compared with several leaders of each group.  So a text never meets more
-than its groups' leaders, however many texts are alike.
+and compared with several leaders of each group.  Texts of a group that are
+still in different classes then all meet each other: their shared shingles are
+counted, first by a bound from short bitmaps, and those that share enough are
+aligned.  So only texts that no leader joins cost more than a few comparisons.
 
 Texts that are equal up to letter case and punctuation are joined before any
 sketch is compared, so thousands of copies cost no more than one.
@@ -37,6 +39,10 @@ MIN_SIMILARITY = 0.8
 SKETCHES = 12
 #: Leaders of each group of texts with a rare shingle in common.
 LEADERS = 8
+#: Words of 64 bits in the bitmap that bounds how many shingles two texts share.
+BITMAP_WORDS = 16
+#: Texts of one group that one task compares with the rest of the group.
+GROUP_PART = 1024
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: Words sketched at once, beyond which a batch is cut between texts.
 RUN_WORDS = 1 << 20
@@ -179,24 +185,41 @@ def _divided(groups: DataFrame, labels: DataFrame) -> DataFrame:
     return groups.join(several, "key").select("content").distinct()
 
 
+def bitmaps(shingles: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A row of bits for every text, each telling whether an odd number of its shingles fall there.
+
+    Two rows differ in no more bits than there are shingles that only one of the texts has.
+    """
+    text = np.repeat(np.arange(len(stops)), np.diff(stops, prepend=0))
+    spread = _mixed(shingles)
+    out = np.zeros((len(stops), BITMAP_WORDS), np.uint64)
+    np.bitwise_xor.at(out, (text, (spread >> np.uint64(32)) % np.uint64(BITMAP_WORDS)), np.uint64(1) << (spread >> np.uint64(58)))
+    return out.view(np.int64)
+
+
 def _shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces the word hashes, the last column, by the labelled shingles."""
+    """Replaces the word hashes, the last column, by the labelled shingles and their bitmap."""
     for batch in batches:
         shingles, stops = labelled_shingles(*_flat(batch.column(batch.num_columns - 1)))
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], stops]), pa.int32()), pa.array(shingles.view(np.int64)))
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], [*batch.schema.names[:-1], "shingles"])
+        bits = pa.ListArray.from_arrays(pa.array(np.arange(len(stops) + 1) * BITMAP_WORDS, pa.int32()), pa.array(bitmaps(shingles, stops).ravel()))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists, bits], [*batch.schema.names[:-1], "shingles", "bits"])
 
 
-def _rare_places(texts: DataFrame, least: float) -> DataFrame:
-    """The rarest shingles of every text (``content``, ``text``), each with its ``place`` and the text's ``size``.
+def _shingle_sets(texts: DataFrame) -> DataFrame:
+    """``content``, ``shingles`` and ``bits`` of every text (``content``, ``text``), stored."""
+    hashed = texts.select("content", word_hashes(F.col("text")).alias("hashes"))
+    return settled(hashed.mapInArrow(_shingle_batches, "content string, shingles array<long>, bits array<long>"), "near-shingles")
+
+
+def _rare_places(sets: DataFrame, least: float) -> DataFrame:
+    """The rarest shingles of every text, each with its ``place`` and the text's ``size``.
 
     With the shingles of every text in one order, the rarest first, two near
     duplicates share one among the first of both: were there none, too few
     would be left to share.
     """
-    hashed = texts.select("content", word_hashes(F.col("text")).alias("hashes"))
-    listed = settled(hashed.mapInArrow(_shingle_batches, "content string, shingles array<long>").select(
-        "content", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "near-shingles")
+    listed = sets.select("content", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = listed.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
     own = Window.partitionBy("content")
     # Shingles of one text only come first in it; they are counted but match nothing.
@@ -206,6 +229,16 @@ def _rare_places(texts: DataFrame, least: float) -> DataFrame:
                    "near-rare-shingles")
 
 
+def _shared_needed(least: float) -> Column:
+    """Shingles that two texts of ``size`` and ``its_size`` share at least if they are near duplicates."""
+    return (F.col("size") + F.col("its_size")) * (least / (1 + least)) - 1e-6
+
+
+def _enough_left(least: float) -> Column:
+    """Whether what follows a shared shingle in both texts can be enough for the similarity."""
+    return F.least(F.col("size") - F.col("place"), F.col("its_size") - F.col("its_place")) + 1 >= _shared_needed(least)
+
+
 def _leader_pairs(places: DataFrame, labels: DataFrame, least: float) -> DataFrame:
     """Each text with the leaders of its rarest shingles that have another label and can be near duplicates.
 
@@ -217,21 +250,47 @@ def _leader_pairs(places: DataFrame, labels: DataFrame, least: float) -> DataFra
     order = Window.partitionBy("shingle").orderBy(F.xxhash64("content"), "content")
     leaders = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LEADERS).select(
         "shingle", *(F.col(c).alias(f"its_{c}") for c in ("content", "label", "size", "place")))
-    rest = F.least(F.col("size") - F.col("place"), F.col("its_size") - F.col("its_place")) + 1
-    enough = rest >= (F.col("size") + F.col("its_size")) * (least / (1 + least)) - 1e-6
-    return named.join(leaders, "shingle").where((F.col("label") != F.col("its_label")) & enough).select(
+    return named.join(leaders, "shingle").where((F.col("label") != F.col("its_label")) & _enough_left(least)).select(
         F.least("content", "its_content").alias("a"), F.greatest("content", "its_content").alias("b")).distinct()
 
 
+def _remaining_pairs(places: DataFrame, classes: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """All pairs of texts of different ``classes`` (``content``, ``label``) that share enough shingles to be near duplicates.
+
+    Groups of no more than ``LEADERS`` texts are left out: there each text has
+    met all others.  A large group is dealt to several tasks.
+    """
+    named = places.join(classes, "content")
+    wide = named.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("label").alias("low"), F.max("label").alias("high")).where(
+        (F.col("texts") > LEADERS) & (F.col("low") < F.col("high"))).select("shingle", F.ceil(F.col("texts") / GROUP_PART).alias("parts"))
+    met = named.join(wide, "shingle").join(sets.select("content", "bits"), "content")
+    every = met.select("shingle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+                       *(F.col(c).alias(f"its_{c}") for c in ("content", "label", "size", "place", "bits")))
+    differing = sum((F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("its_bits", F.lit(i)))) for i in range(BITMAP_WORDS)), F.lit(0))
+    most = (F.col("size") + F.col("its_size") - differing) / 2
+    pairs = met.withColumn("part", F.pmod(F.xxhash64("content"), "parts")).join(every, ["shingle", "part"]).where(
+        (F.col("content") < F.col("its_content")) & (F.col("label") != F.col("its_label")) & _enough_left(least)
+        & (most >= _shared_needed(least))).select(F.col("content").alias("a"), F.col("its_content").alias("b")).distinct()
+    one = sets.select(F.col("content").alias("a"), F.col("shingles").alias("one"), F.size("shingles").alias("size"))
+    other = sets.select(F.col("content").alias("b"), F.col("shingles").alias("other"), F.size("shingles").alias("its_size"))
+    return settled(settled(pairs, "near-candidates").join(one, "a").join(other, "b").where(
+        F.size(F.array_intersect("one", "other")) >= _shared_needed(least)).select("a", "b"), "near-candidates")
+
+
 def _further_links(groups: DataFrame, pairs: DataFrame, links: DataFrame, found: DataFrame, least: float) -> DataFrame:
     """``links`` and those between texts of one group that comparing them with its leader did not join."""
     labels = _merged(_merged(groups.select("content", F.col("content").alias("label")).distinct(), links), links)
     apart = settled(_divided(groups.where("members > 2"), labels), "near-apart")
     if apart.isEmpty():
         return links
-    places = _rare_places(found.join(apart, "content", "left_semi").dropDuplicates(["content"]), least)
+    sets = _shingle_sets(found.join(apart, "content", "left_semi").dropDuplicates(["content"]))
+    places = _rare_places(sets, least)
     fresh = settled(_leader_pairs(places, labels, least).join(pairs, ["a", "b"], "left_anti"), "near-candidates")
-    return links.unionByName(_verified(fresh, found, least))
+    links = links.unionByName(_verified(fresh, found, least))
+    classes = apart.join(components(links), F.col("content") == F.col("node"), "left").select(
+        "content", F.coalesce("component", "content").alias("label"))
+    remaining = _remaining_pairs(places, settled(classes, "near-labels"), sets, least)
+    return links if remaining.isEmpty() else links.unionByName(_verified(remaining, found, least))
 
 
 def _named_classes(docs: DataFrame, min_similarity: float, sketch_count: int) -> DataFrame:

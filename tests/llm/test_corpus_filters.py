@@ -9,6 +9,7 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -122,6 +123,26 @@ def test_near_duplicates_in_a_large_family(spark, monkeypatch):
     assert pairs[1] < 2.5 * pairs[0] and pairs[1] < 20 * 600
 
 
+def test_near_duplicates_that_no_leader_joins(spark):
+    """In a large family whose similarities lie on both sides of the threshold, every pair above it shares a class."""
+    texts = near_family(250, 8100)
+    rows = near_dedup.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r.doc_id: r.class_id for r in rows}
+    lists = [np.unique([hash(tuple(w[i:i + 5])) for i in range(len(w) - 4)]) for w in map(str.split, texts)]
+    shared = [(a, b, len(np.intersect1d(lists[a], lists[b], assume_unique=True))) for a in range(len(texts)) for b in range(a)]
+    alike = [(a, b) for a, b, both in shared if both >= 0.8 * (len(lists[a]) + len(lists[b]) - both)]
+    assert len(alike) > 5_000 and [(a, b) for a, b in alike if found[a] != found[b]] == []
+
+
+def test_bitmaps_bound_the_shingles_that_differ():
+    rng = np.random.default_rng(4)
+    shingles = rng.integers(0, 2 ** 63, 1000).astype(np.uint64)
+    one, other = shingles[:600], shingles[50:700]
+    first, empty, second = near_dedup.bitmaps(np.concatenate([one, other]), np.array([600, 600, 1250]))
+    differing = sum(int(x).bit_count() for x in (first ^ second).view(np.uint64))
+    assert 120 < differing <= 150 and not empty.any()
+
+
 def test_rows_that_share_an_id_go_by_their_text(spark):
     text = prose(300, 100)
     table = spark.createDataFrame([(1, text), (2, text + " more"), (2, prose(301, 100))], "doc_id long, text string")
