@@ -86,6 +86,21 @@ def test_demand_model_beats_the_mean_on_held_out_hours(spark, sf01):
     assert model_rmse < base_rmse
 
 
+def test_trips_to_learn_from_are_dealt_out(spark):
+    """One task reads the trips, but no piece kept for training holds them all."""
+    frame = spark.range(0, 60_000, numPartitions=1).select((F.col("id") - 10).alias("tripduration"))
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    before = {size: spark.conf.get(size) for size in sizes}
+    for size in sizes:
+        spark.conf.set(size, "32k")
+    try:
+        pieces = models.learnable_trips(frame, 50_000).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    finally:
+        for size in sizes:
+            spark.conf.set(size, before[size])
+    assert sum(pieces) == 49_999 and max(pieces) < 25_000
+
+
 def test_duration_model_scores_every_trip_and_flags_bad_ones(spark, sf01, trips):
     scored = models.trip_duration_model(spark, sf01)
     assert scored.count() == len(trips)
