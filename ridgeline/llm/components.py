@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from ridgeline.sources.tables import settled
 
@@ -11,34 +12,44 @@ from ridgeline.sources.tables import settled
 def components(links: DataFrame) -> DataFrame:
     """``node`` and the smallest node it is connected to, from links ``a``, ``b``.
 
-    Alternates two steps until nothing changes: every node points its larger
-    neighbours, then its smaller ones, at the smallest of them all.  Each
-    round is written to the shared folder; paths shorten by half or more in
-    every round.  Nodes without links, and loops, give no row.
+    Alternates two steps until only stars are left: every node points its
+    larger neighbours, then its smaller ones, at the smallest of them all.
+    Each round is written to the shared folder; paths shorten by half or more
+    in every round.  Nodes without links, and loops, give no row.
     """
     links = links.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
-    before = None
     while True:
         links = settled(_point_lower(_point_higher(links)), "components")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == before:
+        if _between(links).isEmpty():
             break
-        before = state
     smallest = links.select(F.col("low").alias("node"), F.col("low").alias("component"))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(smallest.distinct())
 
 
+def _between(links: DataFrame) -> DataFrame:
+    """Nodes with a smaller neighbour that also have another neighbour; stars have none."""
+    ends = F.array(F.struct(F.col("high").alias("node"), F.lit(1).alias("smaller")), F.struct(F.col("low").alias("node"), F.lit(0).alias("smaller")))
+    return links.select(F.inline(ends)).groupBy("node").agg(F.max("smaller").alias("smaller"), F.count("*").alias("ends")).where("smaller = 1 AND ends > 1")
+
+
+def _least(value: str, node: str) -> Column:
+    """The smallest ``value`` of each ``node``.
+
+    The rows of a node come in order, so the first one tells, and none of
+    them has to be kept or joined.
+    """
+    return F.first(value).over(Window.partitionBy(node).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
 def _point_higher(links: DataFrame) -> DataFrame:
-    both = links.select(F.col("high").alias("node"), F.col("low").alias("next")).unionByName(
-        links.select(F.col("low").alias("node"), F.col("high").alias("next")))
-    least = both.groupBy("node").agg(F.min("next").alias("least"))
-    return both.where(F.col("next") > F.col("node")).join(least, "node").select(
-        F.col("next").alias("high"), F.least("node", "least").alias("low")).distinct()
+    ends = F.array(F.struct(F.col("high").alias("node"), F.col("low").alias("next")),
+                   F.struct(F.col("low").alias("node"), F.col("high").alias("next")))
+    both = links.select(F.inline(ends)).withColumn("least", _least("next", "node"))
+    return both.where(F.col("next") > F.col("node")).select(F.col("next").alias("high"), F.least("node", "least").alias("low")).distinct()
 
 
 def _point_lower(links: DataFrame) -> DataFrame:
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
-    moved = links.join(least, "high").where(F.col("low") != F.col("least")).select(
-        F.col("low").alias("high"), F.col("least").alias("low"))
-    return moved.unionByName(least.select("high", F.col("least").alias("low"))).distinct()
+    """The link to the smallest neighbour stays; the other neighbours are linked to that one instead."""
+    return links.withColumn("least", _least("low", "high")).select(
+        F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low")).alias("high"), F.col("least").alias("low")).distinct()

@@ -8,12 +8,12 @@ agree on a sketch are compared with one leader of their group, a different one
 for each sketch, and links are verified by aligning the two sequences within a
 band.  Linked texts form classes.
 
-Texts of a group that its leader left apart are searched further.  They are
-grouped by their rarest shingles, one of which any two near duplicates share,
-and compared with several leaders of each group.  Texts of a group that are
-still in different classes then all meet each other: their shared shingles are
-counted, first by a bound from short bitmaps, and those that share enough are
-aligned.  So only texts that no leader joins cost more than a few comparisons.
+Texts of a group that are then still in different classes are searched
+further.  They are grouped by their rarest shingles, one of which any two near
+duplicates share, and all texts of different classes in such a group meet each
+other: their shared shingles are counted, first by a bound from short bitmaps,
+and those that share enough are aligned.  So only texts that no leader joins
+cost more than a few comparisons.
 
 Texts that are equal up to letter case and punctuation are joined before any
 sketch is compared, so thousands of copies cost no more than one.
@@ -37,8 +37,6 @@ from ridgeline.sources.tables import read_table, settled
 MIN_SIMILARITY = 0.8
 #: Texts of similarity 0.8 agree on a sketch with a chance of about 0.64, so one pair in 200,000 agrees on none.
 SKETCHES = 12
-#: Leaders of each group of texts with a rare shingle in common.
-LEADERS = 8
 #: Words of 64 bits in the bitmap that bounds how many shingles two texts share.
 BITMAP_WORDS = 16
 #: Texts of one group that one task compares with the rest of the group.
@@ -170,19 +168,17 @@ def _verified(pairs: DataFrame, found: DataFrame, least: float) -> DataFrame:
     return settled(both.mapInArrow(lambda batches: _verify_batches(batches, least), "a string, b string").distinct(), "near-links")
 
 
-def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``labels`` (``content``, ``label``) after each label gives way to the smallest one that it is linked to."""
-    ends = links.join(labels.select(F.col("content").alias("a"), F.col("label").alias("one")), "a").join(
-        labels.select(F.col("content").alias("b"), F.col("label").alias("other")), "b").where("one != other")
-    lower = ends.groupBy(F.greatest("one", "other").alias("label")).agg(F.min(F.least("one", "other")).alias("lower"))
-    return settled(labels.join(lower, "label", "left").select("content", F.coalesce("lower", "label").alias("label")), "near-labels")
+def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """Every ``content`` of ``texts`` with the class that ``links`` put it in as ``label``, stored."""
+    return settled(texts.join(components(links).withColumnRenamed("node", "content"), "content", "left").select(
+        "content", F.coalesce("component", "content").alias("label")), "near-labels")
 
 
-def _divided(groups: DataFrame, labels: DataFrame) -> DataFrame:
-    """``content`` of the texts in ``groups`` that hold more than one label."""
-    named = groups.join(labels, "content")
+def _divided(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """The texts in those ``groups`` that hold more than one class, with their class, stored."""
+    named = groups.join(classes, "content")
     several = named.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-    return groups.join(several, "key").select("content").distinct()
+    return settled(named.join(several, "key").select("content", "label").distinct(), "near-apart")
 
 
 def bitmaps(shingles: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -239,30 +235,16 @@ def _enough_left(least: float) -> Column:
     return F.least(F.col("size") - F.col("place"), F.col("its_size") - F.col("its_place")) + 1 >= _shared_needed(least)
 
 
-def _leader_pairs(places: DataFrame, labels: DataFrame, least: float) -> DataFrame:
-    """Each text with the leaders of its rarest shingles that have another label and can be near duplicates.
-
-    What follows the first shared shingle must be enough for the similarity;
-    this refuses texts that have only a common passage.  Shingles of the same
-    texts have the same leaders, and small groups consist of leaders.
-    """
-    named = places.join(labels, "content")
-    order = Window.partitionBy("shingle").orderBy(F.xxhash64("content"), "content")
-    leaders = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LEADERS).select(
-        "shingle", *(F.col(c).alias(f"its_{c}") for c in ("content", "label", "size", "place")))
-    return named.join(leaders, "shingle").where((F.col("label") != F.col("its_label")) & _enough_left(least)).select(
-        F.least("content", "its_content").alias("a"), F.greatest("content", "its_content").alias("b")).distinct()
-
-
 def _remaining_pairs(places: DataFrame, classes: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """All pairs of texts of different ``classes`` (``content``, ``label``) that share enough shingles to be near duplicates.
 
-    Groups of no more than ``LEADERS`` texts are left out: there each text has
-    met all others.  A large group is dealt to several tasks.
+    What follows the first shared shingle must be enough for the similarity;
+    this refuses texts that have only a common passage.  A large group is
+    dealt to several tasks.
     """
     named = places.join(classes, "content")
     wide = named.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("label").alias("low"), F.max("label").alias("high")).where(
-        (F.col("texts") > LEADERS) & (F.col("low") < F.col("high"))).select("shingle", F.ceil(F.col("texts") / GROUP_PART).alias("parts"))
+        "low < high").select("shingle", F.ceil(F.col("texts") / GROUP_PART).alias("parts"))
     met = named.join(wide, "shingle").join(sets.select("content", "bits"), "content")
     every = met.select("shingle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
                        *(F.col(c).alias(f"its_{c}") for c in ("content", "label", "size", "place", "bits")))
@@ -277,20 +259,22 @@ def _remaining_pairs(places: DataFrame, classes: DataFrame, sets: DataFrame, lea
         F.size(F.array_intersect("one", "other")) >= _shared_needed(least)).select("a", "b"), "near-candidates")
 
 
-def _further_links(groups: DataFrame, pairs: DataFrame, links: DataFrame, found: DataFrame, least: float) -> DataFrame:
-    """``links`` and those between texts of one group that comparing them with its leader did not join."""
-    labels = _merged(_merged(groups.select("content", F.col("content").alias("label")).distinct(), links), links)
-    apart = settled(_divided(groups.where("members > 2"), labels), "near-apart")
+def _further_links(groups: DataFrame, classes: DataFrame, found: DataFrame, least: float) -> DataFrame | None:
+    """Links between texts of one group that comparing them with its leader left in different ``classes``; None if there are none."""
+    apart = _divided(groups.where("members > 2"), classes)
     if apart.isEmpty():
-        return links
+        return None
     sets = _shingle_sets(found.join(apart, "content", "left_semi").dropDuplicates(["content"]))
-    places = _rare_places(sets, least)
-    fresh = settled(_leader_pairs(places, labels, least).join(pairs, ["a", "b"], "left_anti"), "near-candidates")
-    links = links.unionByName(_verified(fresh, found, least))
-    classes = apart.join(components(links), F.col("content") == F.col("node"), "left").select(
-        "content", F.coalesce("component", "content").alias("label"))
-    remaining = _remaining_pairs(places, settled(classes, "near-labels"), sets, least)
-    return links if remaining.isEmpty() else links.unionByName(_verified(remaining, found, least))
+    links = _verified(_remaining_pairs(_rare_places(sets, least), apart, sets, least), found, least)
+    return None if links.isEmpty() else links
+
+
+def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` after those that ``links`` connect have become one."""
+    ends = links.join(classes.select(F.col("content").alias("a"), F.col("label").alias("one")), "a").join(
+        classes.select(F.col("content").alias("b"), F.col("label").alias("other")), "b").select(F.col("one").alias("a"), F.col("other").alias("b"))
+    return classes.join(components(ends).withColumnRenamed("node", "label"), "label", "left").select(
+        "content", F.coalesce("component", "label").alias("label"))
 
 
 def _named_classes(docs: DataFrame, min_similarity: float, sketch_count: int) -> DataFrame:
@@ -314,11 +298,15 @@ def _named_classes(docs: DataFrame, min_similarity: float, sketch_count: int) ->
     source = source.withColumn("content", content_key(F.col("text")))
     found = settled(source.join(wanted, (source["content"] == wanted["wanted"]) & source["doc_id"].eqNullSafe(wanted["wanted_id"]), "left_semi").select(
         "content", "text"), "near-texts")
-    links = _further_links(groups.drop("leader"), pairs, _verified(pairs, found, min_similarity), found, min_similarity)
+    links = _verified(pairs, found, min_similarity)
+    classes = _classes(found.select("content").distinct(), links)
+    further = _further_links(groups.drop("leader"), classes, found, min_similarity)
+    if further is not None:
+        links, classes = links.unionByName(further).distinct(), _joined(classes, further)
 
     linked = links.select(F.col("a").alias("content")).unionByName(links.select(F.col("b").alias("content"))).groupBy("content").agg(
         F.count("*").alias("links"))
-    grouped = components(links).join(linked, F.col("node") == F.col("content")).select("content", "component", "links")
+    grouped = classes.join(linked, "content").select("content", F.col("label").alias("component"), "links")
     named = drawn.select("doc_id", "text_hash", "content").join(grouped, "content", "left").select(
         "doc_id", "text_hash", F.coalesce("component", "content").alias("component"), F.coalesce("links", F.lit(0)).alias("links"))
     classes = named.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ridgeline.llm import (chat_format, components, decontamination, exact_dedup, near_dedup, packing, secrets, sharding,
                            url_filters)
 from ridgeline.llm.text import explode_shingles
+from ridgeline.sources.tables import settled
 
 DOCS = "doc_id long, text string, score int, slot string, kept string"
 
@@ -154,6 +155,14 @@ def test_components_join_a_long_chain(spark):
     assert {(r.node, r.component) for r in components.components(links).collect()} == {(i, 1) for i in range(1, 41)} | {(100, 100), (101, 100)}
 
 
+def test_components_take_one_round_for_stars(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(components, "settled", lambda df, job: stored.append(job) or settled(df, job))
+    links = spark.createDataFrame([(1, i) for i in range(2, 9)] + [(20, 21)], "a long, b long")
+    assert {(r.node, r.component) for r in components.components(links).collect()} == {(i, 1) for i in range(1, 9)} | {(20, 20), (21, 20)}
+    assert len(stored) == 1
+
+
 def test_contained_items(spark, docs, nothing):
     passage, other = prose(50, 40), prose(51, 40)
     held = spark.createDataFrame([(20, prose(60, 3000) + " " + passage.upper() + ", " + prose(61, 3000), 0, "", ""), (21, prose(62, 50), 0, "", "")], DOCS)
