@@ -32,7 +32,8 @@ def trips_hourly_stream(spark: SparkSession, inbox: str, root: str, checkpoint:
 
     The running totals live in the stream's state, one row per hour of
     history; each micro-batch appends the hours it changed.  No watermark is
-    set, so a file landing weeks late still updates its hours.
+    set, so a file landing weeks late still updates its hours.  Lines are
+    dealt to all tasks before they are parsed, however few files bring them.
     """
     stream = (spark.readStream.schema(TRIP_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
                    .parquet(inbox))
@@ -40,7 +41,7 @@ def trips_hourly_stream(spark: SparkSession, inbox: str, root: str, checkpoint:
     def write(store: TableStore, batch: DataFrame, label: str) -> None:
         add_totals(store, HOURLY_TABLE, batch, label)
     handler = exactly_once(spark, root, "trips_hourly", write)
-    query = (hourly_totals(stream).writeStream.outputMode("update").foreachBatch(handler)
+    query = (hourly_totals(stream.repartition("file_path", "line_number")).writeStream.outputMode("update").foreachBatch(handler)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
