@@ -41,6 +41,8 @@ SKETCHES = 12
 BITMAP_WORDS = 16
 #: Texts of one group that one task compares with the rest of the group.
 GROUP_PART = 1024
+#: Shingles before a rare one that tell whether two texts have met already.
+LOOK_BACK = 8
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: Words sketched at once, beyond which a batch is cut between texts.
 RUN_WORDS = 1 << 20
@@ -209,7 +211,7 @@ def _shingle_sets(texts: DataFrame) -> DataFrame:
 
 
 def _rare_places(sets: DataFrame, least: float) -> DataFrame:
-    """The rarest shingles of every text, each with its ``place`` and the text's ``size``.
+    """The rarest shingles of every text, each with its ``place``, those just ``before`` it and the text's ``size``.
 
     With the shingles of every text in one order, the rarest first, two near
     duplicates share one among the first of both: were there none, too few
@@ -218,10 +220,12 @@ def _rare_places(sets: DataFrame, least: float) -> DataFrame:
     listed = sets.select("content", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = listed.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
     own = Window.partitionBy("content")
+    ordered = own.orderBy("texts", "shingle")
     # Shingles of one text only come first in it; they are counted but match nothing.
     placed = listed.join(shared, "shingle").withColumn(
-        "place", F.row_number().over(own.orderBy("texts", "shingle")) + F.col("size") - F.count("*").over(own))
-    return settled(placed.where(F.col("place") <= F.col("size") * (1 - least) + 1 + 1e-6).select("content", "shingle", "size", "place"),
+        "place", F.row_number().over(ordered) + F.col("size") - F.count("*").over(own)).withColumn(
+        "before", F.collect_list("shingle").over(ordered.rowsBetween(-LOOK_BACK, -1)))
+    return settled(placed.where(F.col("place") <= F.col("size") * (1 - least) + 1 + 1e-6).select("content", "shingle", "size", "place", "before"),
                    "near-rare-shingles")
 
 
@@ -239,19 +243,20 @@ def _remaining_pairs(places: DataFrame, classes: DataFrame, sets: DataFrame, lea
     """All pairs of texts of different ``classes`` (``content``, ``label``) that share enough shingles to be near duplicates.
 
     What follows the first shared shingle must be enough for the similarity;
-    this refuses texts that have only a common passage.  A large group is
-    dealt to several tasks.
+    this refuses texts that have only a common passage.  Texts that share an
+    earlier shingle too have met there.  A large group is dealt to several
+    tasks.
     """
     named = places.join(classes, "content")
     wide = named.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("label").alias("low"), F.max("label").alias("high")).where(
         "low < high").select("shingle", F.ceil(F.col("texts") / GROUP_PART).alias("parts"))
     met = named.join(wide, "shingle").join(sets.select("content", "bits"), "content")
     every = met.select("shingle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
-                       *(F.col(c).alias(f"its_{c}") for c in ("content", "label", "size", "place", "bits")))
+                       *(F.col(c).alias(f"its_{c}") for c in ("content", "label", "size", "place", "before", "bits")))
     differing = sum((F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("its_bits", F.lit(i)))) for i in range(BITMAP_WORDS)), F.lit(0))
     most = (F.col("size") + F.col("its_size") - differing) / 2
     pairs = met.withColumn("part", F.pmod(F.xxhash64("content"), "parts")).join(every, ["shingle", "part"]).where(
-        (F.col("content") < F.col("its_content")) & (F.col("label") != F.col("its_label")) & _enough_left(least)
+        (F.col("content") < F.col("its_content")) & (F.col("label") != F.col("its_label")) & ~F.arrays_overlap("before", "its_before") & _enough_left(least)
         & (most >= _shared_needed(least))).select(F.col("content").alias("a"), F.col("its_content").alias("b")).distinct()
     one = sets.select(F.col("content").alias("a"), F.col("shingles").alias("one"), F.size("shingles").alias("size"))
     other = sets.select(F.col("content").alias("b"), F.col("shingles").alias("other"), F.size("shingles").alias("its_size"))
