@@ -16,7 +16,7 @@ from ridgeline.plans.logs import FACT_TABLE, STAGING_TABLE, land_into, stored_qu
 from ridgeline.plans.weather import hourly_summary, load_weather
 from ridgeline.functions.temporal import hour_of
 from ridgeline.recovery.store import Change, TableStore
-from ridgeline.sources.files import list_landings, read_landed_lines
+from ridgeline.sources.files import for_many_files, list_landings, read_landed_lines
 from ridgeline.sources.logs import file_bodies
 from ridgeline.sources.tables import settled
 from ridgeline.sources.trip_csv import TRIP_FILES, Dialect
@@ -27,10 +27,11 @@ LOG_HISTORY = "log_loads"
 
 def new_landings(store: TableStore, files: str, folder: str, history: str) -> tuple[DataFrame, list[str]]:
     """The files under ``folder`` that ``history`` lacks, as landings and as the paths to read."""
-    found = list_landings(store.spark, files, folder)
-    if store.exists(history):
-        found = found.join(store.read(history).select(*LANDING_KEY), LANDING_KEY, "left_anti")
-    found = settled(found, "new-files")
+    with for_many_files(store.spark):
+        found = list_landings(store.spark, files, folder)
+        if store.exists(history):
+            found = found.join(store.read(history).select(*LANDING_KEY), LANDING_KEY, "left_anti")
+        found = settled(found, "new-files")
     return found, [row.path for row in found.select("path").collect()]
 
 

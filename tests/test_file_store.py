@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.plans import availability, file_store, loads, logs
 from ridgeline.recovery.store import TableStore
+from ridgeline.sources.files import MANY_FILES, read_landed_lines
 from tests.conftest import assert_same
 
 # Made up for the test.
@@ -73,3 +74,19 @@ def test_star_load_adds_missing_stations(spark, tmp_path):
 def test_station_availability(spark, sf01, duck):
     assert_same(availability.station_hourly_availability(spark, sf01).collect(),
                 duck.sql(availability.STATION_HOURLY_AVAILABILITY_SQL).fetchall())
+
+
+def test_many_small_files_share_tasks(spark, tmp_path):
+    for i in range(300):
+        _put(tmp_path / f"{i}.txt", b"one", b"two")
+    context, settings = spark.sparkContext, {key: spark.conf.get(key) for key in MANY_FILES}
+    context.setJobGroup("many-small-files", "lines of many small files")
+    try:
+        lines = read_landed_lines(spark, [f"{tmp_path}/{i}.txt" for i in range(300)], str(tmp_path))
+        assert lines.groupBy("line_number", "line").count().sort("line_number").collect() == [(1, "one", 300), (2, "two", 300)]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("many-small-files") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(tracker.getStageInfo(stage).numTasks for stage in stages if tracker.getStageInfo(stage)) <= 200
+    assert {key: spark.conf.get(key) for key in MANY_FILES} == settings
